@@ -40,6 +40,8 @@ def _label_notnull(c: Column, dtype: T.DataType) -> Column:
 def label(c: Column | str, dtype: T.DataType) -> Column:
     """Text label of a column of type ``dtype``; null becomes ``'null'``."""
     col = F.col(c) if isinstance(c, str) else c
+    if isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)):
+        return F.when(col.isNull(), F.lit(NULL_LABEL)).otherwise(_label_notnull(col, dtype))
     return F.coalesce(_label_notnull(col, dtype), F.lit(NULL_LABEL))
 
 

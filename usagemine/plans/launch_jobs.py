@@ -270,3 +270,126 @@ def user_workflow_patterns(spark: SparkSession, data_dir: str, key: str = "user"
     """Orders of executables common to many users (key, time and item are parameters)."""
     seqs = sequences.event_sequences(known_launches(spark, data_dir), key, (time, tiebreak), item)
     return sequences.sequential_patterns(seqs, min_support, max_len)
+
+
+# ------------------------------------------------- reference SQL (DuckDB) ---
+# Plain-SQL statements of what some jobs return, over the tables registered as
+# views under their own names; tests compare the jobs with them.
+
+_KNOWN = "exec_path IS NOT NULL AND length(exec_path) < 20"
+
+KNOWN_LAUNCHES_SQL = f"SELECT * FROM launches WHERE {_KNOWN}"
+
+LAUNCH_EVENT_VIEW_SQL = 'SELECT exec_path, field_of_science, date, "user" FROM launches'
+
+LAUNCHES_IN_TIME_ORDER_SQL = (
+    'SELECT * FROM launches ORDER BY date NULLS FIRST, start_time NULLS FIRST, "user" NULLS FIRST, '
+    "job_id NULLS FIRST, exec_path NULLS FIRST"
+)
+
+KNOWN_FIELD_LABELS_SQL = f"SELECT DISTINCT coalesce(field_of_science, 'null') AS value FROM launches WHERE {_KNOWN}"
+
+KNOWN_LAUNCH_DISTINCT_COUNTS_SQL = f"""
+SELECT count(DISTINCT coalesce(job_id, 'null')) AS n_jobs,
+       count(DISTINCT coalesce(exec_path, 'null')) AS n_executables,
+       count(DISTINCT coalesce("user", 'null')) AS n_users,
+       count(DISTINCT coalesce(field_of_science, 'null')) AS n_fields
+FROM launches WHERE {_KNOWN}
+"""
+
+FIELD_EXECUTABLE_PAIR_COUNTS_SQL = f"""
+SELECT coalesce(field_of_science, 'null') AS row_label, coalesce(exec_path, 'null') AS col_label, count(*) AS n
+FROM launches WHERE {_KNOWN} GROUP BY 1, 2
+"""
+
+
+def _dense_matrix_sql(row: str, col: str) -> str:
+    return f"""
+WITH k AS (SELECT coalesce({row}, 'null') AS r, coalesce({col}, 'null') AS c FROM launches WHERE {_KNOWN}),
+     cnt AS (SELECT r, c, count(*) AS n FROM k GROUP BY r, c)
+SELECT rl.r AS row_label, cl.c AS col_label, coalesce(cnt.n, 0) AS n
+FROM (SELECT DISTINCT r FROM k) rl CROSS JOIN (SELECT DISTINCT c FROM k) cl
+LEFT JOIN cnt ON cnt.r = rl.r AND cnt.c = cl.c
+"""
+
+
+EXECUTABLE_BY_SYSTEM_MATRIX_SQL = _dense_matrix_sql("exec_path", "host")
+FIELD_BY_EXECUTABLE_MATRIX_SQL = _dense_matrix_sql("field_of_science", "exec_path")
+
+_JOB_BASKETS = f"""
+WITH d AS (SELECT job_id AS key, min(exec_path) AS item FROM launches WHERE {_KNOWN} GROUP BY job_id, lower(exec_path)),
+     b AS (SELECT key, list_sort(list(item)) AS items FROM d GROUP BY key)
+"""
+
+JOB_EXECUTABLE_BASKETS_SQL = _JOB_BASKETS + "SELECT key, items FROM b"
+
+JOB_BASKETS_OVER_TWO_ITEMS_SQL = _JOB_BASKETS + "SELECT key, items FROM b WHERE len(items) > 2"
+
+JOB_BASKET_SIZE_HISTOGRAM_SQL = _JOB_BASKETS + """
+SELECT CAST(len(items) AS INTEGER) AS n_items, count(*) AS baskets FROM b
+WHERE NOT (len(items) >= 9 OR lower(key) = 'unknown') GROUP BY len(items)
+UNION ALL SELECT CAST(NULL AS INTEGER), count(*) FROM b
+"""
+
+JOB_BASKET_OUTLIERS_SQL = _JOB_BASKETS + """
+SELECT key, items, CAST(len(items) AS INTEGER) AS n_items FROM b WHERE len(items) >= 9 OR lower(key) = 'unknown'
+"""
+
+LAUNCH_LABELS_SQL = """
+SELECT coalesce(exec_path, 'null') AS exec_path_label,
+       coalesce(CAST(num_cores AS VARCHAR), 'null') AS num_cores_label,
+       CASE WHEN linkA IS NULL THEN 'null'
+            ELSE '[' || array_to_string(list_transform(linkA, x -> CASE WHEN x IS NULL THEN 'null'
+                 ELSE '[' || coalesce(x.module, 'null') || ',' || coalesce(x.path, 'null') || ']' END), ', ') || ']'
+       END AS linkA_label
+FROM launches
+"""
+
+JOB_EXECUTABLE_AND_LIBRARY_ITEMS_SQL = """
+SELECT coalesce(job_id, 'null') AS key, coalesce(exec_path, 'null') AS item FROM launches
+UNION ALL
+SELECT coalesce(job_id, 'null') AS key,
+       CASE WHEN l IS NULL THEN 'null' ELSE '[' || coalesce(l.module, 'null') || ',' || coalesce(l.path, 'null') || ']' END
+FROM (SELECT job_id, unnest(linkA) AS l FROM launches WHERE linkA IS NOT NULL)
+UNION ALL
+SELECT coalesce(job_id, 'null'), 'null' FROM launches WHERE linkA IS NULL
+"""
+
+_COLLAPSED_LAUNCHES = f"""
+WITH e AS (SELECT "user", date, start_time, exec_path FROM launches
+           WHERE {_KNOWN} AND "user" IS NOT NULL AND date IS NOT NULL),
+     w AS (SELECT *, lag(lower(exec_path)) OVER (PARTITION BY "user" ORDER BY date, start_time, exec_path) AS prev,
+                  row_number() OVER (PARTITION BY "user" ORDER BY date, start_time, exec_path) AS pos FROM e),
+     c AS (SELECT "user" AS k, pos, exec_path AS item FROM w WHERE prev IS NULL OR prev <> lower(exec_path))
+"""
+
+COLLAPSED_LAUNCHES_SQL = f"""
+WITH e AS (SELECT "user", date, start_time, exec_path FROM launches
+           WHERE {_KNOWN} AND "user" IS NOT NULL AND date IS NOT NULL),
+     w AS (SELECT *, lag(lower(exec_path)) OVER (PARTITION BY "user" ORDER BY date, start_time, exec_path) AS prev FROM e)
+SELECT "user", date, start_time, exec_path FROM w WHERE prev IS NULL OR prev <> lower(exec_path)
+"""
+
+USER_LAUNCH_SEQUENCES_SQL = f"""
+SELECT "user" AS key, list([exec_path] ORDER BY date, start_time, exec_path) AS sequence
+FROM launches WHERE {_KNOWN} AND "user" IS NOT NULL AND date IS NOT NULL GROUP BY "user"
+"""
+
+
+def patterns_up_to_three_sql(collapsed_cte: str, min_support: float) -> str:
+    """Frequent patterns of one to three items over the sequences of a ``c(k, pos, item)`` CTE."""
+    return collapsed_cte + f""",
+     n AS (SELECT count(DISTINCT k) AS n FROM c),
+     p AS (SELECT [[a.item]] AS sequence, count(DISTINCT a.k) AS freq FROM c a GROUP BY a.item
+           UNION ALL
+           SELECT [[a.item], [b.item]], count(DISTINCT a.k) FROM c a JOIN c b ON a.k = b.k AND a.pos < b.pos
+           GROUP BY a.item, b.item
+           UNION ALL
+           SELECT [[a.item], [b.item], [d.item]], count(DISTINCT a.k)
+           FROM c a JOIN c b ON a.k = b.k AND a.pos < b.pos JOIN c d ON b.k = d.k AND b.pos < d.pos
+           GROUP BY a.item, b.item, d.item)
+SELECT sequence, freq FROM p, n WHERE freq >= ceil({min_support!r} * n.n)
+"""
+
+
+USER_EXECUTABLE_PATTERNS_SQL = patterns_up_to_three_sql(_COLLAPSED_LAUNCHES, 0.05)
