@@ -1,0 +1,94 @@
+"""Jobs compared with plain SQL statements of their results, run by DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import os
+
+import duckdb
+import pytest
+
+from usagemine.plans import launch_jobs as L
+from usagemine.plans import order_jobs as O
+
+TABLES = ("launches", "lineitem", "part", "orders", "events")
+
+# Positions of the sort columns (date, start_time, user, job_id, exec_path) in a launch row.
+TIME_ORDER_POSITIONS = (3, 15, 16, 7, 4)
+
+# (job, reference SQL, positions of the columns whose order is part of the result)
+CASES = {
+    "filter_known_executables": (L.filter_known_executables, L.KNOWN_LAUNCHES_SQL, False),
+    "project_columns": (L.project_columns, L.LAUNCH_EVENT_VIEW_SQL, False),
+    "sort_by_time": (L.sort_by_time, L.LAUNCHES_IN_TIME_ORDER_SQL, TIME_ORDER_POSITIONS),
+    "distinct_values": (L.distinct_values, L.KNOWN_FIELD_LABELS_SQL, False),
+    "distinct_counts": (L.distinct_counts, L.KNOWN_LAUNCH_DISTINCT_COUNTS_SQL, False),
+    "distribution_counts": (L.distribution_counts, L.FIELD_EXECUTABLE_PAIR_COUNTS_SQL, False),
+    "distribution_matrix": (L.distribution_matrix, L.EXECUTABLE_BY_SYSTEM_MATRIX_SQL, False),
+    "field_executable_matrix": (L.field_executable_matrix, L.FIELD_BY_EXECUTABLE_MATRIX_SQL, False),
+    "build_baskets": (L.build_baskets, L.JOB_EXECUTABLE_BASKETS_SQL, False),
+    "filter_baskets_by_size": (L.filter_baskets_by_size, L.JOB_BASKETS_OVER_TWO_ITEMS_SQL, False),
+    "basket_size_histogram": (L.basket_size_histogram, L.JOB_BASKET_SIZE_HISTOGRAM_SQL, False),
+    "basket_outliers": (L.basket_outliers, L.JOB_BASKET_OUTLIERS_SQL, False),
+    "category_labels": (L.category_labels, L.LAUNCH_LABELS_SQL, False),
+    "row_items": (L.row_items, L.JOB_EXECUTABLE_AND_LIBRARY_ITEMS_SQL, False),
+    "collapse_repeats": (L.collapse_repeats, L.COLLAPSED_LAUNCHES_SQL, False),
+    "build_sequences": (L.build_sequences, L.USER_LAUNCH_SEQUENCES_SQL, False),
+    "sequential_patterns": (L.sequential_patterns, L.USER_EXECUTABLE_PATTERNS_SQL, False),
+    "brand_co_order_rules": (O.brand_co_order_rules, O.BRAND_PAIR_RULES_SQL, False),
+    "order_priority_sequences": (O.order_priority_sequences, O.ORDER_PRIORITY_PATTERNS_SQL, False),
+    "event_type_sequences": (O.event_type_sequences, O.EVENT_TYPE_PATTERNS_SQL, False),
+}
+
+
+def _canon(value):
+    if isinstance(value, float):
+        return round(value, 9)
+    if isinstance(value, (list, tuple)):
+        return tuple(_canon(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(_canon(v) for v in value.values())
+    if hasattr(value, "asDict"):
+        return tuple(_canon(v) for v in value)
+    return value
+
+
+def _spark_rows(df):
+    return [tuple(_canon(v) for v in r) for r in df.collect()]
+
+
+def _duck_rows(data_dir, sql):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
+    return [tuple(_canon(v) for v in r) for r in con.execute(sql).fetchall()]
+
+
+def _key(row):
+    return tuple((v is None, str(v)) for v in row)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
+def test_job_matches_reference_sql(spark, data_root, name, scale):
+    job, sql, ordered = CASES[name]
+    data_dir = os.path.join(data_root, scale)
+    got = _spark_rows(job(spark, data_dir))
+    want = _duck_rows(data_dir, sql)
+    if ordered:
+        def sort_key(row):
+            return _key(tuple(row[i] for i in ordered))
+
+        assert got and [sort_key(r) for r in got] == [sort_key(r) for r in want]
+    assert sorted(got, key=_key) == sorted(want, key=_key)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
+def test_approx_distinct_counts_within_error(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    got = _spark_rows(L.approx_distinct_counts(spark, data_dir))[0]
+    exact = _duck_rows(data_dir, L.KNOWN_LAUNCH_DISTINCT_COUNTS_SQL)[0]
+    for estimate, count in zip(got, exact):
+        if count < 100:
+            assert estimate == count
+        else:
+            assert abs(estimate - count) <= 0.05 * count

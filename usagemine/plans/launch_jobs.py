@@ -339,7 +339,7 @@ LAUNCH_LABELS_SQL = """
 SELECT coalesce(exec_path, 'null') AS exec_path_label,
        coalesce(CAST(num_cores AS VARCHAR), 'null') AS num_cores_label,
        CASE WHEN linkA IS NULL THEN 'null'
-            ELSE '[' || array_to_string(list_transform(linkA, x -> CASE WHEN x IS NULL THEN 'null'
+            ELSE '[' || array_to_string(list_transform(linkA, lambda x: CASE WHEN x IS NULL THEN 'null'
                  ELSE '[' || coalesce(x.module, 'null') || ',' || coalesce(x.path, 'null') || ']' END), ', ') || ']'
        END AS linkA_label
 FROM launches
