@@ -20,6 +20,7 @@ from usagemine.operators import baskets as B
 from usagemine.operators import filters, profile, rules, sequences, usage
 from usagemine.sinks import files as sinks
 from usagemine.sources import envelopes as env
+from usagemine.sources.schemas import JOB_TABLE_COLUMNS
 from usagemine.sources.tables import read_table, scan_parquet
 
 log = logging.getLogger(__name__)
@@ -154,7 +155,7 @@ def job_table_export(spark: SparkSession, data_dir: str, begin=None, end=None, p
     base = out or work_dir(spark, "job_table")
     path = f"{base}/{JOB_TABLE_FOLDER}"
     sinks.export_parquet(job_table(spark, data_dir, begin, end), path, partition_by)
-    return scan_parquet(spark, path)
+    return scan_parquet(spark, path).select(*JOB_TABLE_COLUMNS)
 
 
 def job_table_reload(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -166,7 +167,7 @@ def job_table_reload(spark: SparkSession, data_dir: str, folder: str | None = No
     if folder is None:
         folder = work_dir(spark, "job_table")
         sinks.export_parquet(job_table(spark, data_dir), f"{folder}/{JOB_TABLE_FOLDER}")
-    return scan_parquet(spark, f"{folder}/{JOB_TABLE_FOLDER}")
+    return scan_parquet(spark, f"{folder}/{JOB_TABLE_FOLDER}").select(*JOB_TABLE_COLUMNS)
 
 
 def job_log_profile_job(spark: SparkSession, data_dir: str, begin=None, end=None) -> DataFrame:

@@ -68,6 +68,9 @@ JOB_DATE_FIELDS = ("submit_date", "start_date", "end_date")
 # Fields whose absence makes a record unusable for reports, besides bad numbers.
 JOB_REQUIRED_FIELDS = ("submit_date", "end_date", "hostlist", "script")
 
+# Column order of the decoded job table.
+JOB_TABLE_COLUMNS = ["source_file", "rec_no", *JOB_FIELD_NAMES, "hostlist_array", "module_array"]
+
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("records", T.ArrayType(T.ArrayType(T.StringType()))),
     T.StructField(CORRUPT_COLUMN, T.StringType()),
