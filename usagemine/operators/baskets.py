@@ -1,11 +1,12 @@
 """Baskets (transactions): the distinct items of each key, for itemset mining.
 
-A basket is built in two aggregations.  The first groups by ``(key,
-lower(item))`` and keeps the smallest spelling, which deduplicates ignoring case
-and is combined map-side, so a hot key (a third of all rows under one job id,
-say) reaches the shuffle already reduced to one row per distinct item and task,
-and is spread over reducers by item.  The second gathers those distinct items
-per key; its size is bounded by the item vocabulary, not by the key's row count.
+A basket is built in two aggregations.  The first removes exact repeats of
+``(key, item)`` with a hash aggregation combined inside each task, so a hot key
+(a third of all rows under one job id, say) reaches the shuffle already reduced
+to one row per distinct item and task, and is spread over reducers by item.
+The second gathers those distinct items per key; its size is bounded by the
+item vocabulary, not by the key's row count.  Case-insensitive deduplication
+then runs inside each basket's array.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from usagemine.functions.labels import row_items
+from usagemine.functions.labels import item_array, label, row_items
 
 # Baskets whose key, lower-cased, is this text gather launches outside any job.
 UNKNOWN_KEY = "unknown"
@@ -25,23 +27,55 @@ OUTLIER_CAP = 9
 SAMPLE_RATE = 0.0001
 
 
+def fold_case_distinct(items: Column) -> Column:
+    """Array of distinct strings, deduplicated ignoring case (smallest spelling kept), sorted.
+
+    ``items`` must already hold each exact string once.  The strings are sorted
+    by ``(lower(x), x)`` so the smallest spelling of every case-folded value
+    comes first; the rest of that value's spellings are dropped.
+    """
+    return F.array_sort(F.transform(
+        F.filter(items, lambda s, i: (i == 0) | (s["f"] != F.element_at(items, i)["f"])),
+        lambda s: s["v"]))
+
+
+def _by_folded_value(items: Column) -> Column:
+    return F.array_sort(F.transform(items, lambda x: F.struct(F.lower(x).alias("f"), x.alias("v"))))
+
+
 def baskets_from_items(pairs: DataFrame, fold_case: bool = False) -> DataFrame:
     """``(key, items)`` from ``(key, item)`` pairs.
 
     Items are deduplicated within a key ignoring case, keeping the smallest
     spelling in code-point order, and sorted ascending.  Keys stay
     case-sensitive.  With ``fold_case`` every item is lower-cased instead.
+
+    Exact repeats are removed first by a hash aggregation on ``(key, item)``
+    (combined inside each task, then spread over reducers by key and item), so
+    only distinct pairs are gathered per key; the case-insensitive step then
+    runs inside each key's array with built-in higher-order functions.
     """
     item = F.lower("item") if fold_case else F.col("item")
-    distinct_items = (pairs.select("key", item.alias("item"))
-                      .groupBy("key", F.lower("item").alias("_folded"))
-                      .agg(F.min("item").alias("item")))
-    return distinct_items.groupBy("key").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    distinct_pairs = pairs.select("key", item.alias("item")).distinct()
+    gathered = distinct_pairs.groupBy("key").agg(_by_folded_value(F.collect_list("item")).alias("_sorted"))
+    return gathered.select("key", fold_case_distinct(F.col("_sorted")).alias("items"))
 
 
 def build_baskets(df: DataFrame, key: str, items: Sequence[str], fold_case: bool = False) -> DataFrame:
-    """One basket per key label of ``df``, holding the labels of the item columns."""
-    return baskets_from_items(row_items(df, key, items), fold_case)
+    """One basket per key label of ``df``, holding the labels of the item columns.
+
+    A key of a non-string scalar type (numbers, dates) is grouped by its value and
+    turned into its label at the end, which keeps the shuffle keys narrow; its
+    only ``'null'`` label comes from null, so the groups are the same.
+    """
+    key_type = df.schema[key].dataType
+    if isinstance(key_type, (T.StringType, T.ArrayType, T.StructType, T.MapType)):
+        return baskets_from_items(row_items(df, key, items), fold_case)
+    arrays = [item_array(df, c) for c in items]
+    all_items = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
+    pairs = df.select(F.col(key).alias("key"), F.explode(all_items).alias("item"))
+    baskets = baskets_from_items(pairs, fold_case)
+    return baskets.select(label(F.col("key"), key_type).alias("key"), "items")
 
 
 def filter_baskets_by_size(baskets: DataFrame, more_than: int = 2) -> DataFrame:

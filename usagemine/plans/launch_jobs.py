@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,7 +139,7 @@ def export_matrix_tsv(spark: SparkSession, data_dir: str, out: str | None = None
 # ----------------------------------------------------------------- baskets ---
 
 def _job_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.build_baskets(known_launches(spark, data_dir), "job_id", ["exec_path"])
+    return job_baskets_with_catch_all(launches(spark, data_dir))
 
 
 def build_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,19 +173,26 @@ CO_EXECUTION_SUPPORT = 0.001
 CO_EXECUTION_CONFIDENCE = 0.5
 
 
-def co_execution_baskets(df: DataFrame, more_than: int = 1) -> DataFrame:
+def job_baskets_with_catch_all(df: DataFrame) -> DataFrame:
+    """Per job id label, the distinct known executables; the catch-all job id included."""
+    return B.build_baskets(filters.filter_known_executables(df), "job_id", ["exec_path"])
+
+
+def co_execution_baskets(df: DataFrame, more_than: int = 1, job_baskets: DataFrame | None = None) -> DataFrame:
     """Per real job, its distinct known executables; jobs with more than ``more_than``.
 
     Launches outside a batch job share the ``unknown`` job id; they are not a
     job and form no basket.
     """
-    known = filters.filter_known_executables(df).where(F.lower("job_id") != F.lit(B.UNKNOWN_KEY))
-    return B.filter_baskets_by_size(B.build_baskets(known, "job_id", ["exec_path"]), more_than)
+    baskets = job_baskets if job_baskets is not None else job_baskets_with_catch_all(df)
+    real = baskets.where(F.lower("key") != F.lit(B.UNKNOWN_KEY))
+    return B.filter_baskets_by_size(real, more_than)
 
 
 def _co_execution(spark: SparkSession, data_dir: str, min_support=CO_EXECUTION_SUPPORT,
-                  min_confidence=CO_EXECUTION_CONFIDENCE) -> rules.MiningResult:
-    return rules.mine_rules(co_execution_baskets(launches(spark, data_dir)), min_support, min_confidence)
+                  min_confidence=CO_EXECUTION_CONFIDENCE, job_baskets: DataFrame | None = None) -> rules.MiningResult:
+    baskets = co_execution_baskets(launches(spark, data_dir), job_baskets=job_baskets)
+    return rules.mine_rules(baskets, min_support, min_confidence)
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = CO_EXECUTION_SUPPORT) -> DataFrame:
@@ -213,17 +221,20 @@ def job_co_execution(spark: SparkSession, data_dir: str, out: str | None = None)
 
     Rules come from jobs with two or more distinct known executables.  Next to
     them the job writes, under ``out``, the basket-size histogram, the outlier
-    baskets and a small random sample of baskets, for a person to inspect.
+    baskets (including the catch-all job id) and a small random sample of
+    baskets, for a person to inspect.  The job baskets are built once and kept
+    persisted for the mining and the three reports.
     """
-    df = launches(spark, data_dir)
-    result = _co_execution(spark, data_dir)
-    known = filters.filter_known_executables(df).where(F.lower("job_id") != F.lit(B.UNKNOWN_KEY))
-    all_baskets = B.build_baskets(known, "job_id", ["exec_path"])
-    base = out or work_dir(spark, "job_co_execution")
-    B.basket_size_histogram(all_baskets).write.mode("errorifexists").parquet(f"{base}/size_histogram")
-    B.basket_outliers(all_baskets).write.mode("errorifexists").parquet(f"{base}/outliers")
-    B.sample_baskets(all_baskets).write.mode("errorifexists").parquet(f"{base}/sample")
-    log.info("co-execution reports written under %s", base)
+    job_baskets = job_baskets_with_catch_all(launches(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result = _co_execution(spark, data_dir, job_baskets=job_baskets)
+        base = out or work_dir(spark, "job_co_execution")
+        B.basket_size_histogram(job_baskets).write.mode("errorifexists").parquet(f"{base}/size_histogram")
+        B.basket_outliers(job_baskets).write.mode("errorifexists").parquet(f"{base}/outliers")
+        B.sample_baskets(job_baskets).write.mode("errorifexists").parquet(f"{base}/sample")
+        log.info("co-execution reports written under %s", base)
+    finally:
+        job_baskets.unpersist()
     return result.rules
 
 
