@@ -21,6 +21,8 @@ from usagemine.operators import (
     filter_range,
     frequent_itemsets,
     mine_rules,
+    mine_sequences,
+    ordered_events,
     preview_rows,
     rule_catalog,
     sample_baskets,
@@ -204,3 +206,51 @@ def test_profile_and_preview(spark):
     assert [(r["column_name"], r["value"]) for r in cells] == [("date", "2025-01-16"), ("start_time", "16.0"),
                                                                ("note", "x")]
     assert preview_rows(df.limit(10), 15, ["date"]).count() == 0
+
+
+def test_ordered_events_split_hot_key_like_one_window(spark):
+    rnd = random.Random(11)
+    # One key holds most rows, so range partitioning splits it over many partitions.
+    rows = [("hot", t, rnd.choice(["a", "A", "b", "c"])) for t in range(3000)]
+    rows += [(f"k{i}", t, rnd.choice("ab")) for i in range(40) for t in range(rnd.randint(1, 30))]
+    rows += [("hot", 5, "a"), ("hot", 5, "a"), ("cold", None, "x"), (None, 1, "y"), ("cold", 2, None)]
+    df = spark.createDataFrame(rows, "user string, t int, item string")
+    events = ordered_events(df, "user", ["t"], "item", collapse=True, num_partitions=16)
+    hot_segments = events.where(F.col("key") == "hot").select(F.shiftright("pos", 40)).distinct().count()
+    assert hot_segments > 1
+    got = sorted((r["key"], r["t"], r["item"]) for r in events.collect())
+    complete = df.where("user IS NOT NULL AND t IS NOT NULL AND item IS NOT NULL")
+    want = sorted(tuple(r) for r in collapse_repeats(complete, "user", ["t"], "item").collect())
+    assert got == want
+    pos = {}
+    for r in events.collect():
+        pos.setdefault(r["key"], []).append((r["t"], r["item"], r["pos"]))
+    for seq in pos.values():
+        seq.sort()
+        assert [p for _, _, p in seq] == sorted(p for _, _, p in seq)
+
+
+@pytest.mark.parametrize("max_gathered", [0, 10_000])
+def test_mined_patterns_equal_brute_force_on_both_paths(spark, max_gathered):
+    rnd = random.Random(21)
+    seqs = {f"u{i}": [rnd.choice("abcdA") for _ in range(rnd.randint(1, 9))] for i in range(40)}
+    seqs["hot"] = [rnd.choice("abcd") for _ in range(400)]
+    rows = [(k, t, x) for k, s in seqs.items() for t, x in enumerate(s)]
+    df = spark.createDataFrame(rows, "user string, t int, item string")
+    got = {tuple(x[0] for x in r["sequence"]): r["freq"]
+           for r in mine_sequences(df, "user", ["t"], "item", 0.2, 3, max_gathered=max_gathered).collect()}
+    collapsed = {}
+    for k, s in seqs.items():
+        out = []
+        for x in s:
+            if not out or out[-1].lower() != x.lower():
+                out.append(x)
+        collapsed[k] = out
+    need = math.ceil(0.2 * len(collapsed))
+    want = {}
+    for k in range(1, 4):
+        for pat in itertools.product("abcdA", repeat=k):
+            c = sum(1 for s in collapsed.values() if _contains(s, pat))
+            if c >= need:
+                want[pat] = c
+    assert got == want

@@ -36,6 +36,10 @@ from usagemine.operators.sequences import (
     build_sequences,
     collapse_repeats,
     event_sequences,
+    frequent_event_patterns,
+    mine_sequences,
+    ordered_events,
+    sequences_from_events,
     sequential_patterns,
 )
 from usagemine.operators.usage import (
@@ -61,6 +65,7 @@ __all__ = [
     "distribution_counts",
     "distribution_matrix",
     "event_sequences",
+    "frequent_event_patterns",
     "filter_after",
     "filter_baskets_by_size",
     "filter_before",
@@ -70,10 +75,13 @@ __all__ = [
     "frequent_itemsets",
     "matrix_lines",
     "mine_rules",
+    "mine_sequences",
+    "ordered_events",
     "preview_rows",
     "project_columns",
     "rule_catalog",
     "sample_baskets",
+    "sequences_from_events",
     "sequential_patterns",
     "sort_by_time",
     "sql_over_logs",

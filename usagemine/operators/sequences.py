@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -81,3 +82,142 @@ def sequential_patterns(sequences: DataFrame, min_support: float, max_len: int,
     finally:
         cached.unpersist()
     return result
+
+
+# ------------------------------------------- patterns without whole sequences ---
+#
+# The functions below give the same patterns as :func:`sequential_patterns` but
+# never gather a key's events into one row, so a key holding a large share of
+# all events (one very active user, say) is spread over many tasks.
+
+POSITION_BITS = 40
+
+
+def ordered_events(df: DataFrame, key: str, order: Sequence[str], item: str, collapse: bool = True,
+                   num_partitions: int | None = None) -> DataFrame:
+    """Complete events with a position that increases in time order within each key.
+
+    Returns ``key``, ``pos``, ``item`` and the ``order`` columns.  Rows are
+    range-partitioned on ``(key, order..., item)``, so one key's events may span
+    many partitions; each (partition, key) segment is ordered by a window, and
+    ``pos`` is the partition index followed by the row number in the segment.
+    Positions compare only within a key.  With ``collapse``, rows repeating the
+    previous row's item (ignoring case) are dropped, as in
+    :func:`collapse_repeats`; the previous row of a segment's first row is the
+    last row of the key's preceding segment, found from a table with one row
+    per segment.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ocols = [f"_o{i}" for i in range(len(order))]
+    events = drop_incomplete_events(df, key, order, item).select(
+        F.col(key).alias("key"), *[F.col(c).alias(o) for c, o in zip(order, ocols)], F.col(item).cast("string").alias("item"))
+    sort_cols = [*ocols, "item"]
+    ranged = (events.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in ["key", *sort_cols]])
+              .withColumn("_pid", F.spark_partition_id()))
+    w = Window.partitionBy("_pid", "key").orderBy(*[F.col(c).asc_nulls_first() for c in sort_cols])
+    seg = ranged.withColumn("_rn", F.row_number().over(w))
+    if collapse:
+        seg = seg.withColumn("_prev", F.lag(F.lower("item")).over(w))
+        last = seg.groupBy("_pid", "key").agg(F.max_by(F.lower("item"), F.col("_rn")).alias("_last"))
+        prev_seg = last.select("_pid", "key", F.lag("_last").over(Window.partitionBy("key").orderBy("_pid")).alias("_prev_seg"))
+        seg = seg.join(prev_seg, ["_pid", "key"], "left")
+        prev = F.when(F.col("_rn") == 1, F.col("_prev_seg")).otherwise(F.col("_prev"))
+        seg = seg.where(prev.isNull() | (prev != F.lower("item")))
+    pos = F.shiftleft(F.col("_pid").cast("long"), POSITION_BITS) + F.col("_rn")
+    return seg.select("key", pos.alias("pos"), "item", *[F.col(o).alias(c) for o, c in zip(ocols, order)])
+
+
+def frequent_event_patterns(events: DataFrame, min_support: float, max_len: int) -> DataFrame:
+    """``(sequence, freq)`` of every pattern of 1 to ``max_len`` items in enough keys' events.
+
+    ``events`` has ``key``, ``pos`` and ``item``.  A key contains a pattern when
+    its items occur in that order (gaps allowed); ``freq`` counts keys, and a
+    pattern is kept when ``freq >= ceil(min_support * N)``, N being the number
+    of keys.  The miner is level-wise and keeps, for every key and frequent
+    pattern it contains, the earliest position where the pattern can end.  A
+    pattern ``P + y`` is then contained exactly when ``y`` occurs after that
+    position, and its own earliest end is the next occurrence of ``y``:
+
+    * candidates pair each kept ``(key, P, end)`` with the frequent items whose
+      last occurrence in the key lies after ``end`` (a join on the key; for
+      three or more items the pattern without its first item must be frequent);
+    * the next occurrence is a running ``last`` over a window of one key's
+      events of one item, ordered by position, with the candidates merged in;
+    * each level's frequent patterns and kept ``(key, P, end)`` rows are
+      checkpointed to the shared folder.
+    """
+    ev = events.select("key", "pos", "item").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = ev.select("key").distinct().count()
+        min_count = math.ceil(min_support * n)
+        bounds = ev.groupBy("key", "item").agg(F.min("pos").alias("end"), F.max("pos").alias("last"))
+        items = bounds.groupBy("item").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
+        key_items = materialize(bounds.join(items.select("item"), "item"))
+        frequent_ev = ev.join(items.select("item"), "item").select("key", "item", "pos")
+        results = [materialize(items.select(F.array("item").alias("pattern"), "freq"))]
+        level = key_items.select("key", F.array("item").alias("pattern"), "end")
+        for k in range(2, max_len + 1):
+            probes = (level.join(key_items.select("key", F.col("item").alias("y"), "last"), "key")
+                      .where(F.col("last") > F.col("end")))
+            if k >= 3:
+                prior = results[-1].select(F.col("pattern").alias("_suffix"))
+                suffix = F.concat(F.slice("pattern", 2, k - 2), F.array("y"))
+                probes = probes.join(prior, suffix == F.col("_suffix"), "left_semi")
+            merged = (probes.select("key", F.col("y").alias("item"), F.col("end").alias("pos"), "pattern",
+                                    F.lit(1).alias("_probe"))
+                      .unionByName(frequent_ev.select("key", "item", "pos", F.lit(None).cast("array<string>").alias("pattern"),
+                                                      F.lit(0).alias("_probe"))))
+            w = (Window.partitionBy("key", "item").orderBy(F.col("pos").desc(), F.col("_probe").desc())
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            nxt = F.last(F.when(F.col("_probe") == 0, F.col("pos")), ignorenulls=True).over(w)
+            extended = (merged.withColumn("_next", nxt).where(F.col("_probe") == 1)
+                        .select("key", F.concat("pattern", F.array("item")).alias("pattern"), F.col("_next").alias("end")))
+            extended = extended.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                freq = materialize(extended.groupBy("pattern").agg(F.count(F.lit(1)).alias("freq"))
+                                   .where(F.col("freq") >= min_count))
+                if freq.isEmpty():
+                    break
+                results.append(freq)
+                level = materialize(extended.join(freq.select("pattern"), "pattern", "left_semi"))
+            finally:
+                extended.unpersist()
+        out = results[0]
+        for r in results[1:]:
+            out = out.unionByName(r)
+        return out.select(F.transform("pattern", lambda x: F.array(x)).alias("sequence"), F.col("freq").cast("bigint").alias("freq"))
+    finally:
+        ev.unpersist()
+
+
+# Longest per-key event list gathered into one row for the PrefixSpan miner; keys
+# with more events than this switch the job to the level-wise miner.
+MAX_GATHERED_SEQUENCE = 200_000
+
+
+def sequences_from_events(events: DataFrame) -> DataFrame:
+    """``(key, sequence)`` from ordered events, one single-item step per event."""
+    steps = F.array_sort(F.collect_list(F.struct("pos", "item")))
+    return (events.groupBy("key").agg(steps.alias("_steps"))
+            .select(F.col("key").cast("string").alias("key"), F.transform("_steps", lambda s: F.array(s["item"])).alias("sequence")))
+
+
+def mine_sequences(df: DataFrame, key: str, order: Sequence[str], item: str, min_support: float, max_len: int,
+                   collapse: bool = True, max_gathered: int = MAX_GATHERED_SEQUENCE) -> DataFrame:
+    """Frequent sequential patterns of an event table, exact at any key skew.
+
+    Events are ordered (and repeats collapsed) without gathering any key.  One
+    aggregate then measures the longest key: when every key has at most
+    ``max_gathered`` events, each key's events become one sequence row for
+    Spark's PrefixSpan, which is fastest; otherwise the level-wise miner runs,
+    which never gathers a key.  Both give the same patterns.
+    """
+    events = ordered_events(df, key, order, item, collapse).select("key", "pos", "item").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        longest = events.groupBy("key").count().agg(F.max("count")).first()[0] or 0
+        if longest <= max_gathered:
+            return sequential_patterns(sequences_from_events(events), min_support, max_len)
+        return frequent_event_patterns(events, min_support, max_len)
+    finally:
+        events.unpersist()

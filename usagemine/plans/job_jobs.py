@@ -233,5 +233,4 @@ def group_application_sequences(spark: SparkSession, data_dir: str, min_support:
                                 max_len: int = 5) -> DataFrame:
     """Orders in which research groups run their applications."""
     jobs = job_table(spark, data_dir).where(F.col("submit_ts").isNotNull())
-    seqs = sequences.event_sequences(jobs, "groupname", ("submit_ts", "jobid"), "sw_app")
-    return sequences.sequential_patterns(seqs, min_support, max_len)
+    return sequences.mine_sequences(jobs, "groupname", ("submit_ts", "jobid"), "sw_app", min_support, max_len)

@@ -254,33 +254,28 @@ def field_executable_rules(spark: SparkSession, data_dir: str, min_support: floa
 
 # --------------------------------------------------------------- sequences ---
 
-def _complete_known(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.drop_incomplete_events(known_launches(spark, data_dir), "user", LAUNCH_ORDER, "exec_path")
-
-
 def build_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's launches in time order, one step per launch, repeats kept."""
-    return sequences.build_sequences(_complete_known(spark, data_dir), "user", LAUNCH_ORDER, "exec_path")
+    events = sequences.ordered_events(known_launches(spark, data_dir), "user", LAUNCH_ORDER, "exec_path", collapse=False)
+    return sequences.sequences_from_events(events)
 
 
 def collapse_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launches that differ (ignoring case) from the user's previous one."""
-    kept = sequences.collapse_repeats(_complete_known(spark, data_dir), "user", LAUNCH_ORDER, "exec_path")
-    return kept.select("user", "date", "start_time", "exec_path")
+    kept = sequences.ordered_events(known_launches(spark, data_dir), "user", LAUNCH_ORDER, "exec_path", collapse=True)
+    return kept.select(F.col("key").alias("user"), "date", "start_time", F.col("item").alias("exec_path"))
 
 
 def sequential_patterns(spark: SparkSession, data_dir: str, min_support: float = 0.05, max_len: int = 3) -> DataFrame:
     """Frequent orders of executables over users, repeats collapsed."""
-    seqs = sequences.event_sequences(known_launches(spark, data_dir), "user", LAUNCH_ORDER, "exec_path")
-    return sequences.sequential_patterns(seqs, min_support, max_len)
+    return sequences.mine_sequences(known_launches(spark, data_dir), "user", LAUNCH_ORDER, "exec_path", min_support, max_len)
 
 
 def user_workflow_patterns(spark: SparkSession, data_dir: str, key: str = "user", time: str = "date",
                            tiebreak: str = "start_time", item: str = "exec_path",
                            min_support: float = 0.01, max_len: int = 5) -> DataFrame:
     """Orders of executables common to many users (key, time and item are parameters)."""
-    seqs = sequences.event_sequences(known_launches(spark, data_dir), key, (time, tiebreak), item)
-    return sequences.sequential_patterns(seqs, min_support, max_len)
+    return sequences.mine_sequences(known_launches(spark, data_dir), key, (time, tiebreak), item, min_support, max_len)
 
 
 # ------------------------------------------------- reference SQL (DuckDB) ---

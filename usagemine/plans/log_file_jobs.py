@@ -76,5 +76,4 @@ def exec_log_matrix_job(spark: SparkSession, data_dir: str, row: str = "exec_pat
 def exec_log_sequence_job(spark: SparkSession, data_dir: str, min_support: float = 0.01, max_len: int = 5) -> DataFrame:
     """Raw log lines to frequent orders of executables shared by many users."""
     known = filters.filter_known_executables(log_launches(spark, data_dir))
-    seqs = sequences.event_sequences(known, "user", ("date", "start_time"), "exec_path")
-    return sequences.sequential_patterns(seqs, min_support, max_len)
+    return sequences.mine_sequences(known, "user", ("date", "start_time"), "exec_path", min_support, max_len)

@@ -33,15 +33,14 @@ def brand_co_order_rules(spark: SparkSession, data_dir: str, more_than: int = 2,
 def order_priority_sequences(spark: SparkSession, data_dir: str, min_support: float = 0.25, max_len: int = 3) -> DataFrame:
     """Frequent orders of order priorities over customers."""
     orders = read_table(spark, data_dir, "orders").select("o_custkey", "o_orderdate", "o_orderkey", "o_orderpriority")
-    seqs = sequences.event_sequences(orders, "o_custkey", ("o_orderdate", "o_orderkey"), "o_orderpriority")
-    return sequences.sequential_patterns(seqs, min_support, max_len)
+    return sequences.mine_sequences(orders, "o_custkey", ("o_orderdate", "o_orderkey"), "o_orderpriority",
+                                    min_support, max_len)
 
 
 def event_type_sequences(spark: SparkSession, data_dir: str, min_support: float = 0.5, max_len: int = 3) -> DataFrame:
     """Frequent orders of event types over the users of the event stream."""
     events = read_table(spark, data_dir, "events").select("user_id", "ts", "event_id", "event_type")
-    seqs = sequences.event_sequences(events, "user_id", ("ts", "event_id"), "event_type")
-    return sequences.sequential_patterns(seqs, min_support, max_len)
+    return sequences.mine_sequences(events, "user_id", ("ts", "event_id"), "event_type", min_support, max_len)
 
 
 # ------------------------------------------------- reference SQL (DuckDB) ---
