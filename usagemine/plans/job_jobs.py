@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,11 +46,10 @@ def job_table(spark: SparkSession, data_dir: str, begin=None, end=None) -> DataF
     return filters.filter_range(jobs, "submit_date", begin, end)
 
 
-def report_rejects(spark: SparkSession, data_dir: str, out: str) -> None:
+def report_rejects(unnested: DataFrame, out: str) -> None:
     """Write unparseable export files and badly decoded records under ``out``."""
-    raw = envelopes(spark, data_dir)
-    env.envelope_rejects(raw).write.mode("errorifexists").parquet(f"{out}/rejected_files")
-    env.job_record_rejects(env.scan_job_envelopes(raw)).write.mode("errorifexists").parquet(f"{out}/rejected_records")
+    env.envelope_rejects(None, unnested).write.mode("errorifexists").parquet(f"{out}/rejected_files")
+    env.job_record_rejects(env.records_of(unnested)).write.mode("errorifexists").parquet(f"{out}/rejected_records")
 
 
 # -------------------------------------------------------------- decoding ---
@@ -141,12 +141,18 @@ def export_aggregate(spark: SparkSession, data_dir: str, out: str | None = None)
 def job_usage_report(spark: SparkSession, data_dir: str, begin=None, end=None, out: str | None = None) -> DataFrame:
     """Usage per host, group and queue over an optional submit-date range, saved as CSV and Parquet.
 
-    Rejected export files and records are written next to the report.
+    The exports are parsed once and kept persisted for the three outputs:
+    rejected files and records (written next to the report) and the report.
     """
     base = out or work_dir(spark, "job_usage_report")
-    report_rejects(spark, data_dir, base)
-    result = usage.usage_by_array_element(job_table(spark, data_dir, begin, end), ["hostlist_array", "groupname", "queue"])
-    return sinks.export_aggregate(result, f"{base}/usage")
+    unnested = env.unnest_envelopes(envelopes(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report_rejects(unnested, base)
+        jobs = filters.filter_range(env.decode_job_records(env.records_of(unnested)), "submit_date", begin, end)
+        result = usage.usage_by_array_element(jobs, ["hostlist_array", "groupname", "queue"])
+        return sinks.export_aggregate(result, f"{base}/usage")
+    finally:
+        unnested.unpersist()
 
 
 def job_table_export(spark: SparkSession, data_dir: str, begin=None, end=None, partition_by=(),

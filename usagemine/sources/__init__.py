@@ -5,7 +5,9 @@ from usagemine.sources.envelopes import (
     decode_job_records,
     envelope_rejects,
     job_record_rejects,
+    records_of,
     scan_job_envelopes,
+    unnest_envelopes,
 )
 from usagemine.sources.launch_logs import (
     LOGS_VIEW,
@@ -47,6 +49,7 @@ __all__ = [
     "read_log_files",
     "read_sql_dump",
     "read_table",
+    "records_of",
     "register_logs",
     "scan_delimited_text",
     "scan_job_envelopes",
@@ -54,4 +57,5 @@ __all__ = [
     "scan_parquet",
     "scan_sql_dump",
     "table_path",
+    "unnest_envelopes",
 ]

@@ -33,12 +33,37 @@ def _parsed_body(body: Column) -> Column:
     return F.from_json(body, ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
 
 
-def envelope_rejects(envelopes: DataFrame) -> DataFrame:
+REJECT_REASON = "body is not a JSON object with a records list"
+
+
+def unnest_envelopes(envelopes: DataFrame) -> DataFrame:
+    """Parse every export body once: ``(source_file, bad_body, rec_no, fields)``.
+
+    A body that does not parse gives one row with ``bad_body`` true and no
+    record; an empty list gives one row with a null ``rec_no``; every record
+    gives one row.  The parse sits in its own projection (it is referenced twice
+    and too costly for Catalyst to copy), and the explode is an outer one so no
+    filter below it repeats the parse.
+    """
+    parsed = envelopes.select("source_file", _parsed_body(F.col("body")).alias("_j"))
+    bad = F.col("_j").isNull() | F.col(f"_j.{CORRUPT_COLUMN}").isNotNull() | F.col("_j.records").isNull()
+    return parsed.select("source_file", bad.alias("bad_body"),
+                         F.posexplode_outer("_j.records").alias("rec_no", "fields"))
+
+
+def envelope_rejects(envelopes: DataFrame, unnested: DataFrame | None = None) -> DataFrame:
     """Export files whose body is not a valid JSON envelope: ``(source_file, reason)``."""
-    j = _parsed_body(F.col("body"))
-    return (envelopes.select("source_file", j.alias("j"))
-            .where(F.col("j").isNull() | F.col(f"j.{CORRUPT_COLUMN}").isNotNull() | F.col("j.records").isNull())
-            .select("source_file", F.lit("body is not a JSON object with a records list").alias("reason")))
+    rows = unnested if unnested is not None else unnest_envelopes(envelopes)
+    return rows.where(F.col("bad_body")).select("source_file", F.lit(REJECT_REASON).alias("reason"))
+
+
+def records_of(unnested: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """The records of :func:`unnest_envelopes`, spread over tasks by ``(source_file, rec_no)``."""
+    recs = (unnested.where(F.col("rec_no").isNotNull())
+            .select("source_file", F.col("rec_no").cast("int").alias("rec_no"), "fields"))
+    if num_partitions is None:
+        return recs.repartition("source_file", "rec_no")
+    return recs.repartition(num_partitions, "source_file", "rec_no")
 
 
 def scan_job_envelopes(envelopes: DataFrame, num_partitions: int | None = None) -> DataFrame:
@@ -50,14 +75,7 @@ def scan_job_envelopes(envelopes: DataFrame, num_partitions: int | None = None)
     ``(source_file, rec_no)`` so that decoding large export files is spread over
     many tasks instead of one task per file.
     """
-    j = _parsed_body(F.col("body"))
-    recs = (envelopes.select("source_file", j.alias("j"))
-            .where(F.col(f"j.{CORRUPT_COLUMN}").isNull())
-            .select("source_file", F.posexplode("j.records").alias("rec_no", "fields")))
-    recs = recs.select("source_file", F.col("rec_no").cast("int").alias("rec_no"), "fields")
-    if num_partitions is None:
-        return recs.repartition("source_file", "rec_no")
-    return recs.repartition(num_partitions, "source_file", "rec_no")
+    return records_of(unnest_envelopes(envelopes), num_partitions)
 
 
 def _field_text(i: int) -> Column:
