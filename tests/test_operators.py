@@ -254,3 +254,13 @@ def test_mined_patterns_equal_brute_force_on_both_paths(spark, max_gathered):
             if c >= need:
                 want[pat] = c
     assert got == want
+
+
+def test_dense_ids_number_in_order_across_partitions(spark):
+    from usagemine.operators.rules import dense_ids
+
+    rnd = random.Random(3)
+    values = rnd.sample(range(100000), 5000)
+    df = spark.createDataFrame([(v, str(v)) for v in values], "v int, s string")
+    got = sorted((r["id"], r["v"]) for r in dense_ids(df, [F.col("v")]).collect())
+    assert got == list(enumerate(sorted(values), start=1))

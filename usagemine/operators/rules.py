@@ -38,11 +38,13 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, num_partitions: in
 
     ``baskets`` has an ``items`` column of distinct strings.  Items of each
     itemset are sorted by code point.  Subsets of a returned itemset are returned
-    too.  ``num_partitions`` sets FP-growth's shuffle width (default: the input's).
+    too.  ``num_partitions`` sets the width of FP-growth's conditional-tree stage;
+    it defaults to the session's shuffle partitions rather than the basket
+    table's partition count, which adaptive execution may have shrunk because
+    baskets are small in bytes while their trees are not.
     """
-    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
+    parts = num_partitions or int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0, numPartitions=parts)
     model = fp.fit(baskets.select("items"))
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
 
@@ -87,6 +89,24 @@ def mine_rules(baskets: DataFrame, min_support: float, min_confidence: float,
     return MiningResult(n, itemsets, rules, min_support, min_confidence)
 
 
+def dense_ids(df: DataFrame, order: list, name: str = "id") -> DataFrame:
+    """``df`` with ``name`` = 1, 2, ... in ``order`` (which must be a total order), without one-partition windows.
+
+    The rows are range-partitioned on ``order`` and checkpointed (so every use
+    sees the same partitions); the row count of each partition, a table with one
+    row per partition, gives each partition its offset; each partition numbers
+    its own rows.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
+    return (ranged.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_offset") + local).cast("bigint")).drop("_pid", "_offset"))
+
+
 def rule_catalog(rules: DataFrame) -> DataFrame:
     """Rules normalised into numbered items, itemsets and rules, as a rule model holds them.
 
@@ -96,19 +116,17 @@ def rule_catalog(rules: DataFrame) -> DataFrame:
     * ``rule`` rows: ids from 1 by ``(antecedent_id, consequent_id)`` with the
       metrics.
 
-    Numbering uses a window over the whole (small) set of items, itemsets or
-    rules, which Spark runs in one partition; the inputs are the rules, not the
-    baskets.
+    Ids come from :func:`dense_ids`, so numbering a large rule set is spread
+    over tasks; the offsets table has one row per partition.
     """
     sides = rules.select(F.col("antecedent").alias("items")).union(rules.select(F.col("consequent").alias("items"))).distinct()
-    itemset_ids = sides.select("items", F.row_number().over(Window.orderBy(F.size("items"), "items")).cast("bigint").alias("id"))
-    items = sides.select(F.explode("items").alias("item")).distinct()
-    item_ids = items.select("item", F.row_number().over(Window.orderBy("item")).cast("bigint").alias("id"))
+    itemset_ids = dense_ids(sides.withColumn("_size", F.size("items")), [F.col("_size"), F.col("items")]).drop("_size")
+    item_ids = dense_ids(sides.select(F.explode("items").alias("item")).distinct(), [F.col("item")])
     with_ids = (rules
                 .join(itemset_ids.select(F.col("items").alias("antecedent"), F.col("id").alias("antecedent_id")), "antecedent")
                 .join(itemset_ids.select(F.col("items").alias("consequent"), F.col("id").alias("consequent_id")), "consequent"))
-    rule_ids = with_ids.select("antecedent_id", "consequent_id", "support", "confidence", "lift",
-                               F.row_number().over(Window.orderBy("antecedent_id", "consequent_id")).cast("bigint").alias("id"))
+    rule_ids = dense_ids(with_ids.select("antecedent_id", "consequent_id", "support", "confidence", "lift"),
+                         [F.col("antecedent_id"), F.col("consequent_id")])
     null_s, null_a, null_l, null_d = (F.lit(None).cast(t) for t in ("string", "array<string>", "bigint", "double"))
     return (item_ids.select(F.lit("item").alias("section"), "id", "item", null_a.alias("items"),
                             null_l.alias("antecedent_id"), null_l.alias("consequent_id"),
