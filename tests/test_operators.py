@@ -208,26 +208,39 @@ def test_profile_and_preview(spark):
     assert preview_rows(df.limit(10), 15, ["date"]).count() == 0
 
 
-def test_ordered_events_split_hot_key_like_one_window(spark):
+def _python_collapse(rows):
+    out, by_key = [], {}
+    for k, t, x in rows:
+        by_key.setdefault(k, []).append((t, x))
+    for k, evs in by_key.items():
+        prev = None
+        for t, x in sorted(evs):
+            if prev is None or prev != x.lower():
+                out.append((k, t, x))
+            prev = x.lower()
+    return sorted(out)
+
+
+def test_ordered_events_split_hot_key_exactly(spark):
     rnd = random.Random(11)
     # One key holds most rows, so range partitioning splits it over many partitions.
     rows = [("hot", t, rnd.choice(["a", "A", "b", "c"])) for t in range(3000)]
     rows += [(f"k{i}", t, rnd.choice("ab")) for i in range(40) for t in range(rnd.randint(1, 30))]
-    rows += [("hot", 5, "a"), ("hot", 5, "a"), ("cold", None, "x"), (None, 1, "y"), ("cold", 2, None)]
-    df = spark.createDataFrame(rows, "user string, t int, item string")
+    rows += [("hot", 5, "a"), ("hot", 5, "a")]
+    odd = [("cold", None, "x"), (None, 1, "y"), ("cold", 2, None)]
+    df = spark.createDataFrame(rows + odd, "user string, t int, item string")
     events = ordered_events(df, "user", ["t"], "item", collapse=True, num_partitions=16)
     hot_segments = events.where(F.col("key") == "hot").select(F.shiftright("pos", 40)).distinct().count()
     assert hot_segments > 1
-    got = sorted((r["key"], r["t"], r["item"]) for r in events.collect())
-    complete = df.where("user IS NOT NULL AND t IS NOT NULL AND item IS NOT NULL")
-    want = sorted(tuple(r) for r in collapse_repeats(complete, "user", ["t"], "item").collect())
-    assert got == want
-    pos = {}
-    for r in events.collect():
-        pos.setdefault(r["key"], []).append((r["t"], r["item"], r["pos"]))
-    for seq in pos.values():
-        seq.sort()
-        assert [p for _, _, p in seq] == sorted(p for _, _, p in seq)
+    assert sorted((r["key"], r["t"], r["item"]) for r in events.collect()) == _python_collapse(rows)
+    kept = collapse_repeats(spark.createDataFrame(rows, "user string, t int, item string"), "user", ["t"], "item",
+                            num_partitions=16)
+    assert sorted(tuple(r) for r in kept.collect()) == _python_collapse(rows)
+    for r in ordered_events(df, "user", ["t"], "item", collapse=False, num_partitions=16).collect():
+        assert r["key"] is not None and r["t"] is not None and r["item"] is not None
+    seqs = {r["key"]: r["sequence"] for r in
+            event_sequences(spark.createDataFrame(rows, "user string, t int, item string"), "user", ["t"], "item").collect()}
+    assert [x[0] for x in seqs["k0"]] == [x for k, _, x in _python_collapse(rows) if k == "k0"]
 
 
 @pytest.mark.parametrize("max_gathered", [0, 10_000])

@@ -24,46 +24,95 @@ from pyspark.sql.window import Window
 
 from usagemine.config import materialize
 
+# Bits of an event position that hold the row number within a partition segment.
+POSITION_BITS = 40
+
 
 def drop_incomplete_events(df: DataFrame, key: str, order: Sequence[str], item: str) -> DataFrame:
     """Rows with a key, a first ordering column and an item (the rest may be null)."""
     return df.where(F.col(key).isNotNull() & F.col(order[0]).isNotNull() & F.col(item).isNotNull())
 
 
-def collapse_repeats(df: DataFrame, key: str, order: Sequence[str], item: str) -> DataFrame:
+def _segmented(df: DataFrame, key: str, order: Sequence[str], item: str, collapse: bool,
+               num_partitions: int | None) -> DataFrame:
+    """``df`` with ``_pos`` (time order within each key), repeats dropped when asked.
+
+    Rows are range-partitioned on ``(key, order..., item)``, so one key's rows
+    may span many partitions; each (partition, key) segment is ordered by a
+    window, and ``_pos`` is the partition index followed by the row number in
+    the segment, so positions compare within a key.  With ``collapse``, a row
+    repeating the previous row's item (ignoring case) is dropped; the previous
+    row of a segment's first row is the last row of the key's preceding
+    segment, looked up in a table with one row per segment.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(c).asc_nulls_first() for c in [*order, item]]
+    ranged = (df.repartitionByRange(n, F.col(key).asc_nulls_first(), *sort_cols)
+              .withColumn("_pid", F.spark_partition_id()))
+    w = Window.partitionBy("_pid", key).orderBy(*sort_cols)
+    seg = ranged.withColumn("_rn", F.row_number().over(w))
+    if collapse:
+        folded = F.lower(F.col(item))
+        seg = seg.withColumn("_prev", F.lag(folded).over(w))
+        last = seg.groupBy("_pid", key).agg(F.max_by(folded, F.col("_rn")).alias("_last"))
+        prev_seg = last.select(F.col("_pid").alias("_seg_pid"), F.col(key).alias("_seg_key"),
+                               F.lag("_last").over(Window.partitionBy(key).orderBy("_pid")).alias("_prev_seg"))
+        on = (F.col("_pid") == F.col("_seg_pid")) & F.col(key).eqNullSafe(F.col("_seg_key"))
+        seg = seg.join(prev_seg, on, "left").drop("_seg_pid", "_seg_key")
+        prev = F.when(F.col("_rn") == 1, F.col("_prev_seg")).otherwise(F.col("_prev"))
+        seg = seg.where(prev.isNull() | folded.isNull() | (prev != folded)).drop("_prev", "_prev_seg")
+    pos = F.shiftleft(F.col("_pid").cast("long"), POSITION_BITS) + F.col("_rn")
+    return seg.withColumn("_pos", pos).drop("_pid", "_rn")
+
+
+def collapse_repeats(df: DataFrame, key: str, order: Sequence[str], item: str,
+                     num_partitions: int | None = None) -> DataFrame:
     """Drop rows whose ``item`` equals, ignoring case, that of the key's previous row.
 
     Rows are ordered per key by ``order`` then ``item``; the comparison is with
     the row just before in that order, kept or not, so ``a A b a`` gives
     ``a b a`` (the first spelling stays) and exact repeats collapse to one.
-    Applying the step twice changes nothing.
+    Applying the step twice changes nothing.  No key is gathered into one task:
+    see :func:`_segmented`.
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order], F.col(item).asc_nulls_first())
-    prev = F.lag(F.lower(F.col(item))).over(w)
-    return (df.withColumn("_prev", prev)
-            .where(F.col("_prev").isNull() | (F.col("_prev") != F.lower(F.col(item))))
-            .drop("_prev"))
+    return _segmented(df, key, order, item, True, num_partitions).drop("_pos")
 
 
-def build_sequences(df: DataFrame, key: str, order: Sequence[str], item: str) -> DataFrame:
-    """``(key, sequence)``: each key's items in ``order`` (then item), one step each.
+def ordered_events(df: DataFrame, key: str, order: Sequence[str], item: str, collapse: bool = True,
+                   num_partitions: int | None = None) -> DataFrame:
+    """Complete events with a position that increases in time order within each key.
+
+    Returns ``key``, ``pos``, ``item`` and the ``order`` columns, for rows with a
+    key, a first ordering value and an item; repeats are collapsed when asked.
+    Positions compare only within a key.
+    """
+    events = drop_incomplete_events(df, key, order, item).select(
+        F.col(key).alias("key"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+        F.col(item).cast("string").alias("item"))
+    ocols = [f"_o{i}" for i in range(len(order))]
+    seg = _segmented(events, "key", ocols, "item", collapse, num_partitions)
+    return seg.select("key", F.col("_pos").alias("pos"), "item", *[F.col(o).alias(c) for o, c in zip(ocols, order)])
 
-    ``sequence`` is ``array<array<string>>`` with one single-item list per row,
-    the form the PrefixSpan miner takes.  Repeats are kept.
+
+def sequences_from_events(events: DataFrame) -> DataFrame:
+    """``(key, sequence)`` from ordered events, one single-item step per event.
+
+    This gathers each key's events into one row, the form PrefixSpan takes.
     """
-    fields = [F.col(c).alias(f"o{i}") for i, c in enumerate(order)] + [F.col(item).cast("string").alias("item")]
-    steps = F.array_sort(F.collect_list(F.struct(*fields)))
-    return (df.groupBy(F.col(key).cast("string").alias("key"))
-            .agg(steps.alias("_steps"))
-            .select("key", F.transform("_steps", lambda s: F.array(s["item"])).alias("sequence")))
+    steps = F.array_sort(F.collect_list(F.struct("pos", "item")))
+    return (events.groupBy("key").agg(steps.alias("_steps"))
+            .select(F.col("key").cast("string").alias("key"), F.transform("_steps", lambda s: F.array(s["item"])).alias("sequence")))
+
+
+def build_sequences(df: DataFrame, key: str, order: Sequence[str], item: str) -> DataFrame:
+    """``(key, sequence)``: each key's complete events in ``order`` (then item), one step each, repeats kept."""
+    return sequences_from_events(ordered_events(df, key, order, item, collapse=False))
 
 
 def event_sequences(df: DataFrame, key: str, order: Sequence[str], item: str, collapse: bool = True) -> DataFrame:
     """Complete events per key, repeats collapsed when asked, gathered into sequences."""
-    events = drop_incomplete_events(df, key, order, item)
-    if collapse:
-        events = collapse_repeats(events, key, order, item)
-    return build_sequences(events, key, order, item)
+    return sequences_from_events(ordered_events(df, key, order, item, collapse))
 
 
 def sequential_patterns(sequences: DataFrame, min_support: float, max_len: int,
@@ -90,44 +139,6 @@ def sequential_patterns(sequences: DataFrame, min_support: float, max_len: int,
 # never gather a key's events into one row, so a key holding a large share of
 # all events (one very active user, say) is spread over many tasks.
 
-POSITION_BITS = 40
-
-
-def ordered_events(df: DataFrame, key: str, order: Sequence[str], item: str, collapse: bool = True,
-                   num_partitions: int | None = None) -> DataFrame:
-    """Complete events with a position that increases in time order within each key.
-
-    Returns ``key``, ``pos``, ``item`` and the ``order`` columns.  Rows are
-    range-partitioned on ``(key, order..., item)``, so one key's events may span
-    many partitions; each (partition, key) segment is ordered by a window, and
-    ``pos`` is the partition index followed by the row number in the segment.
-    Positions compare only within a key.  With ``collapse``, rows repeating the
-    previous row's item (ignoring case) are dropped, as in
-    :func:`collapse_repeats`; the previous row of a segment's first row is the
-    last row of the key's preceding segment, found from a table with one row
-    per segment.
-    """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ocols = [f"_o{i}" for i in range(len(order))]
-    events = drop_incomplete_events(df, key, order, item).select(
-        F.col(key).alias("key"), *[F.col(c).alias(o) for c, o in zip(order, ocols)], F.col(item).cast("string").alias("item"))
-    sort_cols = [*ocols, "item"]
-    ranged = (events.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in ["key", *sort_cols]])
-              .withColumn("_pid", F.spark_partition_id()))
-    w = Window.partitionBy("_pid", "key").orderBy(*[F.col(c).asc_nulls_first() for c in sort_cols])
-    seg = ranged.withColumn("_rn", F.row_number().over(w))
-    if collapse:
-        seg = seg.withColumn("_prev", F.lag(F.lower("item")).over(w))
-        last = seg.groupBy("_pid", "key").agg(F.max_by(F.lower("item"), F.col("_rn")).alias("_last"))
-        prev_seg = last.select("_pid", "key", F.lag("_last").over(Window.partitionBy("key").orderBy("_pid")).alias("_prev_seg"))
-        seg = seg.join(prev_seg, ["_pid", "key"], "left")
-        prev = F.when(F.col("_rn") == 1, F.col("_prev_seg")).otherwise(F.col("_prev"))
-        seg = seg.where(prev.isNull() | (prev != F.lower("item")))
-    pos = F.shiftleft(F.col("_pid").cast("long"), POSITION_BITS) + F.col("_rn")
-    return seg.select("key", pos.alias("pos"), "item", *[F.col(o).alias(c) for o, c in zip(ocols, order)])
-
-
 def frequent_event_patterns(events: DataFrame, min_support: float, max_len: int) -> DataFrame:
     """``(sequence, freq)`` of every pattern of 1 to ``max_len`` items in enough keys' events.
 
@@ -196,13 +207,6 @@ def frequent_event_patterns(events: DataFrame, min_support: float, max_len: int)
 MAX_GATHERED_SEQUENCE = 200_000
 
 
-def sequences_from_events(events: DataFrame) -> DataFrame:
-    """``(key, sequence)`` from ordered events, one single-item step per event."""
-    steps = F.array_sort(F.collect_list(F.struct("pos", "item")))
-    return (events.groupBy("key").agg(steps.alias("_steps"))
-            .select(F.col("key").cast("string").alias("key"), F.transform("_steps", lambda s: F.array(s["item"])).alias("sequence")))
-
-
 def mine_sequences(df: DataFrame, key: str, order: Sequence[str], item: str, min_support: float, max_len: int,
                    collapse: bool = True, max_gathered: int = MAX_GATHERED_SEQUENCE) -> DataFrame:
     """Frequent sequential patterns of an event table, exact at any key skew.
