@@ -52,3 +52,24 @@ def work_dir(spark: SparkSession, name: str) -> str:
     The folder is new for every call and lives under :func:`checkpoint_base`.
     """
     return os.path.join(checkpoint_base(spark), "usagemine", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def scale_settings(input_bytes: int, executor_cores_total: int, partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Spark settings sized for an input of ``input_bytes`` on ``executor_cores_total`` cores.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each, so a task's
+    data fits an executor's memory share with room to spill, and there are at
+    least three tasks per core; adaptive execution then merges small shuffle
+    partitions, splits skewed ones and picks broadcast joins from measured sizes.
+    Pass the result to ``SparkSession.builder.config(map=...)`` or ``--conf``.
+    """
+    shuffle_partitions = max(3 * executor_cores_total, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024**2),
+    }
