@@ -89,14 +89,23 @@ def mine_rules(baskets: DataFrame, min_support: float, min_confidence: float,
     return MiningResult(n, itemsets, rules, min_support, min_confidence)
 
 
-def dense_ids(df: DataFrame, order: list, name: str = "id") -> DataFrame:
-    """``df`` with ``name`` = 1, 2, ... in ``order`` (which must be a total order), without one-partition windows.
+# Row count up to which dense ids come from a single ordered window; above it the
+# rows are range-partitioned and numbered per partition.
+SINGLE_WINDOW_ROWS = 1_000_000
 
-    The rows are range-partitioned on ``order`` and checkpointed (so every use
-    sees the same partitions); the row count of each partition, a table with one
-    row per partition, gives each partition its offset; each partition numbers
-    its own rows.
+
+def dense_ids(df: DataFrame, order: list, name: str = "id", single_window_rows: int = SINGLE_WINDOW_ROWS) -> DataFrame:
+    """``df`` with ``name`` = 1, 2, ... in ``order`` (which must be a total order).
+
+    The rows are counted first.  Up to ``single_window_rows`` rows, one ordered
+    window numbers them (its single partition holds a checked number of rows).
+    Beyond that the rows are range-partitioned on ``order`` and checkpointed (so
+    every use sees the same partitions); the row count of each partition, a
+    table with one row per partition, gives each partition its offset, and each
+    partition numbers its own rows.
     """
+    if df.count() <= single_window_rows:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = materialize(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
@@ -116,8 +125,8 @@ def rule_catalog(rules: DataFrame) -> DataFrame:
     * ``rule`` rows: ids from 1 by ``(antecedent_id, consequent_id)`` with the
       metrics.
 
-    Ids come from :func:`dense_ids`, so numbering a large rule set is spread
-    over tasks; the offsets table has one row per partition.
+    Ids come from :func:`dense_ids`: a single window for a rule set of checked
+    moderate size, range-partitioned numbering beyond it.
     """
     sides = rules.select(F.col("antecedent").alias("items")).union(rules.select(F.col("consequent").alias("items"))).distinct()
     itemset_ids = dense_ids(sides.withColumn("_size", F.size("items")), [F.col("_size"), F.col("items")]).drop("_size")

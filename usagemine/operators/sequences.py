@@ -33,27 +33,49 @@ def drop_incomplete_events(df: DataFrame, key: str, order: Sequence[str], item:
     return df.where(F.col(key).isNotNull() & F.col(order[0]).isNotNull() & F.col(item).isNotNull())
 
 
+# Largest number of rows of one key that one task orders, or that is gathered into
+# one sequence row; keys above it take the segmented paths.
+MAX_KEY_ROWS = 200_000
+
+
+def longest_key(df: DataFrame, key: str) -> int:
+    """Row count of the largest group of ``key`` (one aggregate; 0 for no rows)."""
+    return df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+
+
 def _segmented(df: DataFrame, key: str, order: Sequence[str], item: str, collapse: bool,
-               num_partitions: int | None) -> DataFrame:
+               num_partitions: int | None, per_key_window: bool | None = None) -> DataFrame:
     """``df`` with ``_pos`` (time order within each key), repeats dropped when asked.
 
-    Rows are range-partitioned on ``(key, order..., item)``, so one key's rows
-    may span many partitions; each (partition, key) segment is ordered by a
-    window, and ``_pos`` is the partition index followed by the row number in
-    the segment, so positions compare within a key.  With ``collapse``, a row
-    repeating the previous row's item (ignoring case) is dropped; the previous
-    row of a segment's first row is the last row of the key's preceding
-    segment, looked up in a table with one row per segment.
+    With ``per_key_window`` (by default: when :func:`longest_key` is at most
+    ``MAX_KEY_ROWS``) each key is ordered by one window, its size checked.
+    Otherwise rows are range-partitioned on ``(key, order..., item)``, so one
+    key's rows may span many partitions; each (partition, key) segment is
+    ordered by a window, and ``_pos`` is the partition index followed by the
+    row number in the segment, so positions compare within a key.  With
+    ``collapse``, a row repeating the previous row's item (ignoring case) is
+    dropped; the previous row of a segment's first row is the last row of the
+    key's preceding segment, looked up in a table with one row per segment.
     """
+    sort_cols = [F.col(c).asc_nulls_first() for c in [*order, item]]
+    folded = F.lower(F.col(item))
+    if per_key_window is None:
+        per_key_window = longest_key(df, key) <= MAX_KEY_ROWS
+    if per_key_window:
+        w = Window.partitionBy(key).orderBy(*sort_cols)
+        seg = df.withColumn("_pos", F.row_number().over(w).cast("long"))
+        if collapse:
+            prev = F.lag(folded).over(w)
+            seg = seg.withColumn("_prev", prev).where(
+                F.col("_prev").isNull() | folded.isNull() | (F.col("_prev") != folded)).drop("_prev")
+        return seg
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(c).asc_nulls_first() for c in [*order, item]]
     ranged = (df.repartitionByRange(n, F.col(key).asc_nulls_first(), *sort_cols)
               .withColumn("_pid", F.spark_partition_id()))
     w = Window.partitionBy("_pid", key).orderBy(*sort_cols)
     seg = ranged.withColumn("_rn", F.row_number().over(w))
     if collapse:
-        folded = F.lower(F.col(item))
         seg = seg.withColumn("_prev", F.lag(folded).over(w))
         last = seg.groupBy("_pid", key).agg(F.max_by(folded, F.col("_rn")).alias("_last"))
         prev_seg = last.select(F.col("_pid").alias("_seg_pid"), F.col(key).alias("_seg_key"),
@@ -67,7 +89,7 @@ def _segmented(df: DataFrame, key: str, order: Sequence[str], item: str, collaps
 
 
 def collapse_repeats(df: DataFrame, key: str, order: Sequence[str], item: str,
-                     num_partitions: int | None = None) -> DataFrame:
+                     num_partitions: int | None = None, per_key_window: bool | None = None) -> DataFrame:
     """Drop rows whose ``item`` equals, ignoring case, that of the key's previous row.
 
     Rows are ordered per key by ``order`` then ``item``; the comparison is with
@@ -76,11 +98,11 @@ def collapse_repeats(df: DataFrame, key: str, order: Sequence[str], item: str,
     Applying the step twice changes nothing.  No key is gathered into one task:
     see :func:`_segmented`.
     """
-    return _segmented(df, key, order, item, True, num_partitions).drop("_pos")
+    return _segmented(df, key, order, item, True, num_partitions, per_key_window).drop("_pos")
 
 
 def ordered_events(df: DataFrame, key: str, order: Sequence[str], item: str, collapse: bool = True,
-                   num_partitions: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None, per_key_window: bool | None = None) -> DataFrame:
     """Complete events with a position that increases in time order within each key.
 
     Returns ``key``, ``pos``, ``item`` and the ``order`` columns, for rows with a
@@ -91,7 +113,7 @@ def ordered_events(df: DataFrame, key: str, order: Sequence[str], item: str, col
         F.col(key).alias("key"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
         F.col(item).cast("string").alias("item"))
     ocols = [f"_o{i}" for i in range(len(order))]
-    seg = _segmented(events, "key", ocols, "item", collapse, num_partitions)
+    seg = _segmented(events, "key", ocols, "item", collapse, num_partitions, per_key_window)
     return seg.select("key", F.col("_pos").alias("pos"), "item", *[F.col(o).alias(c) for o, c in zip(ocols, order)])
 
 
@@ -202,26 +224,23 @@ def frequent_event_patterns(events: DataFrame, min_support: float, max_len: int)
         ev.unpersist()
 
 
-# Longest per-key event list gathered into one row for the PrefixSpan miner; keys
-# with more events than this switch the job to the level-wise miner.
-MAX_GATHERED_SEQUENCE = 200_000
-
-
 def mine_sequences(df: DataFrame, key: str, order: Sequence[str], item: str, min_support: float, max_len: int,
-                   collapse: bool = True, max_gathered: int = MAX_GATHERED_SEQUENCE) -> DataFrame:
+                   collapse: bool = True, max_key_rows: int = MAX_KEY_ROWS) -> DataFrame:
     """Frequent sequential patterns of an event table, exact at any key skew.
 
-    Events are ordered (and repeats collapsed) without gathering any key.  One
-    aggregate then measures the longest key: when every key has at most
-    ``max_gathered`` events, each key's events become one sequence row for
-    Spark's PrefixSpan, which is fastest; otherwise the level-wise miner runs,
-    which never gathers a key.  Both give the same patterns.
+    One aggregate measures the largest key first.  When every key has at most
+    ``max_key_rows`` complete events, each key is ordered by one window and
+    becomes one sequence row for Spark's PrefixSpan, which is fastest;
+    otherwise events are ordered in segments and the level-wise miner runs,
+    and no key is ever gathered.  Both give the same patterns.
     """
-    events = ordered_events(df, key, order, item, collapse).select("key", "pos", "item").persist(StorageLevel.MEMORY_AND_DISK)
+    complete = drop_incomplete_events(df, key, order, item)
+    small = longest_key(complete, key) <= max_key_rows
+    events = ordered_events(complete, key, order, item, collapse, per_key_window=small)
+    if small:
+        return sequential_patterns(sequences_from_events(events), min_support, max_len)
+    events = events.select("key", "pos", "item").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        longest = events.groupBy("key").count().agg(F.max("count")).first()[0] or 0
-        if longest <= max_gathered:
-            return sequential_patterns(sequences_from_events(events), min_support, max_len)
         return frequent_event_patterns(events, min_support, max_len)
     finally:
         events.unpersist()
