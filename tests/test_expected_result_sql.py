@@ -15,7 +15,7 @@ TABLES = ("launches", "lineitem", "part", "orders", "events")
 # Positions of the sort columns (date, start_time, user, job_id, exec_path) in a launch row.
 TIME_ORDER_POSITIONS = (3, 15, 16, 7, 4)
 
-# (job, reference SQL, positions of the columns whose order is part of the result)
+# (job, expected-result SQL, positions of the columns whose order is part of the result)
 CASES = {
     "filter_known_executables": (L.filter_known_executables, L.KNOWN_LAUNCHES_SQL, False),
     "project_columns": (L.project_columns, L.LAUNCH_EVENT_VIEW_SQL, False),
@@ -69,7 +69,7 @@ def _key(row):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
-def test_job_matches_reference_sql(spark, data_root, name, scale):
+def test_job_matches_expected_result_sql(spark, data_root, name, scale):
     job, sql, ordered = CASES[name]
     data_dir = os.path.join(data_root, scale)
     got = _spark_rows(job(spark, data_dir))

@@ -278,7 +278,7 @@ def user_workflow_patterns(spark: SparkSession, data_dir: str, key: str = "user"
     return sequences.mine_sequences(known_launches(spark, data_dir), key, (time, tiebreak), item, min_support, max_len)
 
 
-# ------------------------------------------------- reference SQL (DuckDB) ---
+# -------------------------------------------- expected-result SQL (DuckDB) ---
 # Plain-SQL statements of what some jobs return, over the tables registered as
 # views under their own names; tests compare the jobs with them.
 

@@ -43,7 +43,7 @@ def event_type_sequences(spark: SparkSession, data_dir: str, min_support: float
     return sequences.mine_sequences(events, "user_id", ("ts", "event_id"), "event_type", min_support, max_len)
 
 
-# ------------------------------------------------- reference SQL (DuckDB) ---
+# -------------------------------------------- expected-result SQL (DuckDB) ---
 # Statements of what the jobs return, over the tables registered as views.
 
 BRAND_PAIR_RULES_SQL = """
