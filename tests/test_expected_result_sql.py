@@ -23,6 +23,7 @@ CASES = {
     "distinct_values": (L.distinct_values, L.KNOWN_FIELD_LABELS_SQL, False),
     "distinct_counts": (L.distinct_counts, L.KNOWN_LAUNCH_DISTINCT_COUNTS_SQL, False),
     "distribution_counts": (L.distribution_counts, L.FIELD_EXECUTABLE_PAIR_COUNTS_SQL, False),
+    "field_launch_usage": (L.field_launch_usage, L.FIELD_LAUNCH_USAGE_SQL, False),
     "distribution_matrix": (L.distribution_matrix, L.EXECUTABLE_BY_SYSTEM_MATRIX_SQL, False),
     "field_executable_matrix": (L.field_executable_matrix, L.FIELD_BY_EXECUTABLE_MATRIX_SQL, False),
     "build_baskets": (L.build_baskets, L.JOB_EXECUTABLE_BASKETS_SQL, False),
@@ -42,7 +43,7 @@ CASES = {
 
 def _canon(value):
     if isinstance(value, float):
-        return round(value, 9)
+        return float(f"{value:.10g}")
     if isinstance(value, (list, tuple)):
         return tuple(_canon(v) for v in value)
     if isinstance(value, dict):

@@ -136,6 +136,16 @@ def export_matrix_tsv(spark: SparkSession, data_dir: str, out: str | None = None
     return write_matrix_tsv(matrix, out or work_dir(spark, "matrix_tsv"))
 
 
+def field_launch_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run time and core-seconds of known-executable launches per field of science.
+
+    ``core_seconds`` is ``num_cores * run_time`` per launch; sums ignore nulls and
+    a null field forms its own group, as in the accounting usage reports.
+    """
+    known = known_launches(spark, data_dir).withColumn("core_seconds", F.col("num_cores") * F.col("run_time"))
+    return usage.usage_by_keys(known, ["field_of_science"], ["run_time", "core_seconds"])
+
+
 # ----------------------------------------------------------------- baskets ---
 
 def _job_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,6 +313,12 @@ SELECT count(DISTINCT coalesce(job_id, 'null')) AS n_jobs,
 FROM launches WHERE {_KNOWN}
 """
 
+FIELD_LAUNCH_USAGE_SQL = f"""
+SELECT field_of_science, sum(run_time) AS sum_run_time, sum(num_cores * run_time) AS sum_core_seconds,
+       count(*) AS size
+FROM launches WHERE {_KNOWN} GROUP BY field_of_science
+"""
+
 FIELD_EXECUTABLE_PAIR_COUNTS_SQL = f"""
 SELECT coalesce(field_of_science, 'null') AS row_label, coalesce(exec_path, 'null') AS col_label, count(*) AS n
 FROM launches WHERE {_KNOWN} GROUP BY 1, 2
