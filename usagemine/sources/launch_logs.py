@@ -99,7 +99,9 @@ def scan_json_logs(spark: SparkSession, path: str, infer_schema: bool = False,
 
     With ``infer_schema`` Spark infers the columns from the data (alphabetical,
     ``_corrupt_record`` first when any line is malformed); otherwise the fixed
-    launch schema is used and no inference pass runs.
+    launch schema is used and no inference pass runs.  Spark refuses queries on
+    raw JSON files that read only ``_corrupt_record``; select another column
+    too, or use :func:`parse_launch_lines` on lines already loaded.
     """
     reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
     if not infer_schema:
