@@ -7,10 +7,11 @@ import os
 import duckdb
 import pytest
 
+from usagemine.plans import job_jobs as J
 from usagemine.plans import launch_jobs as L
 from usagemine.plans import order_jobs as O
 
-TABLES = ("launches", "lineitem", "part", "orders", "events")
+TABLES = ("launches", "lineitem", "part", "orders", "events", "job_envelopes")
 
 # Positions of the sort columns (date, start_time, user, job_id, exec_path) in a launch row.
 TIME_ORDER_POSITIONS = (3, 15, 16, 7, 4)
@@ -36,6 +37,9 @@ CASES = {
     "build_sequences": (L.build_sequences, L.USER_LAUNCH_SEQUENCES_SQL, False),
     "sequential_patterns": (L.sequential_patterns, L.USER_EXECUTABLE_PATTERNS_SQL, False),
     "brand_co_order_rules": (O.brand_co_order_rules, O.BRAND_PAIR_RULES_SQL, False),
+    "usage_by_keys": (J.usage_by_keys, J.GROUP_QUEUE_USAGE_SQL, False),
+    "group_usage_report": (J.group_usage_report, J.GROUP_USAGE_SQL, False),
+    "usage_by_array_element": (J.usage_by_array_element, J.HOST_USAGE_SQL, False),
     "order_priority_sequences": (O.order_priority_sequences, O.ORDER_PRIORITY_PATTERNS_SQL, False),
     "event_type_sequences": (O.event_type_sequences, O.EVENT_TYPE_PATTERNS_SQL, False),
 }

@@ -240,3 +240,50 @@ def group_application_sequences(spark: SparkSession, data_dir: str, min_support:
     """Orders in which research groups run their applications."""
     jobs = job_table(spark, data_dir).where(F.col("submit_ts").isNotNull())
     return sequences.mine_sequences(jobs, "groupname", ("submit_ts", "jobid"), "sw_app", min_support, max_len)
+
+
+# -------------------------------------------- expected-result SQL (DuckDB) ---
+# The exports decoded in plain SQL, and the usage reports stated over them.
+
+_WS = "chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+
+
+def _number(field: str, sql_type: str) -> str:
+    text = f"trim({field}, {_WS})"
+    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS {sql_type}) END"
+
+
+DECODED_JOBS_SQL = f"""
+WITH env AS (SELECT source_file, json_transform(body, '{{"records": [["VARCHAR"]]}}').records AS recs
+             FROM job_envelopes WHERE json_valid(body)),
+     rec AS (SELECT source_file, recs, unnest(generate_series(1, len(recs))) AS i FROM env)
+SELECT source_file, CAST(i - 1 AS INTEGER) AS rec_no, recs[i][2] AS groupname, recs[i][5] AS queue,
+       {_number('recs[i][12]', 'BIGINT')} AS cput,
+       {_number('recs[i][13]', 'BIGINT')} AS walltime,
+       {_number('recs[i][14]', 'BIGINT')} AS mem_kb,
+       list_filter(list_transform(string_split(recs[i][17], '+'), lambda p: split_part(p, '/', 1)),
+                   lambda h: h <> '') AS hosts
+FROM rec
+"""
+
+GROUP_QUEUE_USAGE_SQL = f"""
+WITH j AS ({DECODED_JOBS_SQL})
+SELECT groupname, queue, CAST(sum(cput) AS BIGINT) AS sum_cput, CAST(sum(walltime) AS BIGINT) AS sum_walltime,
+       CAST(sum(mem_kb) AS BIGINT) AS sum_mem_kb, count(*) AS size
+FROM j GROUP BY groupname, queue
+"""
+
+GROUP_USAGE_SQL = f"""
+WITH j AS ({DECODED_JOBS_SQL})
+SELECT groupname, CAST(sum(cput) AS BIGINT) AS sum_cput, CAST(sum(walltime) AS BIGINT) AS sum_walltime,
+       CAST(sum(mem_kb) AS BIGINT) AS sum_mem_kb, count(*) AS size
+FROM j GROUP BY groupname
+"""
+
+HOST_USAGE_SQL = f"""
+WITH j AS ({DECODED_JOBS_SQL}),
+     h AS (SELECT unnest(hosts) AS elem, cput, walltime, mem_kb FROM j)
+SELECT elem, CAST(sum(cput) AS BIGINT) AS sum_cput, CAST(sum(walltime) AS BIGINT) AS sum_walltime,
+       CAST(sum(mem_kb) AS BIGINT) AS sum_mem_kb, count(*) AS size
+FROM h GROUP BY elem
+"""
