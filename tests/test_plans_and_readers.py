@@ -97,3 +97,20 @@ def test_matrix_cells_sum_to_row_count(spark, mid_dir):
     launches = launch_jobs.known_launches(spark, mid_dir)
     matrix = launch_jobs.distribution_matrix(spark, mid_dir)
     assert matrix.agg(F.sum("n")).first()[0] == launches.count()
+
+
+def test_line_numbers_hold_across_file_blocks(spark, tmp_path):
+    root = str(tmp_path / "big")
+    # A made-up log file large enough to be read as several blocks.
+    lines = [f'{{"n": {i}, "pad": "{"x" * (i % 50)}"}}' + ("\r" if i % 7 == 0 else "") for i in range(20000)]
+    _write(f"{root}/2025/big.jsonl", "\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        blocks = (spark.read.option("recursiveFileLookup", "true").text(root, lineSep="\n")
+                  .select("_metadata.file_block_start").distinct().count())
+        assert blocks > 1
+        got = {r["line_no"]: r["line"] for r in read_log_files(spark, root, root=root).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == {i + 1: line for i, line in enumerate(lines)}

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from usagemine.functions.jobtext import WHITESPACE
 from usagemine.sources.schemas import CORRUPT_COLUMN, LAUNCH_COLUMNS, LAUNCH_SCHEMA
@@ -76,14 +77,26 @@ def split_file_lines(files: DataFrame, path_col: str = "source_file", text_col:
 def read_log_files(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Read log files under ``path`` as ``(source_file, line_no, line)`` rows.
 
-    Each file is read whole so that lines keep their numbers; one daily log file
-    is one task.  ``source_file`` is the path relative to ``root`` when given.
+    Files are read line by line (only a line feed ends a line, so a carriage
+    return stays in its line), which Spark splits into blocks over many tasks.
+    Each row carries its file and block start; a line's number is its row number
+    within the block (a window over one block) plus the number of lines in the
+    file's earlier blocks, taken from a table with one row per block.
+    ``source_file`` is the path relative to ``root`` when given.
     """
-    files = (spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("source_file"), "value"))
+    lines = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("line")))
+    in_block = F.row_number().over(Window.partitionBy("_file", "_block").orderBy("_seq"))
+    numbered = lines.withColumn("_n", in_block)
+    blocks = numbered.groupBy("_file", "_block").agg(F.max("_n").alias("_count"))
+    offsets = blocks.select("_file", "_block", (F.sum("_count").over(Window.partitionBy("_file").orderBy("_block"))
+                                                - F.col("_count")).alias("_offset"))
+    out = numbered.join(offsets, ["_file", "_block"]).select(
+        F.col("_file").alias("source_file"), (F.col("_offset") + F.col("_n")).cast("bigint").alias("line_no"), "line")
     if root is not None:
-        files = files.withColumn("source_file", relative_path(F.col("source_file"), root))
-    return split_file_lines(files)
+        out = out.withColumn("source_file", relative_path(F.col("source_file"), root))
+    return out
 
 
 def relative_path(full: Column, root: str) -> Column:
