@@ -7,11 +7,13 @@ import os
 import duckdb
 import pytest
 
+from usagemine.plans import dump_jobs as D
 from usagemine.plans import job_jobs as J
+from usagemine.plans import log_file_jobs as G
 from usagemine.plans import launch_jobs as L
 from usagemine.plans import order_jobs as O
 
-TABLES = ("launches", "lineitem", "part", "orders", "events", "job_envelopes")
+TABLES = ("launches", "lineitem", "part", "orders", "events", "job_envelopes", "launch_lines", "dump_lines")
 
 # Positions of the sort columns (date, start_time, user, job_id, exec_path) in a launch row.
 TIME_ORDER_POSITIONS = (3, 15, 16, 7, 4)
@@ -38,6 +40,9 @@ CASES = {
     "sequential_patterns": (L.sequential_patterns, L.USER_EXECUTABLE_PATTERNS_SQL, False),
     "brand_co_order_rules": (O.brand_co_order_rules, O.BRAND_PAIR_RULES_SQL, False),
     "usage_by_keys": (J.usage_by_keys, J.GROUP_QUEUE_USAGE_SQL, False),
+    "job_hosts": (J.job_hosts, J.JOB_HOSTS_SQL, False),
+    "json_line_rejects": (G.json_line_rejects, G.NON_OBJECT_LOG_LINES_SQL, False),
+    "scan_delimited_text": (D.scan_delimited_text, D.COMMA_SPLIT_DUMP_LINES_SQL, False),
     "group_usage_report": (J.group_usage_report, J.GROUP_USAGE_SQL, False),
     "usage_by_array_element": (J.usage_by_array_element, J.HOST_USAGE_SQL, False),
     "order_priority_sequences": (O.order_priority_sequences, O.ORDER_PRIORITY_PATTERNS_SQL, False),

@@ -47,3 +47,10 @@ def sql_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = sql_dump.count_incomplete(rows).first()
     log.info("dump rows: %d, dropped as incomplete: %d", counts["total_rows"], counts["incomplete_rows"])
     return sql_dump.drop_incomplete(rows)
+
+
+# -------------------------------------------- expected-result SQL (DuckDB) ---
+
+COMMA_SPLIT_DUMP_LINES_SQL = """
+SELECT source_file, line_no, string_split(regexp_replace(line, ',+$', ''), ',') AS fields FROM dump_lines
+"""

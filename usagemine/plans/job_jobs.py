@@ -287,3 +287,15 @@ SELECT elem, CAST(sum(cput) AS BIGINT) AS sum_cput, CAST(sum(walltime) AS BIGINT
        CAST(sum(mem_kb) AS BIGINT) AS sum_mem_kb, count(*) AS size
 FROM h GROUP BY elem
 """
+
+JOB_HOSTS_SQL = f"""
+WITH env AS (SELECT source_file, json_transform(body, '{{"records": [["VARCHAR"]]}}').records AS recs
+             FROM job_envelopes WHERE json_valid(body)),
+     rec AS (SELECT source_file, recs, unnest(generate_series(1, len(recs))) AS i FROM env),
+     j AS (SELECT source_file, CAST(i - 1 AS INTEGER) AS rec_no, recs[i][1] AS jobid,
+                  list_filter(list_transform(string_split(recs[i][17], '+'), lambda p: split_part(p, '/', 1)),
+                              lambda h: h <> '') AS hosts
+           FROM rec WHERE recs[i][17] IS NOT NULL)
+SELECT source_file, rec_no, jobid, CAST(p - 1 AS INTEGER) AS pos, hosts[p] AS host
+FROM (SELECT *, unnest(generate_series(1, len(hosts))) AS p FROM j)
+"""

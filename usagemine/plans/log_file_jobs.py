@@ -77,3 +77,12 @@ def exec_log_sequence_job(spark: SparkSession, data_dir: str, min_support: float
     """Raw log lines to frequent orders of executables shared by many users."""
     known = filters.filter_known_executables(log_launches(spark, data_dir))
     return sequences.mine_sequences(known, "user", ("date", "start_time"), "exec_path", min_support, max_len)
+
+
+# -------------------------------------------- expected-result SQL (DuckDB) ---
+
+NON_OBJECT_LOG_LINES_SQL = """
+SELECT source_file, line_no, line FROM launch_lines
+WHERE trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) <> ''
+  AND NOT (CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END)
+"""
