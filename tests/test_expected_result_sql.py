@@ -41,6 +41,13 @@ CASES = {
     "brand_co_order_rules": (O.brand_co_order_rules, O.BRAND_PAIR_RULES_SQL, False),
     "usage_by_keys": (J.usage_by_keys, J.GROUP_QUEUE_USAGE_SQL, False),
     "job_hosts": (J.job_hosts, J.JOB_HOSTS_SQL, False),
+    "decode_job_records": (J.decode_job_records, J.DECODED_JOB_TABLE_SQL, False),
+    "job_table_reload": (J.job_table_reload, J.DECODED_JOB_TABLE_SQL, False),
+    "filter_before": (J.filter_before, J.SUBMITTED_BEFORE_SQL, False),
+    "filter_after": (J.filter_after, J.SUBMITTED_AFTER_SQL, False),
+    "filter_between": (J.filter_between, J.SUBMITTED_BETWEEN_SQL, False),
+    "job_modules": (J.job_modules, J.JOB_MODULES_SQL, False),
+    "module_usage_report": (J.module_usage_report, J.MODULE_USAGE_SQL, False),
     "json_line_rejects": (G.json_line_rejects, G.NON_OBJECT_LOG_LINES_SQL, False),
     "scan_delimited_text": (D.scan_delimited_text, D.COMMA_SPLIT_DUMP_LINES_SQL, False),
     "group_usage_report": (J.group_usage_report, J.GROUP_USAGE_SQL, False),

@@ -299,3 +299,54 @@ WITH env AS (SELECT source_file, json_transform(body, '{{"records": [["VARCHAR"]
 SELECT source_file, rec_no, jobid, CAST(p - 1 AS INTEGER) AS pos, hosts[p] AS host
 FROM (SELECT *, unnest(generate_series(1, len(hosts))) AS p FROM j)
 """
+
+_STRING_FIELDS = {"jobid": 1, "groupname": 2, "nodes": 4, "queue": 5, "software": 16, "hostlist": 17,
+                  "exit_status": 18, "script": 19, "sw_app": 20}
+
+
+def _decoded_column(name: str, position: int) -> str:
+    field = f"recs[i][{position}]"
+    if name == "nproc":
+        return f"{_number(field, 'INTEGER')} AS {name}"
+    if name in ("submit_ts", "start_ts", "end_ts", "cput", "walltime", "mem_kb", "vmem_kb"):
+        return f"{_number(field, 'BIGINT')} AS {name}"
+    if name in ("submit_date", "start_date", "end_date"):
+        return f"trim({field}, {_WS}) AS {name}"
+    return f"{field} AS {name}"
+
+
+DECODED_JOB_TABLE_SQL = f"""
+WITH env AS (SELECT source_file, json_transform(body, '{{"records": [["VARCHAR"]]}}').records AS recs
+             FROM job_envelopes WHERE json_valid(body)),
+     rec AS (SELECT source_file, recs, unnest(generate_series(1, len(recs))) AS i FROM env),
+     t AS (SELECT source_file, CAST(i - 1 AS INTEGER) AS rec_no,
+                  {", ".join(_decoded_column(name, pos + 1) for pos, name in enumerate(JOB_TABLE_COLUMNS[2:22]))}
+           FROM rec)
+SELECT *,
+       CASE WHEN hostlist IS NULL THEN NULL ELSE
+            list_filter(list_transform(string_split(hostlist, '+'), lambda p: split_part(p, '/', 1)), lambda h: h <> '')
+       END AS hostlist_array,
+       CASE WHEN script IS NULL THEN NULL ELSE
+            flatten(list_transform(regexp_extract_all(script, '(?m)^[ \\t]*module load(.*)$', 1),
+                                   lambda r: list_filter(regexp_split_to_array(r, 'module load|[ \\t\\n\\x0b\\f\\r]+'),
+                                                         lambda x: x <> '')))
+       END AS module_array
+FROM t
+"""
+
+SUBMITTED_BEFORE_SQL = f"SELECT * FROM ({DECODED_JOB_TABLE_SQL}) WHERE submit_date < '{BEFORE_END}'"
+SUBMITTED_AFTER_SQL = f"SELECT * FROM ({DECODED_JOB_TABLE_SQL}) WHERE submit_date > '{AFTER_BEGIN}'"
+SUBMITTED_BETWEEN_SQL = (f"SELECT * FROM ({DECODED_JOB_TABLE_SQL}) "
+                         f"WHERE submit_date BETWEEN '{BETWEEN_BEGIN}' AND '{BETWEEN_END}'")
+
+JOB_MODULES_SQL = f"""
+SELECT source_file, rec_no, jobid, CAST(p - 1 AS INTEGER) AS pos, module_array[p] AS module
+FROM (SELECT *, unnest(generate_series(1, len(module_array))) AS p FROM ({DECODED_JOB_TABLE_SQL}) WHERE script IS NOT NULL)
+"""
+
+MODULE_USAGE_SQL = f"""
+WITH m AS (SELECT unnest(module_array) AS elem, cput, walltime, mem_kb FROM ({DECODED_JOB_TABLE_SQL}))
+SELECT elem, CAST(sum(cput) AS BIGINT) AS sum_cput, CAST(sum(walltime) AS BIGINT) AS sum_walltime,
+       CAST(sum(mem_kb) AS BIGINT) AS sum_mem_kb, count(*) AS size
+FROM m GROUP BY elem
+"""
