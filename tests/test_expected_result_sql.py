@@ -41,6 +41,11 @@ CASES = {
     "brand_co_order_rules": (O.brand_co_order_rules, O.BRAND_PAIR_RULES_SQL, False),
     "usage_by_keys": (J.usage_by_keys, J.GROUP_QUEUE_USAGE_SQL, False),
     "job_hosts": (J.job_hosts, J.JOB_HOSTS_SQL, False),
+    "job_usage_report": (J.job_usage_report, J.HOST_GROUP_QUEUE_USAGE_SQL, False),
+    "export_aggregate": (J.export_aggregate, J.GROUP_QUEUE_USAGE_SQL, False),
+    "scan_job_envelopes": (J.scan_job_envelopes, J.UNNESTED_RECORDS_SQL, False),
+    "scan_json_logs": (G.scan_json_logs, G.PARSED_LOG_LINES_SQL, False),
+    "exec_log_matrix_job": (G.exec_log_matrix_job, G.EXEC_LOG_DIAGONAL_MATRIX_SQL, False),
     "decode_job_records": (J.decode_job_records, J.DECODED_JOB_TABLE_SQL, False),
     "job_table_reload": (J.job_table_reload, J.DECODED_JOB_TABLE_SQL, False),
     "filter_before": (J.filter_before, J.SUBMITTED_BEFORE_SQL, False),

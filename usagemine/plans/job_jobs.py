@@ -350,3 +350,18 @@ SELECT elem, CAST(sum(cput) AS BIGINT) AS sum_cput, CAST(sum(walltime) AS BIGINT
        CAST(sum(mem_kb) AS BIGINT) AS sum_mem_kb, count(*) AS size
 FROM m GROUP BY elem
 """
+
+HOST_GROUP_QUEUE_USAGE_SQL = f"""
+WITH h AS (SELECT unnest(hostlist_array) AS elem, groupname, queue, cput, walltime, mem_kb
+           FROM ({DECODED_JOB_TABLE_SQL}))
+SELECT elem, groupname, queue, CAST(sum(cput) AS BIGINT) AS sum_cput, CAST(sum(walltime) AS BIGINT) AS sum_walltime,
+       CAST(sum(mem_kb) AS BIGINT) AS sum_mem_kb, count(*) AS size
+FROM h GROUP BY elem, groupname, queue
+"""
+
+UNNESTED_RECORDS_SQL = """
+WITH env AS (SELECT source_file, json_transform(body, '{"records": [["VARCHAR"]]}').records AS recs
+             FROM job_envelopes WHERE json_valid(body))
+SELECT source_file, CAST(i - 1 AS INTEGER) AS rec_no, recs[i] AS fields
+FROM (SELECT source_file, recs, unnest(generate_series(1, len(recs))) AS i FROM env)
+"""

@@ -12,12 +12,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from usagemine.config import work_dir
 from usagemine.operators import baskets as B
 from usagemine.operators import filters, profile, rules, sequences, usage
 from usagemine.sinks import files as sinks
 from usagemine.sources import launch_logs
+from usagemine.sources.schemas import LAUNCH_COLUMNS, LAUNCH_SCHEMA
 from usagemine.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -86,3 +88,36 @@ SELECT source_file, line_no, line FROM launch_lines
 WHERE trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) <> ''
   AND NOT (CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END)
 """
+
+_DUCKDB_TYPES = {"string": "VARCHAR", "bigint": "BIGINT", "double": "DOUBLE"}
+
+
+def _json_structure(dtype: T.DataType) -> str:
+    if isinstance(dtype, T.StructType):
+        return "{" + ", ".join(f'"{f.name}": {_json_structure(f.dataType)}' for f in dtype.fields) + "}"
+    if isinstance(dtype, T.ArrayType):
+        return "[" + _json_structure(dtype.elementType) + "]"
+    return f'"{_DUCKDB_TYPES[dtype.simpleString()]}"'
+
+
+_OBJECT_LINE = "CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END"
+_PARSED = (f"CASE WHEN {_OBJECT_LINE} THEN json_transform(line, '{_json_structure(LAUNCH_SCHEMA)}') END")
+
+PARSED_LOG_LINES_SQL = f"""
+WITH p AS (SELECT source_file, line_no, line, {_OBJECT_LINE} AS ok, {_PARSED} AS j FROM launch_lines
+           WHERE trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) <> '')
+SELECT source_file, line_no, CASE WHEN ok THEN NULL ELSE line END AS _corrupt_record,
+       {", ".join(f"j.{c} AS {c}" for c in LAUNCH_COLUMNS)}
+FROM p
+"""
+
+LOG_LAUNCH_ROWS_SQL = f"SELECT * EXCLUDE (_corrupt_record) FROM ({PARSED_LOG_LINES_SQL}) WHERE _corrupt_record IS NULL"
+
+EXEC_LOG_DIAGONAL_MATRIX_SQL = f"""
+WITH k AS (SELECT coalesce(exec_path, 'null') AS r, coalesce(exec_path, 'null') AS c FROM ({LOG_LAUNCH_ROWS_SQL})
+           WHERE exec_path IS NOT NULL AND length(exec_path) < 20),
+     cnt AS (SELECT r, c, count(*) AS n FROM k GROUP BY r, c)
+SELECT rl.r AS row_label, cl.c AS col_label, coalesce(cnt.n, 0) AS n
+FROM (SELECT DISTINCT r FROM k) rl CROSS JOIN (SELECT DISTINCT c FROM k) cl
+LEFT JOIN cnt ON cnt.r = rl.r AND cnt.c = cl.c
+"""
