@@ -42,6 +42,9 @@ CASES = {
     "usage_by_keys": (J.usage_by_keys, J.GROUP_QUEUE_USAGE_SQL, False),
     "job_hosts": (J.job_hosts, J.JOB_HOSTS_SQL, False),
     "job_usage_report": (J.job_usage_report, J.HOST_GROUP_QUEUE_USAGE_SQL, False),
+    "job_record_rejects": (J.job_record_rejects, J.RECORD_REJECTS_SQL, False),
+    "job_cores": (J.job_cores, J.JOB_CORES_SQL, False),
+    "job_log_matrix_job": (J.job_log_matrix_job, J.MODULE_LIST_BY_GROUP_MATRIX_SQL, False),
     "export_aggregate": (J.export_aggregate, J.GROUP_QUEUE_USAGE_SQL, False),
     "scan_job_envelopes": (J.scan_job_envelopes, J.UNNESTED_RECORDS_SQL, False),
     "scan_json_logs": (G.scan_json_logs, G.PARSED_LOG_LINES_SQL, False),

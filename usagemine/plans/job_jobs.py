@@ -365,3 +365,56 @@ WITH env AS (SELECT source_file, json_transform(body, '{"records": [["VARCHAR"]]
 SELECT source_file, CAST(i - 1 AS INTEGER) AS rec_no, recs[i] AS fields
 FROM (SELECT source_file, recs, unnest(generate_series(1, len(recs))) AS i FROM env)
 """
+
+_NUMERIC_FIELDS = {"nproc": "INTEGER", "submit_ts": "BIGINT", "start_ts": "BIGINT", "end_ts": "BIGINT",
+                   "cput": "BIGINT", "walltime": "BIGINT", "mem_kb": "BIGINT", "vmem_kb": "BIGINT"}
+_REQUIRED_FIELDS = ("submit_date", "end_date", "hostlist", "script")
+
+
+def _first_bad_field() -> str:
+    cases = []
+    for pos, name in enumerate(JOB_TABLE_COLUMNS[2:22], start=1):
+        field = f"fields[{pos}]"
+        bad = f"len(fields) < {pos}"
+        if name in _NUMERIC_FIELDS:
+            bad += f" OR ({_number(field, _NUMERIC_FIELDS[name])}) IS NULL"
+        elif name in _REQUIRED_FIELDS:
+            bad += f" OR {field} IS NULL"
+        cases.append(f"WHEN {bad} THEN '{name}'")
+    return "CASE " + " ".join(cases) + " END"
+
+
+RECORD_REJECTS_SQL = f"""
+SELECT * FROM (SELECT source_file, rec_no, fields[1] AS jobid, {_first_bad_field()} AS first_bad_field,
+                      CAST(len(fields) AS INTEGER) AS n_fields
+               FROM ({UNNESTED_RECORDS_SQL}))
+WHERE first_bad_field IS NOT NULL
+"""
+
+JOB_CORES_SQL = f"""
+WITH j AS (SELECT source_file, rec_no, jobid, hostlist FROM ({DECODED_JOB_TABLE_SQL}) WHERE hostlist IS NOT NULL),
+     piece AS (SELECT source_file, rec_no, jobid, unnest(string_split(hostlist, '+')) AS p FROM j),
+     host AS (SELECT source_file, rec_no, jobid, split_part(p, '/', 1) AS host,
+                     substr(p, strpos(p, '/') + 1) AS cores
+              FROM piece WHERE strpos(p, '/') > 0 AND split_part(p, '/', 1) <> ''),
+     item AS (SELECT source_file, rec_no, jobid, host, unnest(string_split(cores, ',')) AS c FROM host),
+     bounds AS (SELECT *, TRY_CAST(regexp_extract(c, '^([0-9]+)(-([0-9]+))?$', 1) AS INTEGER) AS lo,
+                       CASE WHEN regexp_extract(c, '^([0-9]+)(-([0-9]+))?$', 3) = '' THEN
+                            TRY_CAST(regexp_extract(c, '^([0-9]+)(-([0-9]+))?$', 1) AS INTEGER)
+                       ELSE TRY_CAST(regexp_extract(c, '^([0-9]+)(-([0-9]+))?$', 3) AS INTEGER) END AS hi
+                FROM item WHERE regexp_full_match(c, '[0-9]+(-[0-9]+)?'))
+SELECT source_file, rec_no, jobid, host, CAST(unnest(generate_series(lo, hi)) AS INTEGER) AS core
+FROM bounds WHERE lo IS NOT NULL AND hi IS NOT NULL AND lo <= hi
+"""
+
+MODULE_LIST_BY_GROUP_MATRIX_SQL = f"""
+WITH k AS (SELECT CASE WHEN module_array IS NULL THEN 'null'
+                       ELSE '[' || array_to_string(list_transform(module_array, lambda x: coalesce(x, 'null')), ', ') || ']'
+                  END AS r,
+                  coalesce(groupname, 'null') AS c
+           FROM ({DECODED_JOB_TABLE_SQL})),
+     cnt AS (SELECT r, c, count(*) AS n FROM k GROUP BY r, c)
+SELECT rl.r AS row_label, cl.c AS col_label, coalesce(cnt.n, 0) AS n
+FROM (SELECT DISTINCT r FROM k) rl CROSS JOIN (SELECT DISTINCT c FROM k) cl
+LEFT JOIN cnt ON cnt.r = rl.r AND cnt.c = cl.c
+"""
