@@ -44,6 +44,7 @@ CASES = {
     "job_usage_report": (J.job_usage_report, J.HOST_GROUP_QUEUE_USAGE_SQL, False),
     "job_record_rejects": (J.job_record_rejects, J.RECORD_REJECTS_SQL, False),
     "job_cores": (J.job_cores, J.JOB_CORES_SQL, False),
+    "group_application_sequences": (J.group_application_sequences, J.GROUP_APPLICATION_PATTERNS_SQL, False),
     "job_log_matrix_job": (J.job_log_matrix_job, J.MODULE_LIST_BY_GROUP_MATRIX_SQL, False),
     "export_aggregate": (J.export_aggregate, J.GROUP_QUEUE_USAGE_SQL, False),
     "scan_job_envelopes": (J.scan_job_envelopes, J.UNNESTED_RECORDS_SQL, False),

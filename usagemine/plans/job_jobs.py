@@ -19,6 +19,7 @@ from usagemine.config import work_dir
 from usagemine.functions.jobtext import host_core_pairs
 from usagemine.operators import baskets as B
 from usagemine.operators import filters, profile, rules, sequences, usage
+from usagemine.plans.pattern_sql import patterns_up_to_sql
 from usagemine.sinks import files as sinks
 from usagemine.sources import envelopes as env
 from usagemine.sources.schemas import JOB_TABLE_COLUMNS
@@ -418,3 +419,11 @@ SELECT rl.r AS row_label, cl.c AS col_label, coalesce(cnt.n, 0) AS n
 FROM (SELECT DISTINCT r FROM k) rl CROSS JOIN (SELECT DISTINCT c FROM k) cl
 LEFT JOIN cnt ON cnt.r = rl.r AND cnt.c = cl.c
 """
+
+GROUP_APPLICATION_PATTERNS_SQL = patterns_up_to_sql(f"""
+WITH e AS (SELECT groupname AS k, sw_app AS item, submit_ts, jobid FROM ({DECODED_JOB_TABLE_SQL})
+           WHERE groupname IS NOT NULL AND submit_ts IS NOT NULL AND sw_app IS NOT NULL),
+     w AS (SELECT *, lag(lower(item)) OVER (PARTITION BY k ORDER BY submit_ts, jobid, item) AS prev,
+                  row_number() OVER (PARTITION BY k ORDER BY submit_ts, jobid, item) AS pos FROM e),
+     c AS (SELECT k, pos, item FROM w WHERE prev IS NULL OR prev <> lower(item))
+""", 0.1, 5)

@@ -19,6 +19,7 @@ from usagemine.functions.labels import category_labels as label_columns
 from usagemine.functions.labels import row_items as item_pairs
 from usagemine.operators import baskets as B
 from usagemine.operators import filters, profile, rules, sequences, usage
+from usagemine.plans.pattern_sql import patterns_up_to_three_sql
 from usagemine.sinks.files import export_matrix_tsv as write_matrix_tsv
 from usagemine.sources.tables import read_table
 
@@ -398,20 +399,4 @@ FROM launches WHERE {_KNOWN} AND "user" IS NOT NULL AND date IS NOT NULL GROUP B
 """
 
 
-def patterns_up_to_three_sql(collapsed_cte: str, min_support: float) -> str:
-    """Frequent patterns of one to three items over the sequences of a ``c(k, pos, item)`` CTE."""
-    return collapsed_cte + f""",
-     n AS (SELECT count(DISTINCT k) AS n FROM c),
-     p AS (SELECT [[a.item]] AS sequence, count(DISTINCT a.k) AS freq FROM c a GROUP BY a.item
-           UNION ALL
-           SELECT [[a.item], [b.item]], count(DISTINCT a.k) FROM c a JOIN c b ON a.k = b.k AND a.pos < b.pos
-           GROUP BY a.item, b.item
-           UNION ALL
-           SELECT [[a.item], [b.item], [d.item]], count(DISTINCT a.k)
-           FROM c a JOIN c b ON a.k = b.k AND a.pos < b.pos JOIN c d ON b.k = d.k AND b.pos < d.pos
-           GROUP BY a.item, b.item, d.item)
-SELECT sequence, freq FROM p, n WHERE freq >= ceil({min_support!r} * n.n)
-"""
-
-
 USER_EXECUTABLE_PATTERNS_SQL = patterns_up_to_three_sql(_COLLAPSED_LAUNCHES, 0.05)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from usagemine.operators import baskets as B
 from usagemine.operators import rules, sequences
-from usagemine.plans.launch_jobs import patterns_up_to_three_sql
+from usagemine.plans.pattern_sql import patterns_up_to_three_sql
 from usagemine.sources.tables import read_table
 
 
