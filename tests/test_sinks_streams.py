@@ -12,7 +12,7 @@ from pyspark.sql.utils import AnalysisException
 
 from usagemine.operators import distribution_matrix, mine_rules, usage_by_keys
 from usagemine.sinks import export_aggregate, export_matrix_tsv, export_rules_pmml, read_rules_pmml
-from usagemine.streaming import current_totals, start_group_usage, start_launch_ingest
+from usagemine.streaming import compact_totals, current_totals, start_group_usage, start_launch_ingest
 
 PMML_NS = "{http://www.dmg.org/PMML-4_1}"
 
@@ -103,6 +103,16 @@ def test_group_usage_stream_totals_survive_restart(spark, tmp_path):
     _write(f"{landing}/b/2.json", '{"records": [["5", "g"')
     start_group_usage(spark, landing, out, ckpt).awaitTermination()
     start_group_usage(spark, landing, out, ckpt).awaitTermination()
-    got = {(r["groupname"], r["queue"]): (r["sum_cput"], r["size"])
-           for r in current_totals(spark, out, ["groupname", "queue"]).collect()}
-    assert got == {("g", "q"): (13, 3), ("h", "q"): (2, 1)}
+    keys = ["groupname", "queue"]
+
+    def totals():
+        return {(r["groupname"], r["queue"]): (r["sum_cput"], r["size"]) for r in current_totals(spark, out, keys).collect()}
+
+    assert totals() == {("g", "q"): (13, 3), ("h", "q"): (2, 1)}
+    first = compact_totals(spark, out, keys)
+    assert totals() == {("g", "q"): (13, 3), ("h", "q"): (2, 1)}
+    _write(f"{landing}/c/3.json", json.dumps({"records": [record("6", "h", "q", 4), record("7", "k", None, 1)]}))
+    start_group_usage(spark, landing, out, ckpt).awaitTermination()
+    assert totals() == {("g", "q"): (13, 3), ("h", "q"): (6, 2), ("k", None): (1, 1)}
+    assert compact_totals(spark, out, keys) > first
+    assert totals() == {("g", "q"): (13, 3), ("h", "q"): (6, 2), ("k", None): (1, 1)}

@@ -13,7 +13,8 @@
   mode: every micro-batch appends the rows whose totals changed, tagged with the
   batch id, and :func:`current_totals` reads the latest row of each key.  A
   replayed batch writes the same rows again under the same batch id, so
-  restarts never double count.
+  restarts never double count.  :func:`compact_totals` folds the change rows
+  into a snapshot so that reads stay cheap as the stream runs.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
@@ -76,15 +78,55 @@ def _start_totals(frame: DataFrame, out: str, checkpoint: str, available_now: bo
     return _trigger(writer, available_now, interval).start()
 
 
+def _latest(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col("batch_id").desc())
+    return frame.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def _snapshots(spark: SparkSession, out: str) -> DataFrame | None:
+    try:
+        return spark.read.option("basePath", f"{out}/snapshot").parquet(f"{out}/snapshot/upto=*/attempt=*")
+    except AnalysisException:
+        return None
+
+
+def _totals(spark: SparkSession, out: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+    changes = spark.read.option("basePath", out).parquet(f"{out}/batch_id=*/attempt=*").drop("attempt")
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= F.lit(upto))
+    snaps = _snapshots(spark, out)
+    if snaps is not None:
+        prior = snaps.agg(F.max("upto")).first()[0]
+        base = (snaps.where(F.col("upto") == prior).drop("attempt", "upto")
+                .withColumn("batch_id", F.lit(prior).cast("bigint")))
+        changes = changes.where(F.col("batch_id") > F.lit(prior)).unionByName(base.select(*changes.columns))
+    return _latest(changes, keys).drop("batch_id")
+
+
 def current_totals(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
-    """Latest totals per key from the change rows a totals stream has written.
+    """Latest totals per key from what a totals stream has written.
 
-    Keys compare null-safely (a null key is one group).  Rows of the same batch
+    Reads the newest snapshot written by :func:`compact_totals` (if any) and only
+    the change rows of later batches (older batch folders are pruned by the
+    ``batch_id`` partition filter), then keeps the latest row of each key.  Keys
+    compare null-safely (a null key is one group).  Rows of the same batch
     written by two attempts are equal, so either one may be taken.
     """
-    changes = spark.read.option("basePath", out).parquet(f"{out}/batch_id=*/attempt=*").drop("attempt")
-    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col("batch_id").desc())
-    return changes.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank", "batch_id")
+    return _totals(spark, out, keys)
+
+
+def compact_totals(spark: SparkSession, out: str, keys: Sequence[str]) -> int:
+    """Write the totals as of the latest finished batch as a snapshot; returns that batch id.
+
+    Nothing is deleted: later reads start from the snapshot and skip the
+    folders of the batches it covers.  Safe to run while the stream runs, since
+    only batches up to the chosen id are folded in.
+    """
+    changes = spark.read.option("basePath", out).parquet(f"{out}/batch_id=*/attempt=*")
+    upto = int(changes.agg(F.max("batch_id")).first()[0])
+    _totals(spark, out, keys, upto).write.mode("errorifexists").parquet(
+        f"{out}/snapshot/upto={upto}/attempt={uuid.uuid4().hex}")
+    return upto
 
 
 def start_group_usage(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True,
