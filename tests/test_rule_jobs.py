@@ -87,3 +87,18 @@ def test_job_module_rules_match_python(spark, data_root, scale):
     baskets = [b for b in (_fold(v) for v in per_job.values()) if len(b) > 1]
     want = _rules(baskets, 0.01, 0.5)
     _assert_same(_spark_rules(job_jobs.job_module_rules(spark, data_dir)), want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
+def test_group_software_rules_match_python(spark, data_root, scale, tmp_path):
+    data_dir = os.path.join(data_root, scale)
+    jobs = job_jobs.decode_job_records(spark, data_dir).select("groupname", "module_array", "sw_app").collect()
+    per_group = {}
+    for r in jobs:
+        modules = ["null"] if r["module_array"] is None else ["null" if m is None else m for m in r["module_array"]]
+        app = "null" if r["sw_app"] is None else r["sw_app"]
+        per_group.setdefault("null" if r["groupname"] is None else r["groupname"], []).extend(modules + [app])
+    baskets = [b for b in (_fold(v) for v in per_group.values()) if len(b) > 2]
+    want = _rules(baskets, 0.1, 0.5)
+    got = _spark_rules(job_jobs.group_software_rules(spark, data_dir, out=str(tmp_path / "rules.pmml")))
+    _assert_same(got, want)
