@@ -102,3 +102,74 @@ def test_group_software_rules_match_python(spark, data_root, scale, tmp_path):
     want = _rules(baskets, 0.1, 0.5)
     got = _spark_rules(job_jobs.group_software_rules(spark, data_dir, out=str(tmp_path / "rules.pmml")))
     _assert_same(got, want)
+
+
+def _co_execution_baskets(spark, data_dir):
+    rows = spark.read.parquet(os.path.join(data_dir, "launches.parquet")).select("job_id", "exec_path").collect()
+    per_job = {}
+    for r in rows:
+        if r["exec_path"] is not None and len(r["exec_path"]) < 20 and r["job_id"].lower() != "unknown":
+            per_job.setdefault(r["job_id"], []).append(r["exec_path"])
+    return [b for b in (_fold(v) for v in per_job.values()) if len(b) > 1]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_itemset_and_rule_queries_match_python(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    baskets = _co_execution_baskets(spark, data_dir)
+    freq = _apriori(baskets, math.ceil(0.001 * len(baskets)))
+    got = {frozenset(r["items"]): r["freq"] for r in launch_jobs.frequent_itemsets(spark, data_dir).collect()}
+    assert got == freq
+    want = _rules(baskets, 0.001, 0.5)
+    conf = {(tuple(r["antecedent"]), r["consequent"][0]): r["confidence"]
+            for r in launch_jobs.association_rules(spark, data_dir).collect()}
+    assert conf == pytest.approx({k: v[0] for k, v in want.items()})
+    _assert_same(_spark_rules(launch_jobs.rule_metrics(spark, data_dir)), want)
+
+
+def _contains(seq, pat):
+    it = iter(seq)
+    return all(any(x == p for x in it) for p in pat)
+
+
+def _python_patterns(sequences, min_support, max_len):
+    need = math.ceil(min_support * len(sequences))
+    items = sorted({x for s in sequences for x in s})
+    level = [(x,) for x in items if sum(1 for s in sequences if x in s) >= need]
+    out = {p: sum(1 for s in sequences if p[0] in s) for p in level}
+    while level and len(level[0]) < max_len:
+        nxt = []
+        for p in level:
+            for x in items:
+                q = p + (x,)
+                c = sum(1 for s in sequences if _contains(s, q))
+                if c >= need:
+                    nxt.append(q)
+                    out[q] = c
+        level = nxt
+    return out
+
+
+def _user_sequences(spark, data_dir):
+    rows = (spark.read.parquet(os.path.join(data_dir, "launches.parquet"))
+            .select("user", "date", "start_time", "exec_path").collect())
+    per_user = {}
+    for r in rows:
+        if r["exec_path"] is not None and len(r["exec_path"]) < 20 and r["user"] is not None and r["date"] is not None:
+            per_user.setdefault(r["user"], []).append((r["date"], r["start_time"], r["exec_path"]))
+    out = []
+    for events in per_user.values():
+        seq, prev = [], None
+        for _, _, x in sorted(events, key=lambda e: (e[0], e[1] if e[1] is not None else float("-inf"), e[2])):
+            if prev is None or prev != x.lower():
+                seq.append(x)
+            prev = x.lower()
+        out.append(seq)
+    return out
+
+
+def test_user_workflow_patterns_match_python(spark, small_dir):
+    want = _python_patterns(_user_sequences(spark, small_dir), 0.2, 5)
+    got = {tuple(x[0] for x in r["sequence"]): r["freq"]
+           for r in launch_jobs.user_workflow_patterns(spark, small_dir, min_support=0.2).collect()}
+    assert got == want

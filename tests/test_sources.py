@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import os
 
@@ -127,3 +128,52 @@ def test_dump_job_counts_agree(spark, small_dir):
     assert counts["total_rows"] == total
     assert dump_jobs.drop_incomplete(spark, small_dir).count() == total - counts["incomplete_rows"]
     assert dump_jobs.scan_sql_dump(spark, small_dir).where(F.col("pmem_req") == "NULL").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_dump_rows_match_python_csv(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    names = dump_jobs.dump_rows(spark, data_dir).columns[2:]
+    raw = spark.read.parquet(os.path.join(data_dir, "dump_lines.parquet")).collect()
+    want = {}
+    for r in raw:
+        fields = next(csv.reader([r["line"]], quotechar="'", escapechar="\\", doublequote=False))
+        parsed = []
+        for i in range(len(names)):
+            text = fields[i] if i < len(fields) else None
+            # NULL, quoted or not, and an unquoted empty field are null.
+            if text == "NULL" or (text == "" and not _quoted_empty(r["line"], i)):
+                text = None
+            parsed.append(text)
+        want[(r["source_file"], r["line_no"])] = tuple(parsed)
+    got = {(r["source_file"], r["line_no"]): tuple(r)[2:] for r in dump_jobs.dump_rows(spark, data_dir).collect()}
+    assert got == want
+    kept = {k for k, v in want.items() if v[names.index("pmem_req")] is not None}
+    assert {(r["source_file"], r["line_no"]) for r in dump_jobs.drop_incomplete(spark, data_dir).collect()} == kept
+    counts = dump_jobs.count_incomplete(spark, data_dir).first()
+    assert (counts["total_rows"], counts["incomplete_rows"]) == (len(want), len(want) - len(kept))
+
+
+def _quoted_empty(line, index):
+    """Whether field ``index`` of a dump line is written as two quotes (the empty string)."""
+    fields, i, current, in_quotes, quoted = [], 0, [], False, False
+    while i < len(line):
+        ch = line[i]
+        if in_quotes:
+            if ch == "\\" and i + 1 < len(line):
+                current.append(line[i + 1])
+                i += 1
+            elif ch == "'":
+                in_quotes = False
+            else:
+                current.append(ch)
+        elif ch == "'":
+            in_quotes, quoted = True, True
+        elif ch == ",":
+            fields.append(("".join(current), quoted))
+            current, quoted = [], False
+        else:
+            current.append(ch)
+        i += 1
+    fields.append(("".join(current), quoted))
+    return index < len(fields) and fields[index][1]
