@@ -46,6 +46,7 @@ CASES = {
     "job_cores": (J.job_cores, J.JOB_CORES_SQL, False),
     "group_application_sequences": (J.group_application_sequences, J.GROUP_APPLICATION_PATTERNS_SQL, False),
     "job_log_matrix_job": (J.job_log_matrix_job, J.MODULE_LIST_BY_GROUP_MATRIX_SQL, False),
+    "queue_group_matrix": (J.queue_group_matrix, J.QUEUE_BY_GROUP_MATRIX_SQL, False),
     "export_aggregate": (J.export_aggregate, J.GROUP_QUEUE_USAGE_SQL, False),
     "scan_job_envelopes": (J.scan_job_envelopes, J.UNNESTED_RECORDS_SQL, False),
     "scan_json_logs": (G.scan_json_logs, G.PARSED_LOG_LINES_SQL, False),

@@ -189,6 +189,17 @@ def job_log_matrix_job(spark: SparkSession, data_dir: str, out: str | None = Non
     return matrix
 
 
+def queue_group_matrix(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Decoded jobs per (queue, research group) as a dense matrix, also written as tab-separated text.
+
+    Shows which groups use which queues; null shows as ``null`` and every record
+    counts, re-exported copies included.
+    """
+    matrix = usage.distribution_matrix(job_table(spark, data_dir), "queue", "groupname")
+    sinks.export_matrix_tsv(matrix, out or work_dir(spark, "queue_group_matrix"))
+    return matrix
+
+
 # ----------------------------------------------------------------- rules ---
 
 def job_module_rules(spark: SparkSession, data_dir: str, more_than: int = 1, min_support: float = 0.01,
@@ -427,3 +438,11 @@ WITH e AS (SELECT groupname AS k, sw_app AS item, submit_ts, jobid FROM ({DECODE
                   row_number() OVER (PARTITION BY k ORDER BY submit_ts, jobid, item) AS pos FROM e),
      c AS (SELECT k, pos, item FROM w WHERE prev IS NULL OR prev <> lower(item))
 """, 0.1, 5)
+
+QUEUE_BY_GROUP_MATRIX_SQL = f"""
+WITH k AS (SELECT coalesce(queue, 'null') AS r, coalesce(groupname, 'null') AS c FROM ({DECODED_JOB_TABLE_SQL})),
+     cnt AS (SELECT r, c, count(*) AS n FROM k GROUP BY r, c)
+SELECT rl.r AS row_label, cl.c AS col_label, coalesce(cnt.n, 0) AS n
+FROM (SELECT DISTINCT r FROM k) rl CROSS JOIN (SELECT DISTINCT c FROM k) cl
+LEFT JOIN cnt ON cnt.r = rl.r AND cnt.c = cl.c
+"""
