@@ -152,6 +152,17 @@ def test_dump_rows_match_python_csv(spark, data_root, scale):
     assert {(r["source_file"], r["line_no"]) for r in dump_jobs.drop_incomplete(spark, data_dir).collect()} == kept
     counts = dump_jobs.count_incomplete(spark, data_dir).first()
     assert (counts["total_rows"], counts["incomplete_rows"]) == (len(want), len(want) - len(kept))
+    sums = {}
+    for k in kept:
+        row = dict(zip(names, want[k]))
+        text = (row["cput"] or "").strip(" \t\n\r\x0b\f")
+        cput = int(text) if text.lstrip("-").isdigit() and text.count("-") <= 1 and not text.endswith("-") else None
+        entry = sums.setdefault((row["username"], row["queue"]), [None, 0])
+        entry[0] = cput if entry[0] is None else entry[0] + (cput or 0)
+        entry[1] += 1
+    usage_rows = {(r["username"], r["queue"]): [r["sum_cput"], r["size"]]
+                  for r in dump_jobs.dump_user_queue_usage(spark, data_dir).collect()}
+    assert usage_rows == sums
 
 
 def _quoted_empty(line, index):

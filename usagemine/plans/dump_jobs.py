@@ -5,7 +5,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from usagemine.functions.jobtext import trim_ws
+from usagemine.operators import usage
 from usagemine.sources import sql_dump
 from usagemine.sources.tables import read_table
 
@@ -49,6 +52,19 @@ def sql_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_dump.drop_incomplete(rows)
 
 
+def dump_user_queue_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPU time per user and queue from the complete rows of the job-table dump.
+
+    The dump holds every column as text; ``cput`` counts when its trimmed text
+    is a whole number, as in the accounting exports.  ``size`` counts rows,
+    repeated dump lines included.
+    """
+    rows = sql_dump.drop_incomplete(dump_rows(spark, data_dir))
+    text = trim_ws(F.col("cput"))
+    measured = rows.withColumn("cput", F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint")))
+    return usage.usage_by_keys(measured, ["username", "queue"], ["cput"])
+
+
 # -------------------------------------------- expected-result SQL (DuckDB) ---
 
 COMMA_SPLIT_DUMP_LINES_SQL = """
