@@ -71,8 +71,10 @@ def _segmented(df: DataFrame, key: str, order: Sequence[str], item: str, collaps
         return seg
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, F.col(key).asc_nulls_first(), *sort_cols)
-              .withColumn("_pid", F.spark_partition_id()))
+    # Range bounds come from a sample, so the partitioned rows are checkpointed
+    # once and every later use (segments, boundary table) sees the same partitions.
+    ranged = materialize(df.repartitionByRange(n, F.col(key).asc_nulls_first(), *sort_cols)
+                         .withColumn("_pid", F.spark_partition_id()))
     w = Window.partitionBy("_pid", key).orderBy(*sort_cols)
     seg = ranged.withColumn("_rn", F.row_number().over(w))
     if collapse:
