@@ -173,3 +173,15 @@ def test_user_workflow_patterns_match_python(spark, small_dir):
     got = {tuple(x[0] for x in r["sequence"]): r["freq"]
            for r in launch_jobs.user_workflow_patterns(spark, small_dir, min_support=0.2).collect()}
     assert got == want
+
+
+def test_user_executable_rules_match_python(spark, small_dir):
+    rows = (spark.read.parquet(os.path.join(small_dir, "launches.parquet"))
+            .select("user", "exec_path", "field_of_science").collect())
+    per_user = {}
+    for r in rows:
+        if r["exec_path"] is not None and len(r["exec_path"]) < 20:
+            items = [r["exec_path"], "null" if r["field_of_science"] is None else r["field_of_science"]]
+            per_user.setdefault("null" if r["user"] is None else r["user"], []).extend(items)
+    baskets = [_fold(v) for v in per_user.values()]
+    _assert_same(_spark_rules(launch_jobs.user_executable_rules(spark, small_dir)), _rules(baskets, 0.01, 0.2))
