@@ -185,3 +185,16 @@ def test_user_executable_rules_match_python(spark, small_dir):
             per_user.setdefault("null" if r["user"] is None else r["user"], []).extend(items)
     baskets = [_fold(v) for v in per_user.values()]
     _assert_same(_spark_rules(launch_jobs.user_executable_rules(spark, small_dir)), _rules(baskets, 0.01, 0.2))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_field_executable_rules_match_python(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    rows = spark.read.parquet(os.path.join(data_dir, "launches.parquet")).select("exec_path", "field_of_science").collect()
+    per_field = {}
+    for r in rows:
+        if r["exec_path"] is not None and len(r["exec_path"]) < 20:
+            field = "null" if r["field_of_science"] is None else r["field_of_science"]
+            per_field.setdefault(field, []).extend([r["exec_path"], field])
+    baskets = [_fold(v) for v in per_field.values()]
+    _assert_same(_spark_rules(launch_jobs.field_executable_rules(spark, data_dir)), _rules(baskets, 0.1, 0.2))
