@@ -51,6 +51,7 @@ CASES = {
     "scan_job_envelopes": (J.scan_job_envelopes, J.UNNESTED_RECORDS_SQL, False),
     "scan_json_logs": (G.scan_json_logs, G.PARSED_LOG_LINES_SQL, False),
     "exec_log_matrix_job": (G.exec_log_matrix_job, G.EXEC_LOG_DIAGONAL_MATRIX_SQL, False),
+    "exec_log_sequence_job": (G.exec_log_sequence_job, G.LOG_EXECUTABLE_PATTERNS_SQL, False),
     "decode_job_records": (J.decode_job_records, J.DECODED_JOB_TABLE_SQL, False),
     "job_table_reload": (J.job_table_reload, J.DECODED_JOB_TABLE_SQL, False),
     "filter_before": (J.filter_before, J.SUBMITTED_BEFORE_SQL, False),

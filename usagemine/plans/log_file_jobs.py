@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from usagemine.config import work_dir
 from usagemine.operators import baskets as B
 from usagemine.operators import filters, profile, rules, sequences, usage
+from usagemine.plans.pattern_sql import patterns_up_to_sql
 from usagemine.sinks import files as sinks
 from usagemine.sources import launch_logs
 from usagemine.sources.schemas import LAUNCH_COLUMNS, LAUNCH_SCHEMA
@@ -121,3 +122,11 @@ SELECT rl.r AS row_label, cl.c AS col_label, coalesce(cnt.n, 0) AS n
 FROM (SELECT DISTINCT r FROM k) rl CROSS JOIN (SELECT DISTINCT c FROM k) cl
 LEFT JOIN cnt ON cnt.r = rl.r AND cnt.c = cl.c
 """
+
+LOG_EXECUTABLE_PATTERNS_SQL = patterns_up_to_sql(f"""
+WITH e AS (SELECT "user" AS k, exec_path AS item, date, start_time FROM ({LOG_LAUNCH_ROWS_SQL})
+           WHERE exec_path IS NOT NULL AND length(exec_path) < 20 AND "user" IS NOT NULL AND date IS NOT NULL),
+     w AS (SELECT *, lag(lower(item)) OVER (PARTITION BY k ORDER BY date, start_time, item) AS prev,
+                  row_number() OVER (PARTITION BY k ORDER BY date, start_time, item) AS pos FROM e),
+     c AS (SELECT k, pos, item FROM w WHERE prev IS NULL OR prev <> lower(item))
+""", 0.01, 5)
