@@ -20,6 +20,8 @@ TIME_ORDER_POSITIONS = (3, 15, 16, 7, 4)
 
 # (job, expected-result SQL, positions of the columns whose order is part of the result)
 CASES = {
+    "table_profile": (L.table_profile, L.LAUNCH_TABLE_PROFILE_SQL, False),
+    "job_log_profile_job": (J.job_log_profile_job, J.JOB_TABLE_PROFILE_SQL, False),
     "filter_known_executables": (L.filter_known_executables, L.KNOWN_LAUNCHES_SQL, False),
     "project_columns": (L.project_columns, L.LAUNCH_EVENT_VIEW_SQL, False),
     "sort_by_time": (L.sort_by_time, L.LAUNCHES_IN_TIME_ORDER_SQL, TIME_ORDER_POSITIONS),

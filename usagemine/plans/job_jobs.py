@@ -22,7 +22,7 @@ from usagemine.operators import filters, profile, rules, sequences, usage
 from usagemine.plans.pattern_sql import patterns_up_to_sql
 from usagemine.sinks import files as sinks
 from usagemine.sources import envelopes as env
-from usagemine.sources.schemas import JOB_TABLE_COLUMNS
+from usagemine.sources.schemas import JOB_FIELDS, JOB_TABLE_COLUMNS
 from usagemine.sources.tables import read_table, scan_parquet
 
 log = logging.getLogger(__name__)
@@ -446,3 +446,11 @@ SELECT rl.r AS row_label, cl.c AS col_label, coalesce(cnt.n, 0) AS n
 FROM (SELECT DISTINCT r FROM k) rl CROSS JOIN (SELECT DISTINCT c FROM k) cl
 LEFT JOIN cnt ON cnt.r = rl.r AND cnt.c = cl.c
 """
+
+JOB_TABLE_PROFILE_SQL = f"""
+SELECT CAST(c.position AS INTEGER) AS position, c.column_name, c.data_type, n.row_count
+FROM (VALUES {", ".join(f"({i}, '{name}', '{dtype}')" for i, (name, dtype) in enumerate(
+    [("source_file", "string"), ("rec_no", "int")] + [(n, t.simpleString()) for n, t in JOB_FIELDS]
+    + [("hostlist_array", "array<string>"), ("module_array", "array<string>")]))}) c(position, column_name, data_type),
+     (SELECT count(*) AS row_count FROM ({DECODED_JOB_TABLE_SQL})) n
+"""

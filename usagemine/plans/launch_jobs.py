@@ -21,6 +21,7 @@ from usagemine.operators import baskets as B
 from usagemine.operators import filters, profile, rules, sequences, usage
 from usagemine.plans.pattern_sql import patterns_up_to_three_sql
 from usagemine.sinks.files import export_matrix_tsv as write_matrix_tsv
+from usagemine.sources.schemas import LAUNCH_SCHEMA
 from usagemine.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -400,3 +401,13 @@ FROM launches WHERE {_KNOWN} AND "user" IS NOT NULL AND date IS NOT NULL GROUP B
 
 
 USER_EXECUTABLE_PATTERNS_SQL = patterns_up_to_three_sql(_COLLAPSED_LAUNCHES, 0.05)
+
+
+def _profile_sql(table: str, columns) -> str:
+    values = ", ".join(f"({i}, '{name}', '{dtype}')" for i, (name, dtype) in enumerate(columns))
+    return (f"SELECT CAST(c.position AS INTEGER) AS position, c.column_name, c.data_type, n.row_count "
+            f"FROM (VALUES {values}) c(position, column_name, data_type), "
+            f"(SELECT count(*) AS row_count FROM {table}) n")
+
+
+LAUNCH_TABLE_PROFILE_SQL = _profile_sql("launches", [(f.name, f.dataType.simpleString()) for f in LAUNCH_SCHEMA.fields])
