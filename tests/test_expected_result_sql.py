@@ -63,6 +63,11 @@ CASES = {
     "module_usage_report": (J.module_usage_report, J.MODULE_USAGE_SQL, False),
     "json_line_rejects": (G.json_line_rejects, G.NON_OBJECT_LOG_LINES_SQL, False),
     "scan_delimited_text": (D.scan_delimited_text, D.COMMA_SPLIT_DUMP_LINES_SQL, False),
+    "scan_sql_dump": (D.scan_sql_dump, D.DUMP_ROWS_SQL, False),
+    "drop_incomplete": (D.drop_incomplete, D.COMPLETE_DUMP_ROWS_SQL, False),
+    "sql_dump_load": (D.sql_dump_load, D.COMPLETE_DUMP_ROWS_SQL, False),
+    "count_incomplete": (D.count_incomplete, D.DUMP_INCOMPLETE_COUNTS_SQL, False),
+    "dump_user_queue_usage": (D.dump_user_queue_usage, D.DUMP_USER_QUEUE_USAGE_SQL, False),
     "group_usage_report": (J.group_usage_report, J.GROUP_USAGE_SQL, False),
     "usage_by_array_element": (J.usage_by_array_element, J.HOST_USAGE_SQL, False),
     "order_priority_sequences": (O.order_priority_sequences, O.ORDER_PRIORITY_PATTERNS_SQL, False),

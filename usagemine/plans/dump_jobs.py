@@ -70,3 +70,38 @@ def dump_user_queue_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 COMMA_SPLIT_DUMP_LINES_SQL = """
 SELECT source_file, line_no, string_split(regexp_replace(line, ',+$', ''), ',') AS fields FROM dump_lines
 """
+
+# Columns of the dumped job table, in the order its listing gives them.
+DUMP_COLUMNS = ["jobid", "system", "username", "groupname", "queue", "jobname", "nproc", "nodect", "pmem_req",
+                "walltime_req", "submit_ts", "start_ts", "end_ts", "cput", "exit_status"]
+
+
+def _dump_field(position: int, name: str) -> str:
+    raw = f"f[{position}]"
+    quoted = f"(length({raw}) >= 2 AND starts_with({raw}, '''') AND ends_with({raw}, ''''))"
+    unquoted = f"regexp_replace(substr({raw}, 2, length({raw}) - 2), '\\\\(.)', '\\1', 'g')"
+    value = f"CASE WHEN {quoted} THEN {unquoted} WHEN {raw} = '' THEN NULL ELSE {raw} END"
+    return f"CASE WHEN ({value}) = 'NULL' THEN NULL ELSE {value} END AS {name}"
+
+
+# Each field is a comma followed by a quoted value (backslash escapes) or plain text.
+DUMP_ROWS_SQL = (
+    "SELECT source_file, line_no, "
+    + ", ".join(_dump_field(i, n) for i, n in enumerate(DUMP_COLUMNS, start=1))
+    + " FROM (SELECT source_file, line_no, "
+      "regexp_extract_all(',' || line, ',(''(?:[^''\\\\]|\\\\.)*''|[^,]*)', 1) AS f FROM dump_lines)"
+)
+
+COMPLETE_DUMP_ROWS_SQL = f"SELECT * FROM ({DUMP_ROWS_SQL}) WHERE pmem_req IS NOT NULL"
+
+DUMP_INCOMPLETE_COUNTS_SQL = (
+    f"SELECT count(*) AS total_rows, count(*) FILTER (WHERE pmem_req IS NULL) AS incomplete_rows FROM ({DUMP_ROWS_SQL})")
+
+DUMP_USER_QUEUE_USAGE_SQL = f"""
+WITH r AS (SELECT username, queue, trim(cput, chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS t
+           FROM ({COMPLETE_DUMP_ROWS_SQL}))
+SELECT username, queue,
+       CAST(sum(CASE WHEN regexp_full_match(t, '-?[0-9]+') THEN TRY_CAST(t AS BIGINT) END) AS BIGINT) AS sum_cput,
+       count(*) AS size
+FROM r GROUP BY username, queue
+"""
