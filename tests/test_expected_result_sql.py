@@ -30,6 +30,7 @@ CASES = {
     "distribution_counts": (L.distribution_counts, L.FIELD_EXECUTABLE_PAIR_COUNTS_SQL, False),
     "field_launch_usage": (L.field_launch_usage, L.FIELD_LAUNCH_USAGE_SQL, False),
     "distribution_matrix": (L.distribution_matrix, L.EXECUTABLE_BY_SYSTEM_MATRIX_SQL, False),
+    "export_matrix_tsv": (L.export_matrix_tsv, L.EXECUTABLE_BY_SYSTEM_TSV_LINES_SQL, False),
     "field_executable_matrix": (L.field_executable_matrix, L.FIELD_BY_EXECUTABLE_MATRIX_SQL, False),
     "build_baskets": (L.build_baskets, L.JOB_EXECUTABLE_BASKETS_SQL, False),
     "filter_baskets_by_size": (L.filter_baskets_by_size, L.JOB_BASKETS_OVER_TWO_ITEMS_SQL, False),

@@ -411,3 +411,14 @@ def _profile_sql(table: str, columns) -> str:
 
 
 LAUNCH_TABLE_PROFILE_SQL = _profile_sql("launches", [(f.name, f.dataType.simpleString()) for f in LAUNCH_SCHEMA.fields])
+
+EXECUTABLE_BY_SYSTEM_TSV_LINES_SQL = f"""
+WITH m AS ({EXECUTABLE_BY_SYSTEM_MATRIX_SQL}),
+     h AS (SELECT 'name' || chr(9) || string_agg(col_label, chr(9) ORDER BY col_label) AS line
+           FROM (SELECT DISTINCT col_label FROM m)),
+     b AS (SELECT row_label, row_label || chr(9) || string_agg(CAST(n AS VARCHAR), chr(9) ORDER BY col_label) AS line
+           FROM m GROUP BY row_label)
+SELECT CAST(1 AS BIGINT) AS line_no, line FROM h
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY row_label) AS BIGINT) AS line_no, line FROM b
+"""
