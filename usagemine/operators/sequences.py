@@ -1,14 +1,19 @@
 """Event sequences per key and frequent sequential patterns.
 
-* :func:`collapse_repeats` drops an event equal (ignoring case) to the key's
-  previous one, with ``lag`` over a window partitioned by key and ordered by
-  time, so the work is a sort within each key, never a global sort.
-* :func:`build_sequences` gathers each key's events in time order, one
-  single-item step per event.  The events are sorted inside the aggregate
-  (``array_sort`` of ``(time, tie-break, item)`` structs).
-* :func:`sequential_patterns` mines frequent subsequences with Spark's parallel
-  PrefixSpan: a pattern is frequent when at least ``ceil(min_support * N)``
-  sequences contain it, gaps allowed, each sequence counted once.
+* :func:`ordered_events` and :func:`collapse_repeats` order each key's events
+  by time and drop an event equal (ignoring case) to the key's previous one.
+  One aggregate first measures the largest key: up to a checked bound each key
+  is ordered by one window; beyond it rows are range-partitioned so a key spans
+  many partitions, each (partition, key) segment is ordered by its own window,
+  and segment boundaries are fixed from a table with one row per segment.
+* :func:`sequences_from_events` and :func:`build_sequences` gather a key's
+  ordered events into one single-item step per event.
+* :func:`sequential_patterns` mines frequent subsequences of gathered sequences
+  with Spark's parallel PrefixSpan; :func:`frequent_event_patterns` gives the
+  same patterns level-wise straight from ``(key, pos, item)`` events, never
+  gathering a key; :func:`mine_sequences` picks between them by the size of the
+  largest key.  A pattern is frequent when at least ``ceil(min_support * N)``
+  keys contain it, gaps allowed, each key counted once.
 """
 
 from __future__ import annotations
