@@ -116,3 +116,32 @@ def test_group_usage_stream_totals_survive_restart(spark, tmp_path):
     assert totals() == {("g", "q"): (13, 3), ("h", "q"): (6, 2), ("k", None): (1, 1)}
     assert compact_totals(spark, out, keys) > first
     assert totals() == {("g", "q"): (13, 3), ("h", "q"): (6, 2), ("k", None): (1, 1)}
+
+
+def test_field_executable_counts_stream_equals_batch(spark, tmp_path):
+    from usagemine.operators import distribution_counts, filter_known_executables
+    from usagemine.sources.schemas import LAUNCH_SCHEMA
+    from usagemine.streaming import start_field_executable_counts
+
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    names = [f.name for f in LAUNCH_SCHEMA.fields]
+
+    def launch(exec_path, field):
+        row = dict.fromkeys(names)
+        row.update({"exec_path": exec_path, "field_of_science": field, "date": "2025-01-01 00:00:00",
+                    "host": "h", "job_id": "1", "start_time": 1.0, "user": "u"})
+        return tuple(row[n] for n in names)
+
+    # Made-up launch rows arriving in two files, with a long private path, a null field and case variants.
+    first = [launch("a.out", "Physics"), launch("A.OUT", "Physics"), launch("/home/u/very/long/private/x", "Physics")]
+    second = [launch("a.out", None), launch("a.out", "Physics"), launch(None, "Chemistry")]
+    spark.createDataFrame(first, LAUNCH_SCHEMA).write.parquet(landing, mode="append")
+    start_field_executable_counts(spark, landing, out, ckpt).awaitTermination()
+    spark.createDataFrame(second, LAUNCH_SCHEMA).write.parquet(landing, mode="append")
+    start_field_executable_counts(spark, landing, out, ckpt).awaitTermination()
+    got = {(r["row_label"], r["col_label"]): r["n"]
+           for r in current_totals(spark, out, ["row_label", "col_label"]).collect()}
+    batch = distribution_counts(filter_known_executables(spark.createDataFrame(first + second, LAUNCH_SCHEMA)),
+                                "field_of_science", "exec_path")
+    assert got == {(r["row_label"], r["col_label"]): r["n"] for r in batch.collect()}
+    assert got == {("Physics", "a.out"): 2, ("Physics", "A.OUT"): 1, ("null", "a.out"): 1}
