@@ -41,7 +41,18 @@ CASES = {
     "collapse_repeats": (L.collapse_repeats, L.COLLAPSED_LAUNCHES_SQL, False),
     "build_sequences": (L.build_sequences, L.USER_LAUNCH_SEQUENCES_SQL, False),
     "sequential_patterns": (L.sequential_patterns, L.USER_EXECUTABLE_PATTERNS_SQL, False),
-    "brand_co_order_rules": (O.brand_co_order_rules, O.BRAND_PAIR_RULES_SQL, False),
+    "brand_co_order_rules": (O.brand_co_order_rules, O.BRAND_RULES_SQL, False),
+    "frequent_itemsets": (L.frequent_itemsets, L.CO_EXECUTION_ITEMSETS_SQL, False),
+    "association_rules": (L.association_rules, L.CO_EXECUTION_CONFIDENCE_SQL, False),
+    "rule_metrics": (L.rule_metrics, L.CO_EXECUTION_RULES_SQL, False),
+    "job_co_execution": (L.job_co_execution, L.CO_EXECUTION_RULES_SQL, False),
+    "job_module_rules": (J.job_module_rules, J.JOB_MODULE_RULES_SQL, False),
+    "group_software_rules": (J.group_software_rules, J.GROUP_SOFTWARE_RULES_SQL, False),
+    "association_analysis": (J.association_analysis, J.GROUP_SOFTWARE_RULES_SQL, False),
+    "export_rules_pmml": (J.export_rules_pmml, J.GROUP_SOFTWARE_PMML_RULES_SQL, False),
+    "exec_log_rules_job": (G.exec_log_rules_job, G.EXEC_LOG_RULES_SQL, False),
+    "user_executable_rules": (L.user_executable_rules, L.USER_EXECUTABLE_RULES_SQL, False),
+    "field_executable_rules": (L.field_executable_rules, L.FIELD_EXECUTABLE_RULES_SQL, False),
     "usage_by_keys": (J.usage_by_keys, J.GROUP_QUEUE_USAGE_SQL, False),
     "job_hosts": (J.job_hosts, J.JOB_HOSTS_SQL, False),
     "job_usage_report": (J.job_usage_report, J.HOST_GROUP_QUEUE_USAGE_SQL, False),

@@ -20,6 +20,7 @@ from usagemine.functions.jobtext import host_core_pairs
 from usagemine.operators import baskets as B
 from usagemine.operators import filters, profile, rules, sequences, usage
 from usagemine.plans.pattern_sql import patterns_up_to_sql
+from usagemine.plans.rule_sql import rules_sql
 from usagemine.sinks import files as sinks
 from usagemine.sources import envelopes as env
 from usagemine.sources.schemas import JOB_FIELDS, JOB_TABLE_COLUMNS
@@ -454,3 +455,14 @@ FROM (VALUES {", ".join(f"({i}, '{name}', '{dtype}')" for i, (name, dtype) in en
     + [("hostlist_array", "array<string>"), ("module_array", "array<string>")]))}) c(position, column_name, data_type),
      (SELECT count(*) AS row_count FROM ({DECODED_JOB_TABLE_SQL})) n
 """
+
+_MODULE_ITEMS = ("SELECT {key} AS b, coalesce(m, 'null') AS item FROM (SELECT {key_col}, "
+                 "unnest(CASE WHEN module_array IS NULL THEN ['null'] ELSE module_array END) AS m FROM ({table}))")
+JOB_MODULE_PAIRS_SQL = _MODULE_ITEMS.format(key="coalesce(jobid, 'null')", key_col="jobid", table=DECODED_JOB_TABLE_SQL)
+GROUP_SOFTWARE_PAIRS_SQL = (
+    _MODULE_ITEMS.format(key="coalesce(groupname, 'null')", key_col="groupname", table=DECODED_JOB_TABLE_SQL)
+    + f" UNION ALL SELECT coalesce(groupname, 'null'), coalesce(sw_app, 'null') FROM ({DECODED_JOB_TABLE_SQL})")
+JOB_MODULE_RULES_SQL = rules_sql(JOB_MODULE_PAIRS_SQL, 1, 0.01, 0.5)
+GROUP_SOFTWARE_RULES_SQL = rules_sql(GROUP_SOFTWARE_PAIRS_SQL, 2, 0.1, 0.5)
+GROUP_SOFTWARE_PMML_RULES_SQL = rules_sql(GROUP_SOFTWARE_PAIRS_SQL, 2, 0.1, 0.5,
+                                          "antecedent, consequent, support, confidence, lift")

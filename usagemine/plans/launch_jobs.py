@@ -20,6 +20,7 @@ from usagemine.functions.labels import row_items as item_pairs
 from usagemine.operators import baskets as B
 from usagemine.operators import filters, profile, rules, sequences, usage
 from usagemine.plans.pattern_sql import patterns_up_to_three_sql
+from usagemine.plans.rule_sql import itemsets_sql, rules_sql
 from usagemine.sinks.files import export_matrix_tsv as write_matrix_tsv
 from usagemine.sources.schemas import LAUNCH_SCHEMA
 from usagemine.sources.tables import read_table
@@ -422,3 +423,17 @@ SELECT CAST(1 AS BIGINT) AS line_no, line FROM h
 UNION ALL
 SELECT CAST(1 + row_number() OVER (ORDER BY row_label) AS BIGINT) AS line_no, line FROM b
 """
+
+# Rule statements: baskets as (key, item) rows.
+CO_EXECUTION_PAIRS_SQL = f"SELECT job_id AS b, exec_path AS item FROM launches WHERE {_KNOWN} AND lower(job_id) <> 'unknown'"
+CO_EXECUTION_ITEMSETS_SQL = itemsets_sql(CO_EXECUTION_PAIRS_SQL, 1, CO_EXECUTION_SUPPORT)
+CO_EXECUTION_RULES_SQL = rules_sql(CO_EXECUTION_PAIRS_SQL, 1, CO_EXECUTION_SUPPORT, CO_EXECUTION_CONFIDENCE)
+CO_EXECUTION_CONFIDENCE_SQL = rules_sql(CO_EXECUTION_PAIRS_SQL, 1, CO_EXECUTION_SUPPORT, CO_EXECUTION_CONFIDENCE,
+                                        "antecedent, consequent, confidence")
+USER_EXECUTABLE_RULES_SQL = rules_sql(f"""
+SELECT "user" AS b, exec_path AS item FROM launches WHERE {_KNOWN}
+UNION ALL SELECT "user", coalesce(field_of_science, 'null') FROM launches WHERE {_KNOWN}""", 0, 0.01, 0.2)
+FIELD_EXECUTABLE_RULES_SQL = rules_sql(f"""
+SELECT coalesce(field_of_science, 'null') AS b, exec_path AS item FROM launches WHERE {_KNOWN}
+UNION ALL SELECT coalesce(field_of_science, 'null'), coalesce(field_of_science, 'null') FROM launches WHERE {_KNOWN}""",
+                                       0, 0.1, 0.2)

@@ -18,6 +18,7 @@ from usagemine.config import work_dir
 from usagemine.operators import baskets as B
 from usagemine.operators import filters, profile, rules, sequences, usage
 from usagemine.plans.pattern_sql import patterns_up_to_sql
+from usagemine.plans.rule_sql import rules_sql
 from usagemine.sinks import files as sinks
 from usagemine.sources import launch_logs
 from usagemine.sources.schemas import LAUNCH_COLUMNS, LAUNCH_SCHEMA
@@ -130,3 +131,8 @@ WITH e AS (SELECT "user" AS k, exec_path AS item, date, start_time FROM ({LOG_LA
                   row_number() OVER (PARTITION BY k ORDER BY date, start_time, item) AS pos FROM e),
      c AS (SELECT k, pos, item FROM w WHERE prev IS NULL OR prev <> lower(item))
 """, 0.01, 5)
+
+_KNOWN_LOG_ROWS = f"SELECT * FROM ({LOG_LAUNCH_ROWS_SQL}) WHERE exec_path IS NOT NULL AND length(exec_path) < 20"
+EXEC_LOG_RULES_SQL = rules_sql(
+    f"SELECT exec_path AS b, exec_path AS item FROM ({_KNOWN_LOG_ROWS}) "
+    f"UNION ALL SELECT exec_path, coalesce(field_of_science, 'null') FROM ({_KNOWN_LOG_ROWS})", 2, 1.0, 1.0)

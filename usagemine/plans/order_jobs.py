@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from usagemine.operators import baskets as B
 from usagemine.operators import rules, sequences
 from usagemine.plans.pattern_sql import patterns_up_to_three_sql
+from usagemine.plans.rule_sql import rules_sql
 from usagemine.sources.tables import read_table
 
 
@@ -46,18 +47,9 @@ def event_type_sequences(spark: SparkSession, data_dir: str, min_support: float
 # -------------------------------------------- expected-result SQL (DuckDB) ---
 # Statements of what the jobs return, over the tables registered as views.
 
-BRAND_PAIR_RULES_SQL = """
-WITH d AS (SELECT CAST(l_orderkey AS VARCHAR) AS k, min(p_brand) AS item
-           FROM lineitem JOIN part ON l_partkey = p_partkey GROUP BY l_orderkey, lower(p_brand)),
-     i AS (SELECT * FROM d QUALIFY count(*) OVER (PARTITION BY k) > 2),
-     n AS (SELECT count(DISTINCT k)::DOUBLE AS n FROM i),
-     f AS (SELECT item, count(*) AS c FROM i GROUP BY item),
-     p AS (SELECT a.item AS x, b.item AS y, count(*) AS c FROM i a JOIN i b ON a.k = b.k AND a.item <> b.item GROUP BY 1, 2)
-SELECT [x] AS antecedent, [y] AS consequent, p.c / fx.c AS confidence, p.c / n.n AS support,
-       (p.c / fx.c) * n.n / fy.c AS lift
-FROM p JOIN f fx ON fx.item = x JOIN f fy ON fy.item = y CROSS JOIN n
-WHERE p.c >= ceil(0.02 * n.n) AND p.c / fx.c >= 0.15
-"""
+BRAND_RULES_SQL = rules_sql(
+    "SELECT CAST(l_orderkey AS VARCHAR) AS b, coalesce(p_brand, 'null') AS item "
+    "FROM lineitem JOIN part ON l_partkey = p_partkey", 2, 0.02, 0.15)
 
 
 def _collapsed(table: str, key: str, order: str, item: str) -> str:
