@@ -45,6 +45,7 @@ CASES = {
     "frequent_itemsets": (L.frequent_itemsets, L.CO_EXECUTION_ITEMSETS_SQL, False),
     "association_rules": (L.association_rules, L.CO_EXECUTION_CONFIDENCE_SQL, False),
     "rule_metrics": (L.rule_metrics, L.CO_EXECUTION_RULES_SQL, False),
+    "rule_catalog": (L.rule_catalog, L.CO_EXECUTION_RULE_CATALOG_SQL, False),
     "job_co_execution": (L.job_co_execution, L.CO_EXECUTION_RULES_SQL, False),
     "job_module_rules": (J.job_module_rules, J.JOB_MODULE_RULES_SQL, False),
     "group_software_rules": (J.group_software_rules, J.GROUP_SOFTWARE_RULES_SQL, False),

@@ -437,3 +437,18 @@ FIELD_EXECUTABLE_RULES_SQL = rules_sql(f"""
 SELECT coalesce(field_of_science, 'null') AS b, exec_path AS item FROM launches WHERE {_KNOWN}
 UNION ALL SELECT coalesce(field_of_science, 'null'), coalesce(field_of_science, 'null') FROM launches WHERE {_KNOWN}""",
                                        0, 0.1, 0.2)
+
+CO_EXECUTION_RULE_CATALOG_SQL = f"""
+WITH rr AS (SELECT * FROM ({CO_EXECUTION_RULES_SQL})),
+     sides AS (SELECT antecedent AS items FROM rr UNION SELECT consequent FROM rr),
+     iset AS (SELECT items, row_number() OVER (ORDER BY len(items), items) AS id FROM sides),
+     itm AS (SELECT item, row_number() OVER (ORDER BY item) AS id FROM (SELECT DISTINCT unnest(items) AS item FROM sides)),
+     rl AS (SELECT a.id AS antecedent_id, c.id AS consequent_id, support, confidence, lift,
+                   row_number() OVER (ORDER BY a.id, c.id) AS id
+            FROM rr JOIN iset a ON a.items = rr.antecedent JOIN iset c ON c.items = rr.consequent)
+SELECT 'item' AS section, CAST(id AS BIGINT) AS id, item, CAST(NULL AS VARCHAR[]) AS items,
+       CAST(NULL AS BIGINT) AS antecedent_id, CAST(NULL AS BIGINT) AS consequent_id,
+       CAST(NULL AS DOUBLE) AS support, CAST(NULL AS DOUBLE) AS confidence, CAST(NULL AS DOUBLE) AS lift FROM itm
+UNION ALL SELECT 'itemset', CAST(id AS BIGINT), NULL, items, NULL, NULL, NULL, NULL, NULL FROM iset
+UNION ALL SELECT 'rule', CAST(id AS BIGINT), NULL, NULL, antecedent_id, consequent_id, support, confidence, lift FROM rl
+"""
