@@ -41,6 +41,7 @@ CASES = {
     "collapse_repeats": (L.collapse_repeats, L.COLLAPSED_LAUNCHES_SQL, False),
     "build_sequences": (L.build_sequences, L.USER_LAUNCH_SEQUENCES_SQL, False),
     "sequential_patterns": (L.sequential_patterns, L.USER_EXECUTABLE_PATTERNS_SQL, False),
+    "user_workflow_patterns": (L.user_workflow_patterns, L.USER_WORKFLOW_PATTERNS_SQL, False),
     "brand_co_order_rules": (O.brand_co_order_rules, O.BRAND_RULES_SQL, False),
     "frequent_itemsets": (L.frequent_itemsets, L.CO_EXECUTION_ITEMSETS_SQL, False),
     "association_rules": (L.association_rules, L.CO_EXECUTION_CONFIDENCE_SQL, False),

@@ -19,7 +19,7 @@ from usagemine.functions.labels import category_labels as label_columns
 from usagemine.functions.labels import row_items as item_pairs
 from usagemine.operators import baskets as B
 from usagemine.operators import filters, profile, rules, sequences, usage
-from usagemine.plans.pattern_sql import patterns_up_to_three_sql
+from usagemine.plans.pattern_sql import patterns_by_earliest_end_sql, patterns_up_to_three_sql
 from usagemine.plans.rule_sql import itemsets_sql, rules_sql
 from usagemine.sinks.files import export_matrix_tsv as write_matrix_tsv
 from usagemine.sources.schemas import LAUNCH_SCHEMA
@@ -452,3 +452,5 @@ SELECT 'item' AS section, CAST(id AS BIGINT) AS id, item, CAST(NULL AS VARCHAR[]
 UNION ALL SELECT 'itemset', CAST(id AS BIGINT), NULL, items, NULL, NULL, NULL, NULL, NULL FROM iset
 UNION ALL SELECT 'rule', CAST(id AS BIGINT), NULL, NULL, antecedent_id, consequent_id, support, confidence, lift FROM rl
 """
+
+USER_WORKFLOW_PATTERNS_SQL = patterns_by_earliest_end_sql(_COLLAPSED_LAUNCHES, 0.01, 5)

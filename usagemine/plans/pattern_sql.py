@@ -27,3 +27,30 @@ SELECT sequence, freq FROM p, n WHERE freq >= ceil({min_support!r} * n.n)
 def patterns_up_to_three_sql(collapsed_cte: str, min_support: float) -> str:
     """Frequent patterns of one to three items over the sequences of a ``c(k, pos, item)`` CTE."""
     return patterns_up_to_sql(collapsed_cte, min_support, 3)
+
+
+def patterns_by_earliest_end_sql(collapsed_cte: str, min_support: float, max_len: int) -> str:
+    """The same patterns grown level by level in a recursive CTE, for longer patterns.
+
+    Each key keeps, per frequent pattern it contains, the earliest position where
+    the pattern can end; an extension by an item takes that item's first
+    position after it, and is kept when enough keys have it.
+    """
+    return collapsed_cte.replace("WITH ", "WITH RECURSIVE ", 1) + f""",
+     n AS (SELECT count(DISTINCT k) AS n FROM c),
+     mc AS (SELECT ceil({min_support!r} * n) AS m FROM n),
+     firsts AS (SELECT k, item, min(pos) AS pos FROM c GROUP BY k, item),
+     f1 AS (SELECT item FROM firsts GROUP BY item HAVING count(*) >= (SELECT m FROM mc)),
+     fc AS (SELECT c.* FROM c JOIN f1 USING (item)),
+     lvl(k, pattern, endpos, len) AS (
+         SELECT k, [item], pos, 1 FROM firsts WHERE item IN (SELECT item FROM f1)
+         UNION ALL
+         SELECT k, pattern, endpos, len FROM (
+             SELECT *, count(*) OVER (PARTITION BY pattern) AS cnt FROM (
+                 SELECT l.k, list_append(l.pattern, e.item) AS pattern, min(e.pos) AS endpos, l.len + 1 AS len
+                 FROM lvl l JOIN fc e ON l.k = e.k AND e.pos > l.endpos
+                 WHERE l.len < {max_len}
+                 GROUP BY l.k, l.pattern, e.item, l.len))
+         WHERE cnt >= (SELECT m FROM mc))
+SELECT list_transform(pattern, lambda x: [x]) AS sequence, count(*) AS freq FROM lvl GROUP BY pattern
+"""
