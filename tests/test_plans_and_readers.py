@@ -114,3 +114,22 @@ def test_line_numbers_hold_across_file_blocks(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == {i + 1: line for i, line in enumerate(lines)}
+
+
+def test_preview_row_matches_python(spark, small_dir):
+    rows = spark.read.parquet(os.path.join(small_dir, "launches.parquet")).collect()
+    order = ["date", "start_time", "user", "job_id", "exec_path"]
+
+    def key(r):
+        return tuple((r[c] is not None, r[c] if r[c] is not None else "") for c in order)
+
+    target = sorted(rows, key=key)[15]
+    got = {c["column_name"]: c for c in launch_jobs.preview_rows(spark, small_dir).collect()}
+    assert set(got) == {name for name in LAUNCH_COLUMNS if target[name] is not None}
+    for name, cell in got.items():
+        value = target[name]
+        assert cell["position"] == LAUNCH_COLUMNS.index(name)
+        if isinstance(value, float):
+            assert float(cell["value"]) == value
+        elif isinstance(value, int) or isinstance(value, str):
+            assert cell["value"] == str(value)
