@@ -5,8 +5,10 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import struct
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from usagemine.operators import (
@@ -31,6 +33,7 @@ from usagemine.operators import (
     usage_by_array_element,
     usage_by_keys,
 )
+from usagemine.plans import launch_jobs
 
 
 def test_range_filter_bounds(spark):
@@ -279,3 +282,16 @@ def test_dense_ids_number_in_order_across_partitions(spark):
     for single in (0, 10_000):
         got = sorted((r["id"], r["v"]) for r in dense_ids(df, [F.col("v")], single_window_rows=single).collect())
         assert got == list(enumerate(sorted(values), start=1))
+
+
+def test_sample_matches_xxhash_rule(spark, mid_dir):
+    baskets = launch_jobs.build_baskets(spark, mid_dir)
+    rate, seed = 0.05, 7
+    got = {r["key"] for r in sample_baskets(baskets, rate, seed).collect()}
+    want = set()
+    for r in baskets.select("key").collect():
+        h = xxhash.xxh64_intdigest(struct.pack("<i", seed), seed=42)
+        h = xxhash.xxh64_intdigest(r["key"].encode("utf-8"), seed=h)
+        if (h & ((1 << 53) - 1)) / float(1 << 53) < rate:
+            want.add(r["key"])
+    assert got == want and len(got) > 0
