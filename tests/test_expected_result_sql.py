@@ -24,6 +24,7 @@ CASES = {
     "job_log_profile_job": (J.job_log_profile_job, J.JOB_TABLE_PROFILE_SQL, False),
     "filter_known_executables": (L.filter_known_executables, L.KNOWN_LAUNCHES_SQL, False),
     "project_columns": (L.project_columns, L.LAUNCH_EVENT_VIEW_SQL, False),
+    "sql_over_logs": (L.sql_over_logs, L.KNOWN_EVENTS_IN_TIME_ORDER_SQL, False),
     "sort_by_time": (L.sort_by_time, L.LAUNCHES_IN_TIME_ORDER_SQL, TIME_ORDER_POSITIONS),
     "distinct_values": (L.distinct_values, L.KNOWN_FIELD_LABELS_SQL, False),
     "distinct_counts": (L.distinct_counts, L.KNOWN_LAUNCH_DISTINCT_COUNTS_SQL, False),

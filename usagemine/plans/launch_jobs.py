@@ -454,3 +454,8 @@ UNION ALL SELECT 'rule', CAST(id AS BIGINT), NULL, NULL, antecedent_id, conseque
 """
 
 USER_WORKFLOW_PATTERNS_SQL = patterns_by_earliest_end_sql(_COLLAPSED_LAUNCHES, 0.01, 5)
+
+KNOWN_EVENTS_IN_TIME_ORDER_SQL = f"""
+SELECT exec_path, field_of_science, date, "user" FROM launches WHERE {_KNOWN}
+ORDER BY date NULLS FIRST, start_time NULLS FIRST, "user" NULLS FIRST, exec_path NULLS FIRST
+"""
