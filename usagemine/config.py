@@ -32,7 +32,7 @@ def checkpoint_base(spark: SparkSession) -> str:
         base = tempfile.mkdtemp(prefix="usagemine-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
-    return base[len("file:"):] if base.startswith("file:") else base
+    return base
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -46,6 +46,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    For intermediate tables that several later steps scan: each reads only the
+    columns it needs, and a lost executor re-reads files instead of redoing the work.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """Return a fresh folder for intermediate tables and outputs of one job run.
 
