@@ -38,7 +38,7 @@ def test_row_items_scalar_and_array(spark):
 
 
 SCRIPT_CASES = [
-    ("#PBS -q x\nmodule purge\nmodule load a/1\nmodule load b a/1\nmodule list", ["a/1", "b", "a/1"]),
+    ("set -e\nmodule load tools/7 viewer\n./solve input.dat\nmodule load viewer", ["tools/7", "viewer", "viewer"]),
     ("\tmodule load b  c/2\r\n", ["b", "c/2"]),
     ("# module load a\ncd x; module load b", []),
     ("module load d; module load e # why", ["d;", "e", "#", "why"]),
@@ -104,15 +104,13 @@ def test_script_and_host_parsing_match_python_on_real_records(spark, small_dir):
 
 HOST_CASES = [
     ("n-1/2-3,10-11", ["n-1"], [("n-1", 2), ("n-1", 3), ("n-1", 10), ("n-1", 11)]),
-    ("n-1/5-8", ["n-1"], [("n-1", c) for c in (5, 6, 7, 8)]),
-    ("n-1/12,13", ["n-1"], [("n-1", 12), ("n-1", 13)]),
-    ("n-1/12", ["n-1"], [("n-1", 12)]),
-    ("a/52,57,59+b/54", ["a", "b"], [("a", 52), ("a", 57), ("a", 59), ("b", 54)]),
-    ("a/0+a/1", ["a", "a"], [("a", 0), ("a", 1)]),
-    ("a/5-3", ["a"], []),
-    ("a/1-2-3", ["a"], []),
-    ("a", ["a"], []),
-    ("a/x-y", ["a"], []),
+    ("fat2/0,4-6", ["fat2"], [("fat2", c) for c in (0, 4, 5, 6)]),
+    ("gpu7/31+thin3/0-1+gpu7/30", ["gpu7", "thin3", "gpu7"], [("gpu7", 31), ("thin3", 0), ("thin3", 1), ("gpu7", 30)]),
+    ("thin3/9-9", ["thin3"], [("thin3", 9)]),
+    ("thin3/8-7+fat2/1", ["thin3", "fat2"], [("fat2", 1)]),
+    ("thin3/1-2-4", ["thin3"], []),
+    ("thin3", ["thin3"], []),
+    ("thin3/one-two", ["thin3"], []),
     ("", [], []),
 ]
 

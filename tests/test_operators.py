@@ -232,14 +232,13 @@ def test_ordered_events_split_hot_key_exactly(spark):
     rows += [("hot", 5, "a"), ("hot", 5, "a")]
     odd = [("cold", None, "x"), (None, 1, "y"), ("cold", 2, None)]
     df = spark.createDataFrame(rows + odd, "user string, t int, item string")
-    events = ordered_events(df, "user", ["t"], "item", collapse=True, num_partitions=16, per_key_window=False)
+    events = ordered_events(df, "user", ["t"], "item", collapse=True, num_partitions=16)
     hot_segments = events.where(F.col("key") == "hot").select(F.shiftright("pos", 40)).distinct().count()
     assert hot_segments > 1
     assert sorted((r["key"], r["t"], r["item"]) for r in events.collect()) == _python_collapse(rows)
-    for per_key in (True, False):
-        kept = collapse_repeats(spark.createDataFrame(rows, "user string, t int, item string"), "user", ["t"], "item",
-                                num_partitions=16, per_key_window=per_key)
-        assert sorted(tuple(r) for r in kept.collect()) == _python_collapse(rows)
+    kept = collapse_repeats(spark.createDataFrame(rows, "user string, t int, item string"), "user", ["t"], "item",
+                            num_partitions=16)
+    assert sorted(tuple(r) for r in kept.collect()) == _python_collapse(rows)
     for r in ordered_events(df, "user", ["t"], "item", collapse=False, num_partitions=16).collect():
         assert r["key"] is not None and r["t"] is not None and r["item"] is not None
     seqs = {r["key"]: r["sequence"] for r in
@@ -247,15 +246,14 @@ def test_ordered_events_split_hot_key_exactly(spark):
     assert [x[0] for x in seqs["k0"]] == [x for k, _, x in _python_collapse(rows) if k == "k0"]
 
 
-@pytest.mark.parametrize("max_key_rows", [0, 10_000])
-def test_mined_patterns_equal_brute_force_on_both_paths(spark, max_key_rows):
+def test_mined_patterns_equal_brute_force_with_a_hot_key(spark):
     rnd = random.Random(21)
     seqs = {f"u{i}": [rnd.choice("abcdA") for _ in range(rnd.randint(1, 9))] for i in range(40)}
     seqs["hot"] = [rnd.choice("abcd") for _ in range(400)]
     rows = [(k, t, x) for k, s in seqs.items() for t, x in enumerate(s)]
     df = spark.createDataFrame(rows, "user string, t int, item string")
     got = {tuple(x[0] for x in r["sequence"]): r["freq"]
-           for r in mine_sequences(df, "user", ["t"], "item", 0.2, 3, max_key_rows=max_key_rows).collect()}
+           for r in mine_sequences(df, "user", ["t"], "item", 0.2, 3).collect()}
     collapsed = {}
     for k, s in seqs.items():
         out = []
@@ -279,9 +277,15 @@ def test_dense_ids_number_in_order_across_partitions(spark):
     rnd = random.Random(3)
     values = rnd.sample(range(100000), 5000)
     df = spark.createDataFrame([(v, str(v)) for v in values], "v int, s string")
-    for single in (0, 10_000):
-        got = sorted((r["id"], r["v"]) for r in dense_ids(df, [F.col("v")], single_window_rows=single).collect())
-        assert got == list(enumerate(sorted(values), start=1))
+    got = sorted((r["id"], r["v"]) for r in dense_ids(df, [F.col("v")]).collect())
+    assert got == list(enumerate(sorted(values), start=1))
+
+
+def test_matrix_takes_any_number_of_column_labels(spark):
+    df = spark.range(10_001).select((F.col("id") % 2).alias("r"), F.col("id").alias("c"))
+    got = distribution_matrix(df, "r", "c")
+    assert got.count() == 2 * 10_001
+    assert got.where("n = 1").count() == 10_001
 
 
 def test_sample_matches_xxhash_rule(spark, mid_dir):

@@ -96,26 +96,36 @@ def test_group_usage_stream_totals_survive_restart(spark, tmp_path):
                str(cput), "10", "100", "200", "", "n1/0", "0", "module load a", "app"]
         return rec
 
+    def run():
+        for query in start_group_usage(spark, landing, out, ckpt):
+            query.awaitTermination()
+
     # Made-up export files; the second one arrives after a restart, the third is truncated.
     _write(f"{landing}/a/1.json", json.dumps({"records": [record("1", "g", "q", 5), record("2", "g", "q", 7)]}))
-    start_group_usage(spark, landing, out, ckpt).awaitTermination()
+    run()
     _write(f"{landing}/a/0.json", json.dumps({"records": [record("3", "g", "q", 1), record("4", "h", "q", 2)]}))
     _write(f"{landing}/b/2.json", '{"records": [["5", "g"')
-    start_group_usage(spark, landing, out, ckpt).awaitTermination()
-    start_group_usage(spark, landing, out, ckpt).awaitTermination()
+    run()
+    run()
     keys = ["groupname", "queue"]
 
     def totals():
         return {(r["groupname"], r["queue"]): (r["sum_cput"], r["size"]) for r in current_totals(spark, out, keys).collect()}
 
     assert totals() == {("g", "q"): (13, 3), ("h", "q"): (2, 1)}
+    assert [r["source_file"] for r in spark.read.parquet(f"{out}/rejected_files").collect()] == ["b/2.json"]
     first = compact_totals(spark, out, keys)
     assert totals() == {("g", "q"): (13, 3), ("h", "q"): (2, 1)}
     _write(f"{landing}/c/3.json", json.dumps({"records": [record("6", "h", "q", 4), record("7", "k", None, 1)]}))
-    start_group_usage(spark, landing, out, ckpt).awaitTermination()
-    assert totals() == {("g", "q"): (13, 3), ("h", "q"): (6, 2), ("k", None): (1, 1)}
-    assert compact_totals(spark, out, keys) > first
+    run()
     assert totals() == {("g", "q"): (13, 3), ("h", "q"): (6, 2), ("k", None): (1, 1)}
+    # a batch whose rows are only partly written must not be folded in
+    half = spark.createDataFrame([("z", "q", 1, 1, 1, 1, 99)], "groupname string, queue string, sum_cput long, sum_walltime long, "
+                                 "sum_mem_kb long, size long, batch_id long")
+    half.write.parquet(f"{out}/batch_id=99/attempt=half")
+    assert first < compact_totals(spark, out, keys) < 99
+    half.replace("z", "y").write.parquet(f"{out}/batch_id=99/attempt=rest")
+    assert {("z", "q"), ("y", "q")} <= set(totals())
 
 
 def test_field_executable_counts_stream_equals_batch(spark, tmp_path):

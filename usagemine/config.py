@@ -12,10 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 # paths, so launches whose exec_path has this many characters or more are left out.
 KNOWN_EXEC_MAX_LEN = 20
 
-# Column labels discovered for a dense matrix are fetched to the driver; more than
-# this many (Spark's own pivot limit) means the caller should use the long form.
-MAX_MATRIX_LABELS = 10_000
-
 
 def checkpoint_base(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up for local sessions without one.

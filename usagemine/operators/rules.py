@@ -11,6 +11,7 @@ the catalog does not run FP-growth again.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -38,12 +39,15 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, num_partitions: in
 
     ``baskets`` has an ``items`` column of distinct strings.  Items of each
     itemset are sorted by code point.  Subsets of a returned itemset are returned
-    too.  ``num_partitions`` sets the width of FP-growth's conditional-tree stage;
-    it defaults to the session's shuffle partitions rather than the basket
-    table's partition count, which adaptive execution may have shrunk because
-    baskets are small in bytes while their trees are not.
+    too.  ``num_partitions`` sets the width of FP-growth's conditional-tree stage,
+    which splits its work by frequent item; it defaults to the session's shuffle
+    partitions, but no more than there are frequent items.
     """
-    parts = num_partitions or int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions
+    if parts is None:
+        least = math.ceil(min_support * baskets.count())
+        frequent = baskets.select(F.explode("items").alias("item")).groupBy("item").count().where(F.col("count") >= least)
+        parts = max(1, min(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), frequent.count()))
     fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0, numPartitions=parts)
     model = fp.fit(baskets.select("items"))
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
@@ -89,30 +93,19 @@ def mine_rules(baskets: DataFrame, min_support: float, min_confidence: float,
     return MiningResult(n, itemsets, rules, min_support, min_confidence)
 
 
-# Row count up to which dense ids come from a single ordered window; above it the
-# rows are range-partitioned and numbered per partition.
-SINGLE_WINDOW_ROWS = 1_000_000
-
-
-def dense_ids(df: DataFrame, order: list, name: str = "id", single_window_rows: int = SINGLE_WINDOW_ROWS) -> DataFrame:
+def dense_ids(df: DataFrame, order: list, name: str = "id") -> DataFrame:
     """``df`` with ``name`` = 1, 2, ... in ``order`` (which must be a total order).
 
-    The rows are counted first.  Up to ``single_window_rows`` rows, one ordered
-    window numbers them (its single partition holds a checked number of rows).
-    Beyond that the rows are range-partitioned on ``order`` and checkpointed (so
-    every use sees the same partitions); the row count of each partition, a
-    table with one row per partition, gives each partition its offset, and each
-    partition numbers its own rows.
+    The rows are range-partitioned on ``order`` and checkpointed, so every use sees
+    the same partitions.  Each partition numbers its own rows, from an offset taken
+    from a table with one row per partition.
     """
-    if df.count() <= single_window_rows:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = materialize(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
     local = F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
-    return (ranged.join(F.broadcast(offsets), "_pid")
+    return (ranged.join(offsets, "_pid")
             .withColumn(name, (F.col("_offset") + local).cast("bigint")).drop("_pid", "_offset"))
 
 
@@ -125,8 +118,7 @@ def rule_catalog(rules: DataFrame) -> DataFrame:
     * ``rule`` rows: ids from 1 by ``(antecedent_id, consequent_id)`` with the
       metrics.
 
-    Ids come from :func:`dense_ids`: a single window for a rule set of checked
-    moderate size, range-partitioned numbering beyond it.
+    Ids come from :func:`dense_ids`.
     """
     sides = rules.select(F.col("antecedent").alias("items")).union(rules.select(F.col("consequent").alias("items"))).distinct()
     itemset_ids = dense_ids(sides.withColumn("_size", F.size("items")), [F.col("_size"), F.col("items")]).drop("_size")

@@ -2,17 +2,15 @@
 
 * :func:`ordered_events` and :func:`collapse_repeats` order each key's events
   by time and drop an event equal (ignoring case) to the key's previous one.
-  One aggregate first measures the largest key: up to a checked bound each key
-  is ordered by one window; beyond it rows are range-partitioned so a key spans
-  many partitions, each (partition, key) segment is ordered by its own window,
-  and segment boundaries are fixed from a table with one row per segment.
+  Rows are range-partitioned so a busy key spans many partitions, each
+  (partition, key) segment is ordered by its own window, and segment boundaries
+  are fixed from a table with one row per segment.
 * :func:`sequences_from_events` and :func:`build_sequences` gather a key's
   ordered events into one single-item step per event.
 * :func:`sequential_patterns` mines frequent subsequences of gathered sequences
   with Spark's parallel PrefixSpan; :func:`frequent_event_patterns` gives the
   same patterns level-wise straight from ``(key, pos, item)`` events, never
-  gathering a key; :func:`mine_sequences` picks between them by the size of the
-  largest key.  A pattern is frequent when at least ``ceil(min_support * N)``
+  gathering a key, and :func:`mine_sequences` applies it to an event table.  A pattern is frequent when at least ``ceil(min_support * N)``
   keys contain it, gaps allowed, each key counted once.
 """
 
@@ -38,23 +36,11 @@ def drop_incomplete_events(df: DataFrame, key: str, order: Sequence[str], item:
     return df.where(F.col(key).isNotNull() & F.col(order[0]).isNotNull() & F.col(item).isNotNull())
 
 
-# Largest number of rows of one key that one task orders, or that is gathered into
-# one sequence row; keys above it take the segmented paths.
-MAX_KEY_ROWS = 200_000
-
-
-def longest_key(df: DataFrame, key: str) -> int:
-    """Row count of the largest group of ``key`` (one aggregate; 0 for no rows)."""
-    return df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-
-
 def _segmented(df: DataFrame, key: str, order: Sequence[str], item: str, collapse: bool,
-               num_partitions: int | None, per_key_window: bool | None = None) -> DataFrame:
+               num_partitions: int | None) -> DataFrame:
     """``df`` with ``_pos`` (time order within each key), repeats dropped when asked.
 
-    With ``per_key_window`` (by default: when :func:`longest_key` is at most
-    ``MAX_KEY_ROWS``) each key is ordered by one window, its size checked.
-    Otherwise rows are range-partitioned on ``(key, order..., item)``, so one
+    Rows are range-partitioned on ``(key, order..., item)``, so one
     key's rows may span many partitions; each (partition, key) segment is
     ordered by a window, and ``_pos`` is the partition index followed by the
     row number in the segment, so positions compare within a key.  With
@@ -64,16 +50,6 @@ def _segmented(df: DataFrame, key: str, order: Sequence[str], item: str, collaps
     """
     sort_cols = [F.col(c).asc_nulls_first() for c in [*order, item]]
     folded = F.lower(F.col(item))
-    if per_key_window is None:
-        per_key_window = longest_key(df, key) <= MAX_KEY_ROWS
-    if per_key_window:
-        w = Window.partitionBy(key).orderBy(*sort_cols)
-        seg = df.withColumn("_pos", F.row_number().over(w).cast("long"))
-        if collapse:
-            prev = F.lag(folded).over(w)
-            seg = seg.withColumn("_prev", prev).where(
-                F.col("_prev").isNull() | folded.isNull() | (F.col("_prev") != folded)).drop("_prev")
-        return seg
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds come from a sample, so the partitioned rows are checkpointed
@@ -96,7 +72,7 @@ def _segmented(df: DataFrame, key: str, order: Sequence[str], item: str, collaps
 
 
 def collapse_repeats(df: DataFrame, key: str, order: Sequence[str], item: str,
-                     num_partitions: int | None = None, per_key_window: bool | None = None) -> DataFrame:
+                     num_partitions: int | None = None) -> DataFrame:
     """Drop rows whose ``item`` equals, ignoring case, that of the key's previous row.
 
     Rows are ordered per key by ``order`` then ``item``; the comparison is with
@@ -105,11 +81,11 @@ def collapse_repeats(df: DataFrame, key: str, order: Sequence[str], item: str,
     Applying the step twice changes nothing.  No key is gathered into one task:
     see :func:`_segmented`.
     """
-    return _segmented(df, key, order, item, True, num_partitions, per_key_window).drop("_pos")
+    return _segmented(df, key, order, item, True, num_partitions).drop("_pos")
 
 
 def ordered_events(df: DataFrame, key: str, order: Sequence[str], item: str, collapse: bool = True,
-                   num_partitions: int | None = None, per_key_window: bool | None = None) -> DataFrame:
+                   num_partitions: int | None = None) -> DataFrame:
     """Complete events with a position that increases in time order within each key.
 
     Returns ``key``, ``pos``, ``item`` and the ``order`` columns, for rows with a
@@ -120,7 +96,7 @@ def ordered_events(df: DataFrame, key: str, order: Sequence[str], item: str, col
         F.col(key).alias("key"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
         F.col(item).cast("string").alias("item"))
     ocols = [f"_o{i}" for i in range(len(order))]
-    seg = _segmented(events, "key", ocols, "item", collapse, num_partitions, per_key_window)
+    seg = _segmented(events, "key", ocols, "item", collapse, num_partitions)
     return seg.select("key", F.col("_pos").alias("pos"), "item", *[F.col(o).alias(c) for o, c in zip(ocols, order)])
 
 
@@ -182,8 +158,10 @@ def frequent_event_patterns(events: DataFrame, min_support: float, max_len: int)
     * candidates pair each kept ``(key, P, end)`` with the frequent items whose
       last occurrence in the key lies after ``end`` (a join on the key; for
       three or more items the pattern without its first item must be frequent);
-    * the next occurrence is a running ``last`` over a window of one key's
-      events of one item, ordered by position, with the candidates merged in;
+    * the next occurrence is a running ``last`` over one key's events of one
+      item in one range of positions, with the candidates merged in; where that
+      range has none left, it is the first in a later range, from a table with
+      one row per key, item and range;
     * each level's frequent patterns and kept ``(key, P, end)`` rows are
       checkpointed to the shared folder.
     """
@@ -208,11 +186,18 @@ def frequent_event_patterns(events: DataFrame, min_support: float, max_len: int)
                                     F.lit(1).alias("_probe"))
                       .unionByName(frequent_ev.select("key", "item", "pos", F.lit(None).cast("array<string>").alias("pattern"),
                                                       F.lit(0).alias("_probe"))))
-            w = (Window.partitionBy("key", "item").orderBy(F.col("pos").desc(), F.col("_probe").desc())
+            merged = merged.withColumn("_range", F.shiftright("pos", POSITION_BITS))
+            w = (Window.partitionBy("key", "item", "_range").orderBy(F.col("pos").desc(), F.col("_probe").desc())
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            nxt = F.last(F.when(F.col("_probe") == 0, F.col("pos")), ignorenulls=True).over(w)
-            extended = (merged.withColumn("_next", nxt).where(F.col("_probe") == 1)
-                        .select("key", F.concat("pattern", F.array("item")).alias("pattern"), F.col("_next").alias("end")))
+            event_pos = F.when(F.col("_probe") == 0, F.col("pos"))
+            beyond = (Window.partitionBy("key", "item").orderBy(F.col("_range").desc())
+                      .rowsBetween(Window.unboundedPreceding, -1))
+            later = (merged.groupBy("key", "item", "_range").agg(F.min(event_pos).alias("_first"))
+                     .select("key", "item", "_range", F.last("_first", ignorenulls=True).over(beyond).alias("_later")))
+            extended = (merged.withColumn("_next", F.last(event_pos, ignorenulls=True).over(w)).where(F.col("_probe") == 1)
+                        .join(later, ["key", "item", "_range"])
+                        .select("key", F.concat("pattern", F.array("item")).alias("pattern"),
+                                F.coalesce("_next", "_later").alias("end")))
             extended = extended.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 freq = materialize(extended.groupBy("pattern").agg(F.count(F.lit(1)).alias("freq"))
@@ -232,22 +217,6 @@ def frequent_event_patterns(events: DataFrame, min_support: float, max_len: int)
 
 
 def mine_sequences(df: DataFrame, key: str, order: Sequence[str], item: str, min_support: float, max_len: int,
-                   collapse: bool = True, max_key_rows: int = MAX_KEY_ROWS) -> DataFrame:
-    """Frequent sequential patterns of an event table, exact at any key skew.
-
-    One aggregate measures the largest key first.  When every key has at most
-    ``max_key_rows`` complete events, each key is ordered by one window and
-    becomes one sequence row for Spark's PrefixSpan, which is fastest;
-    otherwise events are ordered in segments and the level-wise miner runs,
-    and no key is ever gathered.  Both give the same patterns.
-    """
-    complete = drop_incomplete_events(df, key, order, item)
-    small = longest_key(complete, key) <= max_key_rows
-    events = ordered_events(complete, key, order, item, collapse, per_key_window=small)
-    if small:
-        return sequential_patterns(sequences_from_events(events), min_support, max_len)
-    events = events.select("key", "pos", "item").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return frequent_event_patterns(events, min_support, max_len)
-    finally:
-        events.unpersist()
+                   collapse: bool = True) -> DataFrame:
+    """Frequent sequential patterns of an event table, exact at any key skew: no key is ever gathered."""
+    return frequent_event_patterns(ordered_events(df, key, order, item, collapse), min_support, max_len)

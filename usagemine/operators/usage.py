@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from usagemine.config import MAX_MATRIX_LABELS
+from usagemine.config import materialize
 from usagemine.functions.labels import column_label
 
 USAGE_MEASURES = ("cput", "walltime", "mem_kb")
@@ -54,29 +54,19 @@ def distribution_counts(df: DataFrame, row: str, col: str) -> DataFrame:
             .groupBy("row_label", "col_label").count().withColumnRenamed("count", "n"))
 
 
-def _discover_labels(df: DataFrame, column: str, max_labels: int) -> list[str]:
-    labels = [r[0] for r in df.select(column).distinct().orderBy(column).limit(max_labels + 1).collect()]
-    if len(labels) > max_labels:
-        raise ValueError(f"more than {max_labels} distinct labels in {column}; use the pair counts instead")
-    return labels
-
-
-def distribution_matrix(df: DataFrame, row: str, col: str, col_labels: Sequence[str] | None = None,
-                        max_labels: int = MAX_MATRIX_LABELS) -> DataFrame:
+def distribution_matrix(df: DataFrame, row: str, col: str, col_labels: Sequence[str] | None = None) -> DataFrame:
     """Dense matrix in long form: every (row label, column label) pair with its count, 0 if absent.
 
-    Column labels are discovered from the same rows (sorted by code point) or
-    given.  Only the distinct column labels reach the driver, checked against
-    ``max_labels``; each row label's counts are gathered into a map of at most
-    that many entries and read out over the label list.
+    Column labels are those of the same rows, or given.  The pair counts are saved
+    once; both label sets stay distributed, and their product, which is the size of
+    the result, is joined to the counts.
     """
-    pairs = distribution_counts(df, row, col)
-    labels = list(col_labels) if col_labels is not None else _discover_labels(pairs, "col_label", max_labels)
-    label_array = F.array(*[F.lit(x) for x in labels]) if labels else F.array().cast("array<string>")
-    per_row = pairs.groupBy("row_label").agg(F.map_from_entries(F.collect_list(F.struct("col_label", "n"))).alias("m"))
-    cells = F.transform(label_array, lambda x: F.struct(
-        x.alias("col_label"), F.coalesce(F.try_element_at(F.col("m"), x), F.lit(0).cast("bigint")).alias("n")))
-    return per_row.select("row_label", F.inline(cells))
+    pairs = materialize(distribution_counts(df, row, col))
+    columns = pairs.select("col_label").distinct()
+    if col_labels is not None:
+        columns = df.sparkSession.createDataFrame([(label,) for label in col_labels], "col_label string")
+    return (pairs.select("row_label").distinct().crossJoin(columns).join(pairs, ["row_label", "col_label"], "left")
+            .select("row_label", "col_label", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
 def matrix_lines(matrix: DataFrame) -> DataFrame:

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagemine.config import work_dir
 from usagemine.functions.jobtext import trim_ws
 from usagemine.operators import usage
 from usagemine.sources import sql_dump
 from usagemine.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 DUMP_LINES = "dump_lines"
 DUMP_LISTING = "dump_schema"
 
@@ -44,11 +41,14 @@ def count_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_dump.count_incomplete(dump_rows(spark, data_dir))
 
 
-def sql_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the dump, report how many rows are incomplete, and return the complete ones."""
+def sql_dump_load(spark: SparkSession, data_dir: str, out: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Load the dump and return its complete rows.
+
+    The total and the number of dropped rows are written to ``<out>/row_counts`` (a fresh
+    work folder by default).
+    """
     rows = dump_rows(spark, data_dir)
-    counts = sql_dump.count_incomplete(rows).first()
-    log.info("dump rows: %d, dropped as incomplete: %d", counts["total_rows"], counts["incomplete_rows"])
+    sql_dump.count_incomplete(rows).write.mode(mode).parquet(f"{out or work_dir(spark, 'sql_dump_load')}/row_counts")
     return sql_dump.drop_incomplete(rows)
 
 

@@ -48,15 +48,16 @@ def job_table(spark: SparkSession, data_dir: str, begin=None, end=None) -> DataF
     return filters.filter_range(jobs, "submit_date", begin, end)
 
 
-def report_rejects(unnested: DataFrame, out: str) -> None:
+def report_rejects(unnested: DataFrame, out: str, mode: str = sinks.ERROR_IF_EXISTS) -> None:
     """Write unparseable export files and badly decoded records under ``out``."""
-    env.envelope_rejects(None, unnested).write.mode("errorifexists").parquet(f"{out}/rejected_files")
-    env.job_record_rejects(env.records_of(unnested)).write.mode("errorifexists").parquet(f"{out}/rejected_records")
+    env.envelope_rejects(None, unnested).write.mode(mode).parquet(f"{out}/rejected_files")
+    env.job_record_rejects(env.records_of(unnested)).write.mode(mode).parquet(f"{out}/rejected_records")
 
 
 # -------------------------------------------------------------- decoding ---
 
-def scan_job_envelopes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def scan_job_envelopes(spark: SparkSession, data_dir: str, out: str | None = None,
+                       mode: str = sinks.ERROR_IF_EXISTS) -> DataFrame:
     """One row per positional record of every export file that parses.
 
     Export files whose body is not valid JSON are written to ``out`` (a fresh
@@ -64,7 +65,7 @@ def scan_job_envelopes(spark: SparkSession, data_dir: str, out: str | None = Non
     """
     raw = envelopes(spark, data_dir)
     path = out or f"{work_dir(spark, 'envelope_rejects')}/rejected_files"
-    env.envelope_rejects(raw).write.mode("errorifexists").parquet(path)
+    env.envelope_rejects(raw).write.mode(mode).parquet(path)
     log.info("unparseable export files listed in %s", path)
     return env.scan_job_envelopes(raw)
 
@@ -134,13 +135,15 @@ def module_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.usage_by_array_element(job_table(spark, data_dir), ["module_array"])
 
 
-def export_aggregate(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def export_aggregate(spark: SparkSession, data_dir: str, out: str | None = None,
+                     mode: str = sinks.ERROR_IF_EXISTS) -> DataFrame:
     """Usage per group and queue saved as Parquet and CSV, returned as read back."""
     result = usage.usage_by_keys(job_table(spark, data_dir), ["groupname", "queue"])
-    return sinks.export_aggregate(result, out or f"{work_dir(spark, 'usage')}/usage_by_group_queue")
+    return sinks.export_aggregate(result, out or f"{work_dir(spark, 'usage')}/usage_by_group_queue", mode)
 
 
-def job_usage_report(spark: SparkSession, data_dir: str, begin=None, end=None, out: str | None = None) -> DataFrame:
+def job_usage_report(spark: SparkSession, data_dir: str, begin=None, end=None, out: str | None = None,
+                     mode: str = sinks.ERROR_IF_EXISTS) -> DataFrame:
     """Usage per host, group and queue over an optional submit-date range, saved as CSV and Parquet.
 
     The exports are parsed once and kept persisted for the three outputs:
@@ -149,20 +152,20 @@ def job_usage_report(spark: SparkSession, data_dir: str, begin=None, end=None, o
     base = out or work_dir(spark, "job_usage_report")
     unnested = env.unnest_envelopes(envelopes(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        report_rejects(unnested, base)
+        report_rejects(unnested, base, mode)
         jobs = filters.filter_range(env.decode_job_records(env.records_of(unnested)), "submit_date", begin, end)
         result = usage.usage_by_array_element(jobs, ["hostlist_array", "groupname", "queue"])
-        return sinks.export_aggregate(result, f"{base}/usage")
+        return sinks.export_aggregate(result, f"{base}/usage", mode)
     finally:
         unnested.unpersist()
 
 
 def job_table_export(spark: SparkSession, data_dir: str, begin=None, end=None, partition_by=(),
-                     out: str | None = None) -> DataFrame:
+                     out: str | None = None, mode: str = sinks.ERROR_IF_EXISTS) -> DataFrame:
     """Decode the exports once and save the job table as ``<out>/dataframe_parquet``."""
     base = out or work_dir(spark, "job_table")
     path = f"{base}/{JOB_TABLE_FOLDER}"
-    sinks.export_parquet(job_table(spark, data_dir, begin, end), path, partition_by)
+    sinks.export_parquet(job_table(spark, data_dir, begin, end), path, partition_by, mode)
     return scan_parquet(spark, path).select(*JOB_TABLE_COLUMNS)
 
 
@@ -183,21 +186,23 @@ def job_log_profile_job(spark: SparkSession, data_dir: str, begin=None, end=None
     return profile.table_profile(job_table(spark, data_dir, begin, end))
 
 
-def job_log_matrix_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def job_log_matrix_job(spark: SparkSession, data_dir: str, out: str | None = None,
+                       mode: str = sinks.ERROR_IF_EXISTS) -> DataFrame:
     """Jobs per (whole module list, group), dense, also written as tab-separated text."""
     matrix = usage.distribution_matrix(job_table(spark, data_dir), "module_array", "groupname")
-    sinks.export_matrix_tsv(matrix, out or work_dir(spark, "job_log_matrix"))
+    sinks.export_matrix_tsv(matrix, out or work_dir(spark, "job_log_matrix"), mode)
     return matrix
 
 
-def queue_group_matrix(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def queue_group_matrix(spark: SparkSession, data_dir: str, out: str | None = None,
+                       mode: str = sinks.ERROR_IF_EXISTS) -> DataFrame:
     """Decoded jobs per (queue, research group) as a dense matrix, also written as tab-separated text.
 
     Shows which groups use which queues; null shows as ``null`` and every record
     counts, re-exported copies included.
     """
     matrix = usage.distribution_matrix(job_table(spark, data_dir), "queue", "groupname")
-    sinks.export_matrix_tsv(matrix, out or work_dir(spark, "queue_group_matrix"))
+    sinks.export_matrix_tsv(matrix, out or work_dir(spark, "queue_group_matrix"), mode)
     return matrix
 
 
@@ -216,24 +221,27 @@ def _group_software(spark: SparkSession, data_dir: str, begin=None, end=None, mo
     return rules.mine_rules(B.filter_baskets_by_size(baskets, more_than), min_support, min_confidence)
 
 
-def group_software_rules(spark: SparkSession, data_dir: str, begin=None, end=None, out: str | None = None) -> DataFrame:
+def group_software_rules(spark: SparkSession, data_dir: str, begin=None, end=None, out: str | None = None,
+                         mode: str = sinks.ERROR_IF_EXISTS) -> DataFrame:
     """Modules and applications used by the same research group, with a PMML rule model."""
     result = _group_software(spark, data_dir, begin, end)
-    sinks.export_rules_pmml(result, out or f"{work_dir(spark, 'group_software_rules')}/rules.pmml")
+    sinks.export_rules_pmml(result, out or f"{work_dir(spark, 'group_software_rules')}/rules.pmml", mode)
     return result.rules
 
 
-def export_rules_pmml(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def export_rules_pmml(spark: SparkSession, data_dir: str, out: str | None = None,
+                      mode: str = sinks.ERROR_IF_EXISTS) -> DataFrame:
     """Write the group software rules as PMML and return the rules parsed back from it."""
     result = _group_software(spark, data_dir)
     path = out or f"{work_dir(spark, 'rules_pmml')}/rules.pmml"
-    sinks.export_rules_pmml(result, path)
+    sinks.export_rules_pmml(result, path, mode)
     return sinks.read_rules_pmml(spark, path)
 
 
 def association_analysis(spark: SparkSession, data_dir: str, table: DataFrame | None = None,
                          key: str = "groupname", items=("module_array", "sw_app"), more_than: int = 2,
-                         min_support: float = 0.1, min_confidence: float = 0.5, out: str | None = None) -> DataFrame:
+                         min_support: float = 0.1, min_confidence: float = 0.5, out: str | None = None,
+                         mode: str = sinks.ERROR_IF_EXISTS) -> DataFrame:
     """Any table, key and item columns to scored rules and a PMML rule model.
 
     Defaults to the decoded job table with one basket per group of its modules
@@ -242,7 +250,7 @@ def association_analysis(spark: SparkSession, data_dir: str, table: DataFrame |
     df = table if table is not None else job_table(spark, data_dir)
     baskets = B.filter_baskets_by_size(B.build_baskets(df, key, list(items)), more_than)
     result = rules.mine_rules(baskets, min_support, min_confidence)
-    sinks.export_rules_pmml(result, out or f"{work_dir(spark, 'association_analysis')}/rules.pmml")
+    sinks.export_rules_pmml(result, out or f"{work_dir(spark, 'association_analysis')}/rules.pmml", mode)
     return result.rules
 
 

@@ -21,7 +21,7 @@ from usagemine.operators import baskets as B
 from usagemine.operators import filters, profile, rules, sequences, usage
 from usagemine.plans.pattern_sql import patterns_by_earliest_end_sql, patterns_up_to_three_sql
 from usagemine.plans.rule_sql import itemsets_sql, rules_sql
-from usagemine.sinks.files import export_matrix_tsv as write_matrix_tsv
+from usagemine.sinks import files as sinks
 from usagemine.sources.schemas import LAUNCH_SCHEMA
 from usagemine.sources.tables import read_table
 
@@ -124,19 +124,21 @@ def distribution_matrix(spark: SparkSession, data_dir: str, row: str = "exec_pat
     return usage.distribution_matrix(known_launches(spark, data_dir), row, col)
 
 
-def field_executable_matrix(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def field_executable_matrix(spark: SparkSession, data_dir: str, out: str | None = None,
+                            mode: str = sinks.ERROR_IF_EXISTS) -> DataFrame:
     """Dense field-by-executable launch counts, also written as tab-separated text."""
     matrix = usage.distribution_matrix(known_launches(spark, data_dir), "field_of_science", "exec_path")
     path = out or work_dir(spark, "field_executable_matrix")
-    write_matrix_tsv(matrix, path)
+    sinks.export_matrix_tsv(matrix, path, mode)
     log.info("matrix written to %s", path)
     return matrix
 
 
-def export_matrix_tsv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def export_matrix_tsv(spark: SparkSession, data_dir: str, out: str | None = None,
+                      mode: str = sinks.ERROR_IF_EXISTS) -> DataFrame:
     """Write the executable-by-system matrix as TSV and return the written lines."""
     matrix = usage.distribution_matrix(known_launches(spark, data_dir), "exec_path", "host")
-    return write_matrix_tsv(matrix, out or work_dir(spark, "matrix_tsv"))
+    return sinks.export_matrix_tsv(matrix, out or work_dir(spark, "matrix_tsv"), mode)
 
 
 def field_launch_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +231,8 @@ def rule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rule_catalog(_co_execution(spark, data_dir).rules)
 
 
-def job_co_execution(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def job_co_execution(spark: SparkSession, data_dir: str, out: str | None = None,
+                     mode: str = sinks.ERROR_IF_EXISTS) -> DataFrame:
     """Executables run within the same batch job, with size and outlier reports.
 
     Rules come from jobs with two or more distinct known executables.  Next to
@@ -242,9 +245,9 @@ def job_co_execution(spark: SparkSession, data_dir: str, out: str | None = None)
     try:
         result = _co_execution(spark, data_dir, job_baskets=job_baskets)
         base = out or work_dir(spark, "job_co_execution")
-        B.basket_size_histogram(job_baskets).write.mode("errorifexists").parquet(f"{base}/size_histogram")
-        B.basket_outliers(job_baskets).write.mode("errorifexists").parquet(f"{base}/outliers")
-        B.sample_baskets(job_baskets).write.mode("errorifexists").parquet(f"{base}/sample")
+        B.basket_size_histogram(job_baskets).write.mode(mode).parquet(f"{base}/size_histogram")
+        B.basket_outliers(job_baskets).write.mode(mode).parquet(f"{base}/outliers")
+        B.sample_baskets(job_baskets).write.mode(mode).parquet(f"{base}/sample")
         log.info("co-execution reports written under %s", base)
     finally:
         job_baskets.unpersist()
@@ -258,6 +261,18 @@ def user_executable_rules(spark: SparkSession, data_dir: str, min_support: float
     return rules.mine_rules(baskets, min_support, min_confidence).rules
 
 
+def library_usage_rules(spark: SparkSession, data_dir: str, more_than: int = 2, min_support: float = 0.05,
+                        min_confidence: float = 0.2) -> DataFrame:
+    """Shared libraries that travel together: rules over the libraries each known executable links.
+
+    A link without a path names no library.
+    """
+    links = (known_launches(spark, data_dir).select("exec_path", F.explode("linkA.path").alias("library"))
+             .where(F.col("library").isNotNull()))
+    baskets = B.filter_baskets_by_size(B.build_baskets(links, "exec_path", ["library"]), more_than)
+    return rules.mine_rules(baskets, min_support, min_confidence).rules
+
+
 def field_executable_rules(spark: SparkSession, data_dir: str, min_support: float = 0.1,
                            min_confidence: float = 0.2) -> DataFrame:
     """Executables used together within a field of science, one basket per field."""

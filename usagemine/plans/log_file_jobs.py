@@ -44,16 +44,18 @@ def scan_json_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return launch_logs.register_logs(parsed_lines(spark, data_dir))
 
 
-def json_line_rejects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def json_line_rejects(spark: SparkSession, data_dir: str, out: str | None = None,
+                      mode: str = sinks.ERROR_IF_EXISTS) -> DataFrame:
     """Lines that are not one JSON object, written to a quarantine folder and read back."""
     path = out or f"{work_dir(spark, 'quarantine')}/launch_lines"
-    launch_logs.json_line_rejects(parsed_lines(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    launch_logs.json_line_rejects(parsed_lines(spark, data_dir)).write.mode(mode).parquet(path)
     return spark.read.parquet(path)
 
 
 def exec_log_rules_job(spark: SparkSession, data_dir: str, key: str = "exec_path",
                        items=("exec_path", "field_of_science"), more_than: int = 2,
-                       min_support: float = 1.0, min_confidence: float = 1.0, out: str | None = None) -> DataFrame:
+                       min_support: float = 1.0, min_confidence: float = 1.0, out: str | None = None,
+                       mode: str = sinks.ERROR_IF_EXISTS) -> DataFrame:
     """Raw log lines to rules among executables and fields of science, plus a PMML model.
 
     The known-executable launches are profiled (row count and columns, written
@@ -61,19 +63,19 @@ def exec_log_rules_job(spark: SparkSession, data_dir: str, key: str = "exec_path
     """
     base = out or work_dir(spark, "exec_log_rules")
     known = filters.filter_known_executables(log_launches(spark, data_dir))
-    profile.table_profile(known).write.mode("errorifexists").parquet(f"{base}/profile")
+    profile.table_profile(known).write.mode(mode).parquet(f"{base}/profile")
     baskets = B.filter_baskets_by_size(B.build_baskets(known, key, list(items)), more_than)
     result = rules.mine_rules(baskets, min_support, min_confidence)
-    sinks.export_rules_pmml(result, f"{base}/rules.pmml")
+    sinks.export_rules_pmml(result, f"{base}/rules.pmml", mode)
     return result.rules
 
 
 def exec_log_matrix_job(spark: SparkSession, data_dir: str, row: str = "exec_path", col: str = "exec_path",
-                        out: str | None = None) -> DataFrame:
+                        out: str | None = None, mode: str = sinks.ERROR_IF_EXISTS) -> DataFrame:
     """Raw log lines to a dense count matrix of two attributes, also written as TSV."""
     known = filters.filter_known_executables(log_launches(spark, data_dir))
     matrix = usage.distribution_matrix(known, row, col)
-    sinks.export_matrix_tsv(matrix, out or work_dir(spark, "exec_log_matrix"))
+    sinks.export_matrix_tsv(matrix, out or work_dir(spark, "exec_log_matrix"), mode)
     return matrix
 
 

@@ -22,11 +22,15 @@ ERROR_IF_EXISTS = "errorifexists"
 
 
 def export_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = ERROR_IF_EXISTS) -> None:
-    """Save ``df`` as Parquet, optionally partitioned into folders by columns."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Save ``df`` as Parquet, optionally partitioned into folders by columns.
+
+    Folder names cannot hold every value of every type, so folders are named by copies
+    of the columns (``by_<name>``) and the files keep the originals;
+    :func:`usagemine.sources.tables.scan_parquet` leaves the copies out.
+    """
+    copies = {f"by_{c}": F.col(c) for c in partition_by}
+    writer = df.withColumns(copies).write.mode(mode) if copies else df.write.mode(mode)
+    (writer.partitionBy(*copies) if copies else writer).parquet(path)
 
 
 def export_aggregate(df: DataFrame, out: str, mode: str = ERROR_IF_EXISTS) -> DataFrame:
@@ -45,7 +49,7 @@ def export_aggregate(df: DataFrame, out: str, mode: str = ERROR_IF_EXISTS) -> Da
         else F.col(f.name)
         for f in saved.schema.fields
     ])
-    flat.write.mode(mode).option("header", "true").csv(f"{out}_csv")
+    flat.write.mode(mode).options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{out}_csv")
     return saved
 
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from usagemine.functions.jobtext import host_names, module_tokens, trim_ws
+from usagemine.functions.strict_json import one_json_object
 from usagemine.sources.schemas import (
-    CORRUPT_COLUMN,
     ENVELOPE_SCHEMA,
     JOB_DATE_FIELDS,
     JOB_FIELDS,
@@ -29,10 +29,6 @@ from usagemine.sources.schemas import (
 _NUMBER = r"^-?[0-9]+$"
 
 
-def _parsed_body(body: Column) -> Column:
-    return F.from_json(body, ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-
-
 REJECT_REASON = "body is not a JSON object with a records list"
 
 
@@ -45,8 +41,8 @@ def unnest_envelopes(envelopes: DataFrame) -> DataFrame:
     and too costly for Catalyst to copy), and the explode is an outer one so no
     filter below it repeats the parse.
     """
-    parsed = envelopes.select("source_file", _parsed_body(F.col("body")).alias("_j"))
-    bad = F.col("_j").isNull() | F.col(f"_j.{CORRUPT_COLUMN}").isNotNull() | F.col("_j.records").isNull()
+    parsed = envelopes.select("source_file", one_json_object(F.col("body"), ENVELOPE_SCHEMA).alias("_j"))
+    bad = F.col("_j.records").isNull()
     return parsed.select("source_file", bad.alias("bad_body"),
                          F.posexplode_outer("_j.records").alias("rec_no", "fields"))
 
@@ -57,13 +53,10 @@ def envelope_rejects(envelopes: DataFrame, unnested: DataFrame | None = None) ->
     return rows.where(F.col("bad_body")).select("source_file", F.lit(REJECT_REASON).alias("reason"))
 
 
-def records_of(unnested: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """The records of :func:`unnest_envelopes`, spread over tasks by ``(source_file, rec_no)``."""
-    recs = (unnested.where(F.col("rec_no").isNotNull())
+def records_of(unnested: DataFrame) -> DataFrame:
+    """The records of :func:`unnest_envelopes`, in the tasks that read their files."""
+    return (unnested.where(F.col("rec_no").isNotNull())
             .select("source_file", F.col("rec_no").cast("int").alias("rec_no"), "fields"))
-    if num_partitions is None:
-        return recs.repartition("source_file", "rec_no")
-    return recs.repartition(num_partitions, "source_file", "rec_no")
 
 
 def scan_job_envelopes(envelopes: DataFrame, num_partitions: int | None = None) -> DataFrame:
@@ -75,7 +68,10 @@ def scan_job_envelopes(envelopes: DataFrame, num_partitions: int | None = None)
     ``(source_file, rec_no)`` so that decoding large export files is spread over
     many tasks instead of one task per file.
     """
-    return records_of(unnest_envelopes(envelopes), num_partitions)
+    records = records_of(unnest_envelopes(envelopes))
+    if num_partitions is None:
+        return records.repartition("source_file", "rec_no")
+    return records.repartition(num_partitions, "source_file", "rec_no")
 
 
 def _field_text(i: int) -> Column:
@@ -138,6 +134,10 @@ def job_record_rejects(records: DataFrame) -> DataFrame:
             .where(F.col("first_bad_field").isNotNull()))
 
 
-def decode_envelopes(envelopes: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Shortcut: unnest and decode export files into the typed job table."""
-    return decode_job_records(scan_job_envelopes(envelopes, num_partitions))
+def decode_envelopes(envelopes: DataFrame) -> DataFrame:
+    """Unnest and decode export files into the typed job table.
+
+    Records are decoded where their file is read, so reports can sum them before
+    anything is shuffled.
+    """
+    return decode_job_records(records_of(unnest_envelopes(envelopes)))

@@ -1,7 +1,6 @@
 """Execution logs: JSON-lines files with one program launch per line.
 
-Raw log lines are parsed with the fixed launch schema by ``from_json`` in
-permissive mode.  A line that is not exactly one JSON object (cut off
+Raw log lines are parsed with the fixed launch schema.  A line that is not exactly one JSON object (cut off
 mid-record, comment text, an array or a bare value) becomes a corrupt-record
 row: ``_corrupt_record`` holds its text and all launch columns are null.  Lines
 holding only white space are skipped.  Parsing is a per-row expression, so it is
@@ -16,11 +15,14 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from usagemine.functions.jobtext import WHITESPACE
+from usagemine.functions.strict_json import one_json_object
 from usagemine.sources.schemas import CORRUPT_COLUMN, LAUNCH_COLUMNS, LAUNCH_SCHEMA
 
 LOGS_VIEW = "Logs"
 
-_PARSE_SCHEMA = T.StructType(LAUNCH_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+# Scalars are read as text and cast one by one, so a bad value nulls only itself.
+_PARSE_SCHEMA = T.StructType([f if isinstance(f.dataType, T.ArrayType) else T.StructField(f.name, T.StringType())
+                              for f in LAUNCH_SCHEMA.fields])
 
 
 def is_blank(line: Column) -> Column:
@@ -33,22 +35,25 @@ def parse_launch_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     Every column of ``lines`` other than ``line_col`` is carried through (file
     name and line number, typically).  The result has those columns, then
-    ``_corrupt_record``, then the 17 launch columns.  The JSON parser accepts
-    trailing text after a complete object, so a line must also end in ``}``
-    (after trailing white space) to count as one object.
+    ``_corrupt_record``, then the 17 launch columns.  A value that does not fit its
+    column is null; a whole number may be written with a fraction of zero.
     """
     carried = [c for c in lines.columns if c != line_col]
     line = F.col(line_col)
-    parsed = F.from_json(line, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    rows = lines.where(~is_blank(line)).select(*carried, line.alias("_line"), parsed.alias("_j"))
-    ok = F.col("_j").getField(CORRUPT_COLUMN).isNull() & F.rtrim(F.col("_line"), F.lit(WHITESPACE)).endswith("}")
+    rows = lines.where(~is_blank(line)).select(*carried, line.alias("_line"), one_json_object(line, _PARSE_SCHEMA).alias("_j"))
     return rows.select(
         *carried,
-        F.when(ok, F.lit(None).cast("string")).otherwise(F.col("_line")).alias(CORRUPT_COLUMN),
-        *[F.when(ok, F.col("_j").getField(c)).alias(c) for c in LAUNCH_COLUMNS],
+        F.when(F.col("_j").isNull(), F.col("_line")).alias(CORRUPT_COLUMN),
+        *[_typed(F.col("_j").getField(f.name), f.dataType).alias(f.name) for f in LAUNCH_SCHEMA.fields],
     )
 
 
+def _typed(value: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.LongType):
+        return F.coalesce(value.try_cast(dtype), F.regexp_extract(value, r"^(-?[0-9]+)\.0+$", 1).try_cast(dtype))
+    return value.try_cast(dtype) if isinstance(dtype, T.DoubleType) else value
+
+
 def parsed_launches(parsed: DataFrame) -> DataFrame:
     """The well-formed rows of :func:`parse_launch_lines`, without the corrupt column."""
     return parsed.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)

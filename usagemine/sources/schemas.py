@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 
 CORRUPT_COLUMN = "_corrupt_record"
 
+# How JSON text is read: only what the JSON standard allows.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 LINK_TYPE = T.ArrayType(T.StructType([
     T.StructField("module", T.StringType()),
     T.StructField("path", T.StringType()),
@@ -71,7 +74,4 @@ JOB_REQUIRED_FIELDS = ("submit_date", "end_date", "hostlist", "script")
 # Column order of the decoded job table.
 JOB_TABLE_COLUMNS = ["source_file", "rec_no", *JOB_FIELD_NAMES, "hostlist_array", "module_array"]
 
-ENVELOPE_SCHEMA = T.StructType([
-    T.StructField("records", T.ArrayType(T.ArrayType(T.StringType()))),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
-])
+ENVELOPE_SCHEMA = T.StructType([T.StructField("records", T.ArrayType(T.ArrayType(T.StringType())))])

@@ -55,19 +55,19 @@ def scan_sql_dump(lines: DataFrame, schema: T.StructType, line_col: str = "line"
     A comma inside quotes is data; ``NULL`` (quoted or not) and an unquoted empty
     field are null, while ``''`` is the empty string.  Missing trailing fields
     are null and extra fields are ignored.  Columns of ``lines`` other than
-    ``line_col`` (file name, line number) are carried in front.
+    ``line_col`` (file name, line number) are carried in front.  A backslash stands
+    for the character behind it.
     """
     carried = [c for c in lines.columns if c != line_col]
-    parsed = F.from_csv(F.col(line_col), schema.simpleString(), DUMP_CSV_OPTIONS)
+    # the CSV parser resolves escaped quotes and backslashes only
+    plain = F.regexp_replace(F.col(line_col), r"(?<!\\)((?:\\\\)*)\\([^'\\])", "$1$2")
+    parsed = F.from_csv(plain, schema.simpleString(), DUMP_CSV_OPTIONS)
     return lines.select(*carried, parsed.alias("_r")).select(*carried, *[F.col("_r").getField(f.name).alias(f.name) for f in schema.fields])
 
 
 def read_sql_dump(spark, path: str, schema: T.StructType) -> DataFrame:
     """Read dump files from ``path`` with the column schema built from the listing."""
-    reader = spark.read.schema(schema)
-    for k, v in DUMP_CSV_OPTIONS.items():
-        reader = reader.option(k, v)
-    return reader.csv(path)
+    return scan_sql_dump(spark.read.text(path).withColumnRenamed("value", "line").where("line != ''"), schema)
 
 
 def drop_incomplete(rows: DataFrame, required: Sequence[str] = DUMP_MARKER_COLUMNS) -> DataFrame:

@@ -22,5 +22,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Load a previously exported table (for example the decoded job table)."""
-    return spark.read.parquet(path)
+    """Load a previously exported table (for example the decoded job table), without the columns that name its folders."""
+    table = spark.read.parquet(path)
+    return table.drop(*[f"by_{c}" for c in table.columns])

@@ -72,6 +72,9 @@ def _start_totals(frame: DataFrame, out: str, checkpoint: str, available_now: bo
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("errorifexists").parquet(f"{out}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"))
+        # written last: a batch listed here has all its change rows
+        (batch.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias("finished"))
+         .write.mode("append").parquet(f"{out}/finished"))
 
     writer = (frame.writeStream.outputMode("update").foreachBatch(write_changes)
               .option("checkpointLocation", checkpoint))
@@ -120,34 +123,38 @@ def compact_totals(spark: SparkSession, out: str, keys: Sequence[str]) -> int:
 
     Nothing is deleted: later reads start from the snapshot and skip the
     folders of the batches it covers.  Safe to run while the stream runs, since
-    only batches up to the chosen id are folded in.
+    only batches whose rows are all written are folded in.
     """
-    changes = spark.read.option("basePath", out).parquet(f"{out}/batch_id=*/attempt=*")
-    upto = int(changes.agg(F.max("batch_id")).first()[0])
+    upto = int(spark.read.parquet(f"{out}/finished").agg(F.max("finished")).first()[0])
     _totals(spark, out, keys, upto).write.mode("errorifexists").parquet(
         f"{out}/snapshot/upto={upto}/attempt={uuid.uuid4().hex}")
     return upto
 
 
 def start_group_usage(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True,
-                      interval: str = "1 minute", max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      interval: str = "1 minute", max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Running CPU, wall-time and memory totals per group and queue from export files.
 
-    Files that are not valid JSON add nothing (they are listed by
-    :func:`usagemine.sources.envelopes.envelope_rejects`).
+    Files that are not valid JSON add nothing to the totals; a second stream lists them
+    in ``<out>/rejected_files``.  Returns both queries.
     """
     files = _file_stream(spark, landing, max_files_per_trigger).withColumnRenamed("value", "body")
-    jobs = env.decode_job_records(env.scan_job_envelopes(files))
+    rejects = (env.envelope_rejects(files).writeStream.format("parquet").outputMode("append")
+               .option("path", f"{out}/rejected_files").option("checkpointLocation", f"{checkpoint}/rejects"))
+    jobs = env.decode_envelopes(files)
     totals = (jobs.groupBy("groupname", "queue")
               .agg(*[F.sum(m).alias(f"sum_{m}") for m in USAGE_MEASURES], F.count(F.lit(1)).alias("size")))
-    return _start_totals(totals, out, checkpoint, available_now, interval)
+    return [_start_totals(totals, out, f"{checkpoint}/totals", available_now, interval), _trigger(rejects, available_now, interval).start()]
 
 
 def start_field_executable_counts(spark: SparkSession, landing: str, out: str, checkpoint: str,
                                   available_now: bool = True, interval: str = "1 minute",
-                                  max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running launch counts per (field of science, executable) label pair from launch files."""
-    launches = spark.readStream.schema(LAUNCH_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger or 1000).parquet(landing)
+    reader = spark.readStream.schema(LAUNCH_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    launches = reader.parquet(landing)
     known = filter_known_executables(launches)
     counts = (known.select(column_label(known, "field_of_science").alias("row_label"),
                            column_label(known, "exec_path").alias("col_label"))
