@@ -160,8 +160,8 @@ def frequent_event_patterns(events: DataFrame, min_support: float, max_len: int)
       three or more items the pattern without its first item must be frequent);
     * the next occurrence is a running ``last`` over one key's events of one
       item in one range of positions, with the candidates merged in; where that
-      range has none left, it is the first in a later range, from a table with
-      one row per key, item and range;
+      range has none left, it is the first in a later range, from a list with
+      one entry per range;
     * each level's frequent patterns and kept ``(key, P, end)`` rows are
       checkpointed to the shared folder.
     """
@@ -169,33 +169,31 @@ def frequent_event_patterns(events: DataFrame, min_support: float, max_len: int)
     try:
         n = ev.select("key").distinct().count()
         min_count = math.ceil(min_support * n)
-        bounds = ev.groupBy("key", "item").agg(F.min("pos").alias("end"), F.max("pos").alias("last"))
+        ranges = (ev.groupBy("key", "item", F.shiftright("pos", POSITION_BITS).alias("_range"))
+                  .agg(F.min("pos").alias("first"), F.max("pos").alias("last")))
+        bounds = ranges.groupBy("key", "item").agg(F.min("first").alias("end"), F.max("last").alias("last"),
+                                                   F.collect_list("first").alias("firsts"))
         items = bounds.groupBy("item").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
         key_items = materialize(bounds.join(items.select("item"), "item"))
         frequent_ev = ev.join(items.select("item"), "item").select("key", "item", "pos")
         results = [materialize(items.select(F.array("item").alias("pattern"), "freq"))]
         level = key_items.select("key", F.array("item").alias("pattern"), "end")
         for k in range(2, max_len + 1):
-            probes = (level.join(key_items.select("key", F.col("item").alias("y"), "last"), "key")
+            probes = (level.join(key_items.select("key", F.col("item").alias("y"), "last", "firsts"), "key")
                       .where(F.col("last") > F.col("end")))
             if k >= 3:
                 prior = results[-1].select(F.col("pattern").alias("_suffix"))
                 suffix = F.concat(F.slice("pattern", 2, k - 2), F.array("y"))
                 probes = probes.join(prior, suffix == F.col("_suffix"), "left_semi")
-            merged = (probes.select("key", F.col("y").alias("item"), F.col("end").alias("pos"), "pattern",
+            later = F.array_min(F.filter("firsts", lambda p: F.shiftright(p, POSITION_BITS) > F.shiftright("end", POSITION_BITS)))
+            merged = (probes.select("key", F.col("y").alias("item"), F.col("end").alias("pos"), "pattern", later.alias("_later"),
                                     F.lit(1).alias("_probe"))
-                      .unionByName(frequent_ev.select("key", "item", "pos", F.lit(None).cast("array<string>").alias("pattern"),
-                                                      F.lit(0).alias("_probe"))))
-            merged = merged.withColumn("_range", F.shiftright("pos", POSITION_BITS))
+                      .unionByName(frequent_ev.select("key", "item", "pos", F.lit(0).alias("_probe")), allowMissingColumns=True)
+                      .withColumn("_range", F.shiftright("pos", POSITION_BITS)))
             w = (Window.partitionBy("key", "item", "_range").orderBy(F.col("pos").desc(), F.col("_probe").desc())
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
             event_pos = F.when(F.col("_probe") == 0, F.col("pos"))
-            beyond = (Window.partitionBy("key", "item").orderBy(F.col("_range").desc())
-                      .rowsBetween(Window.unboundedPreceding, -1))
-            later = (merged.groupBy("key", "item", "_range").agg(F.min(event_pos).alias("_first"))
-                     .select("key", "item", "_range", F.last("_first", ignorenulls=True).over(beyond).alias("_later")))
             extended = (merged.withColumn("_next", F.last(event_pos, ignorenulls=True).over(w)).where(F.col("_probe") == 1)
-                        .join(later, ["key", "item", "_range"])
                         .select("key", F.concat("pattern", F.array("item")).alias("pattern"),
                                 F.coalesce("_next", "_later").alias("end")))
             extended = extended.persist(StorageLevel.MEMORY_AND_DISK)
