@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -43,6 +43,11 @@ def word_inputs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return whole, np.concatenate(grams).astype(np.int64)[order], np.searchsorted(owner[order], np.arange(len(words)))
 
 
+def input_parts(words: list[bytes], size: int = 20_000) -> Iterator[tuple]:
+    """:func:`word_inputs` of ``size`` words at a time, which bounds the memory that their vectors take."""
+    return (word_inputs(words[at:at + size]) for at in range(0, len(words), size))
+
+
 def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, first word and number of words of all windows over documents laid end to end."""
     count = np.where(lengths > 0, np.maximum(-(-(lengths - WINDOW) // STRIDE), 0) + 1, 0)
@@ -82,6 +87,11 @@ class ToxicityNet:
         """What each word adds to the gates of either direction."""
         return {way: vectors @ self.weights[f"in_{way}"] + self.weights[f"in_bias_{way}"] for way in "fb"}
 
+    def gates_of(self, parts: Iterable[tuple]) -> dict[str, np.ndarray]:
+        """:meth:`gates` of many words, given as inputs of a bounded number of words each."""
+        found = [self.gates(self.embed(inputs)) for inputs in parts]
+        return {way: np.concatenate([f[way] for f in found]) for way in "fb"}
+
     def run(self, gates: dict[str, np.ndarray], ids: np.ndarray, inside: np.ndarray, keep: bool = False) -> tuple[np.ndarray, dict]:
         """Logits of windows of word numbers; ``inside`` is false where a window has no word.
 
@@ -176,12 +186,12 @@ def train(texts: list[str], toxic: list[int], steps: int = 330, batch: int = 256
     """
     net, reader, rng = ToxicityNet(seed), WindowReader(), np.random.default_rng(seed)
     doc, ids, inside, words = reader.read(texts)
-    every = word_inputs(words)
+    every = list(input_parts(words))
     truth, held = np.array(toxic, np.float32)[doc], doc % 5 == 0
     mean, spread = ({k: np.zeros_like(v) for k, v in net.weights.items()} for _ in range(2))
 
     def best_windows() -> tuple[np.ndarray, np.ndarray]:
-        gates = net.gates(net.embed(every))
+        gates = net.gates_of(every)
         scores = np.concatenate([net.run(gates, ids[a:a + 1024], inside[a:a + 1024])[0] for a in range(0, len(ids), 1024)])
         best = np.lexsort((-scores, doc))[np.unique(doc, return_index=True)[1]]
         return best, scores[best]
@@ -260,7 +270,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 1000,
                         reader, gates = WindowReader(), {way: g[:0] for way, g in gates.items()}
                     doc, ids, inside, new = reader.read(part["text"].to_pylist())
                     if new:
-                        fresh = net.gates(net.embed(word_inputs(new)))
+                        fresh = net.gates_of(input_parts(new))
                         gates = {way: np.concatenate([gates[way], fresh[way]]) for way in "fb"}
                     for a in range(0, len(ids), 1024):
                         np.maximum.at(best, doc[a:a + 1024], net.run(gates, ids[a:a + 1024], inside[a:a + 1024])[0])
