@@ -274,7 +274,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 1000,
                         gates = {way: np.concatenate([gates[way], fresh[way]]) for way in "fb"}
                     for a in range(0, len(ids), 1024):
                         np.maximum.at(best, doc[a:a + 1024], net.run(gates, ids[a:a + 1024], inside[a:a + 1024])[0])
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(1 / (1 + np.exp(-np.clip(best, -700, 700))))], ["doc_id", "score"])
+                score = np.where(np.isinf(best), 0.0, 1 / (1 + np.exp(-np.clip(best, -700, 700))))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(score)], ["doc_id", "score"])
 
     asked = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return asked.mapInArrow(rows, f"doc_id {asked.schema['doc_id'].dataType.simpleString()}, score double")
