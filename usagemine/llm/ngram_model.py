@@ -55,10 +55,20 @@ class Block:
             hashes.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
             lengths.append(len(words))
         stream = np.concatenate(hashes)
-        words, word = np.unique(stream, return_inverse=True)
+        del known, hashes
+        words, word = _numbered(stream)
         before = np.roll(word, 1)  # the last position holds an end token
-        pairs, pair = np.unique(words[before] * np.uint64(0x9E3779B97F4A7C15) + stream, return_inverse=True)
-        return cls(np.cumsum(lengths), words, word, pairs, pair, before)
+        keys = words[before]
+        keys *= np.uint64(0x9E3779B97F4A7C15)
+        keys += stream
+        del stream
+        return cls(np.cumsum(lengths), words, word, *_numbered(keys), before)
+
+
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, ascending, and the number of the one at each position."""
+    distinct, at = np.unique(keys, return_inverse=True)
+    return distinct, at.astype(np.int32)
 
 
 def _pack(keys: np.ndarray) -> bytes:
@@ -130,7 +140,7 @@ class BackoffAutomaton:
         return np.where(np.isnan(taken), self.fail[block.before] + self.root[block.word], taken)
 
 
-def score_texts(docs: DataFrame, held_out: Column, prior: float = 200.0, block_bytes: int = 20_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, prior: float = 200.0, block_bytes: int = 8_000_000) -> DataFrame:
     """Log10 probability of every whole text, learning from the texts that are not held out.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased; each text
