@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from usagemine.functions import host_core_pairs, host_names, label, module_tokens, row_items
+from usagemine.functions import host_core_pairs, host_core_rows, host_names, label, module_tokens, row_items
 from usagemine.plans import job_jobs
 
 LINK = T.ArrayType(T.StructType([T.StructField("module", T.StringType()), T.StructField("path", T.StringType())]))
@@ -115,6 +115,14 @@ HOST_CASES = [
 ]
 
 
+def test_long_core_ranges_are_listed_in_blocks(spark):
+    # made-up host lists: a mistyped range and one that ends with a block
+    df = spark.createDataFrame([(1, "thin3/0-2999999,7"), (2, "fat2/3-12"), (3, None), (4, "fat2/2147483646-2147483647")], "job int, hostlist string")
+    rows = host_core_rows(df, ["job"], block=5)
+    got = {r[0]: tuple(r)[1:] for r in rows.groupBy("job").agg(F.count("core"), F.min("core"), F.max("core"), F.countDistinct("core")).collect()}
+    assert got == {1: (3_000_001, 0, 2_999_999, 3_000_000), 2: (10, 3, 12, 10), 4: (2, 2**31 - 2, 2**31 - 1, 2)}
+
+
 def test_host_list_cases(spark):
     df = spark.createDataFrame([(h,) for h, _, _ in HOST_CASES], "h string")
     got = df.select(host_names(F.col("h")).alias("hosts"), host_core_pairs(F.col("h")).alias("cores")).collect()

@@ -50,6 +50,23 @@ def test_matrix_tsv_lines(spark, tmp_path):
     assert got == [(1, "name\tA.OUT\ta.out\tnull"), (2, "null\t0\t0\t1"), (3, "r\t1\t2\t0")]
 
 
+def test_matrix_in_parts_keeps_its_line_order(spark, tmp_path):
+    pairs = spark.range(300).selectExpr("concat('r', id) AS r", "concat('c', id % 3) AS c")
+    matrix = distribution_matrix(pairs, "r", "c")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        parts = export_matrix_tsv(matrix, str(tmp_path / "parts"))
+        whole = export_matrix_tsv(matrix, str(tmp_path / "whole"), one_file=True)
+    finally:
+        spark.conf.set(coalesce, before)
+    count = {n: len([f for f in os.listdir(tmp_path / n) if f.startswith("part-")]) for n in ("parts", "whole")}
+    assert count["parts"] > 1 == count["whole"]
+    got = sorted(map(tuple, parts.collect()))
+    assert got == sorted(map(tuple, whole.collect())) and [n for n, _ in got] == list(range(1, 302))
+
+
 def test_aggregate_report_round_trip(spark, tmp_path):
     df = spark.createDataFrame([("g", "q", 1), ("g", None, None), (None, "q", 3)], "g string, q string, cput long")
     result = usage_by_keys(df, ["g", "q"], ["cput"])

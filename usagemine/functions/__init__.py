@@ -1,6 +1,6 @@
 """Column expressions: labels and items for mining, job-script and host-list parsing."""
 
-from usagemine.functions.jobtext import host_core_pairs, host_names, module_tokens, trim_ws
+from usagemine.functions.jobtext import host_core_pairs, host_core_rows, host_names, module_tokens, trim_ws
 from usagemine.functions.labels import (
     NULL_LABEL,
     category_labels,
@@ -15,6 +15,7 @@ __all__ = [
     "category_labels",
     "column_label",
     "host_core_pairs",
+    "host_core_rows",
     "host_names",
     "item_array",
     "label",

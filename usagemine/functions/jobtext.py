@@ -11,7 +11,9 @@ parsing runs in the JVM next to the scan instead of in a Python worker.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters treated as white space when trimming fields: the ASCII spaces, tabs,
@@ -54,30 +56,47 @@ def host_names(hostlist: Column) -> Column:
     return F.filter(names, lambda h: h != F.lit(""))
 
 
-def host_core_pairs(hostlist: Column) -> Column:
-    """Array of ``struct(host, core)``, one per core a host list names.
+def host_core_ranges(hostlist: Column) -> Column:
+    """Array of ``struct(host, lo, hi)``, one per item of the core lists in a host list.
 
     A piece is ``host/cores`` with a non-empty host; ``cores`` is a comma list of
     items ``n`` or ``lo-hi`` (digits only, ``lo <= hi``).  Pieces without ``/``,
     malformed items and descending ranges give nothing; the other items of the
     same piece still count.  Repeats are kept.
     """
-    def piece_pairs(piece: Column) -> Column:
+    def piece_ranges(piece: Column) -> Column:
         slash = F.instr(piece, "/")
         host = F.substring_index(piece, "/", 1)
-        cores_text = F.substring(piece, slash + 1, F.length(piece))
+        items = F.split(F.substring(piece, slash + 1, F.length(piece)), ",")
 
-        def item_cores(item: Column) -> Column:
-            lo_txt = F.regexp_extract(item, r"^([0-9]+)(?:-([0-9]+))?$", 1)
-            hi_txt = F.regexp_extract(item, r"^([0-9]+)(?:-([0-9]+))?$", 2)
+        def item_range(item: Column) -> Column:
+            lo_txt, hi_txt = (F.regexp_extract(item, r"^([0-9]+)(?:-([0-9]+))?$", group) for group in (1, 2))
             lo = lo_txt.try_cast("int")
             hi = F.when(hi_txt == "", lo).otherwise(hi_txt.try_cast("int"))
-            ok = (lo_txt != "") & lo.isNotNull() & hi.isNotNull() & (lo <= hi)
-            return F.when(ok, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
+            return F.struct(host.alias("host"), lo.alias("lo"), hi.alias("hi"))
+
+        return F.filter(F.transform(items, item_range), lambda r: (slash > 0) & (r["host"] != "") & (r["lo"] <= r["hi"]))
 
-        cores = F.flatten(F.transform(F.split(cores_text, ","), item_cores))
-        valid = (slash > 0) & (host != "")
-        return F.when(valid, F.transform(cores, lambda c: F.struct(host.alias("host"), c.alias("core")))) \
-            .otherwise(F.array().cast("array<struct<host:string,core:int>>"))
+    return F.flatten(F.transform(F.split(hostlist, "[+]"), piece_ranges))
+
+
+def host_core_pairs(hostlist: Column) -> Column:
+    """Array of ``struct(host, core)``, one per core of :func:`host_core_ranges`.
 
-    return F.flatten(F.transform(F.split(hostlist, "[+]"), piece_pairs))
+    The array holds every core; :func:`host_core_rows` has no such row.
+    """
+    return F.flatten(F.transform(host_core_ranges(hostlist), lambda r: F.transform(
+        F.sequence(r["lo"], r["hi"]), lambda core: F.struct(r["host"].alias("host"), core.alias("core")))))
+
+
+def host_core_rows(df: DataFrame, carry: Sequence[str], hostlist: str = "hostlist", block: int = 10_000) -> DataFrame:
+    """One row per core a host list names: the columns ``carry``, then ``host`` and ``core``.
+
+    Ranges are cut into blocks of ``block`` cores before they are listed, so a
+    mistyped range such as ``0-999999999`` never becomes one huge array.
+    """
+    ranges = df.select(*carry, F.inline(host_core_ranges(F.col(hostlist))))
+    starts = F.sequence(F.col("lo").cast("long"), F.col("hi").cast("long"), F.lit(block).cast("long"))
+    blocks = ranges.select(*carry, "host", "hi", F.explode(starts).alias("_at"))
+    last = F.least(F.col("_at") + (block - 1), F.col("hi").cast("long"))
+    return blocks.select(*carry, "host", F.explode(F.sequence(F.col("_at").cast("int"), last.cast("int"))).alias("core"))

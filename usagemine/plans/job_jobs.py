@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagemine.config import work_dir
-from usagemine.functions.jobtext import host_core_pairs
+from usagemine.functions.jobtext import host_core_rows
 from usagemine.operators import baskets as B
 from usagemine.operators import filters, profile, rules, sequences, usage
 from usagemine.plans.pattern_sql import patterns_up_to_sql
@@ -110,7 +110,7 @@ def job_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(source_file, rec_no, jobid, host, core)``: one row per core a job's host list names."""
     jobs = job_table(spark, data_dir).where(F.col("hostlist").isNotNull())
-    return jobs.select("source_file", "rec_no", "jobid", F.inline(host_core_pairs(F.col("hostlist"))))
+    return host_core_rows(jobs, ["source_file", "rec_no", "jobid"])
 
 
 # ----------------------------------------------------------------- usage ---

@@ -2,9 +2,8 @@
 
 Every writer takes a ``mode`` that defaults to ``errorifexists`` (an existing
 path is an error, never silently replaced) and lets Spark raise on write
-failures.  Executors write their own partitions; only the two single-document
-formats (the matrix text and the PMML file) are gathered into one partition,
-and their size is bounded by the matrix labels or the rule set, not by the input.
+failures.  Executors write their own partitions; a matrix or PMML document is
+gathered into one partition only where a single file is asked for.
 """
 
 from __future__ import annotations
@@ -14,9 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from usagemine.operators.rules import MiningResult, rule_catalog
 from usagemine.operators.usage import matrix_lines
+from usagemine.sources.launch_logs import read_log_files
 
 ERROR_IF_EXISTS = "errorifexists"
 
@@ -54,26 +55,27 @@ def export_aggregate(df: DataFrame, out: str, mode: str = ERROR_IF_EXISTS) -> Da
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_no, line)`` of a single-document text output, line numbers from 1."""
-    files = spark.read.text(path, wholetext=True).where(F.length("value") > 0)
-    pieces = F.split(F.regexp_replace("value", "\n$", ""), "\n")
-    return files.select(F.posexplode(pieces).alias("pos", "line")).select(
-        (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    """``(line_no, line)`` of a text document, numbered from 1 over its parts in the order of their names."""
+    lines = read_log_files(spark, path)
+    parts = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("_count"))
+    before = parts.select("source_file", (F.sum("_count").over(Window.orderBy("source_file")) - F.col("_count")).alias("_before"))
+    return lines.join(before, "source_file").select((F.col("line_no") + F.col("_before")).alias("line_no"), "line")
 
 
-def _write_single_text(lines: DataFrame, order: Sequence[str], path: str, mode: str) -> None:
-    (lines.repartition(1).sortWithinPartitions(*order)
-     .select("line").write.mode(mode).text(path))
+def _write_lines(lines: DataFrame, order: Sequence[str], path: str, mode: str, one_file: bool) -> None:
+    ordered = lines.repartition(1).sortWithinPartitions(*order) if one_file else lines.orderBy(*order)
+    ordered.select("line").write.mode(mode).text(path)
 
 
-def export_matrix_tsv(matrix: DataFrame, path: str, mode: str = ERROR_IF_EXISTS) -> DataFrame:
-    """Write a long-form dense matrix as one tab-separated text file with a header row.
+def export_matrix_tsv(matrix: DataFrame, path: str, mode: str = ERROR_IF_EXISTS, one_file: bool = False) -> DataFrame:
+    """Write a long-form dense matrix as tab-separated text with a header row.
 
     Header: ``name`` then the column labels ascending; then one line per row
-    label ascending with its counts in header order.  Returns the written lines
-    read back as ``(line_no, line)``.
+    label ascending with its counts in header order.  A large matrix is written in
+    parts, which follow each other in the order of their names, unless ``one_file``
+    is asked for.  Returns the written lines read back as ``(line_no, line)``.
     """
-    _write_single_text(matrix_lines(matrix), ["part", "sort_key"], path, mode)
+    _write_lines(matrix_lines(matrix), ["part", "sort_key"], path, mode, one_file)
     return read_text_lines(matrix.sparkSession, path)
 
 
@@ -113,12 +115,13 @@ def _pmml_prologue(n: int, min_support: float, min_confidence: float, counts: di
     ]
 
 
-def export_rules_pmml(result: MiningResult, path: str, mode: str = ERROR_IF_EXISTS) -> None:
+def export_rules_pmml(result: MiningResult, path: str, mode: str = ERROR_IF_EXISTS, one_file: bool = True) -> None:
     """Write mined rules as one PMML 4.1 association-model document.
 
     Items, itemsets and rules are numbered as in :func:`rule_catalog`; text is
     XML-escaped; the model's counts equal what is written.  The document's lines
-    are built as DataFrame rows and written by a single task in order.
+    are built as DataFrame rows and written in order: by a single task, since other
+    programs read one file, or without ``one_file`` in parts to be joined by name.
     """
     spark = result.rules.sparkSession
     catalog = rule_catalog(result.rules).persist()
@@ -149,7 +152,7 @@ def export_rules_pmml(result: MiningResult, path: str, mode: str = ERROR_IF_EXIS
                      _attr("antecedent", F.col("antecedent_id").cast("string")),
                      _attr("consequent", F.col("consequent_id").cast("string")), F.lit("/>")).alias("line"))
         lines = head.unionByName(item_lines).unionByName(itemset_lines).unionByName(rule_lines).unionByName(tail)
-        _write_single_text(lines, ["part", "id"], path, mode)
+        _write_lines(lines, ["part", "id"], path, mode, one_file)
     finally:
         catalog.unpersist()
 
