@@ -75,6 +75,17 @@ def test_basket_dedup_and_size(spark):
     assert filter_baskets_by_size(b, 2).count() == 1 and filter_baskets_by_size(b, 3).count() == 0
 
 
+@pytest.mark.parametrize("key", ["name", "number"])
+def test_baskets_without_nulls(spark, key):
+    df = spark.createDataFrame(
+        [("1", 1, "x", ["a", None]), ("1", 1, None, None), ("2", 2, None, []), (None, None, "y", ["b"]), ("3", 3, "null", None)],
+        "name string, number int, one string, many array<string>")
+    kept = {r["key"]: r["items"] for r in build_baskets(df, key, ["one", "many"], drop_nulls=True).collect()}
+    assert kept == {"1": ["a", "x"], "3": ["null"]}
+    labelled = {r["key"]: r["items"] for r in build_baskets(df, key, ["one", "many"]).collect()}
+    assert labelled == {"1": ["a", "null", "x"], "2": ["null"], "null": ["b", "y"], "3": ["null"]}
+
+
 def test_histogram_and_outliers(spark):
     rows = [("unknown", [str(i) for i in range(3)]), ("j1", ["a", "b"]), ("j2", ["a", "c"]),
             ("j3", [str(i) for i in range(9)]), ("j4", ["z"])]

@@ -55,15 +55,20 @@ def category_labels(df: DataFrame, columns: Sequence[str], suffix: str = "_label
     return df.select(*[column_label(df, c).alias(f"{c}{suffix}") for c in columns])
 
 
-def item_array(df: DataFrame, name: str) -> Column:
+def item_array(df: DataFrame, name: str, drop_nulls: bool = False) -> Column:
     """The items one row gives from column ``name``, as an array of labels.
 
     A scalar gives one item, its label.  An array gives one item per element, each
     labelled whole (elements are never split), a null element ``'null'``; a null
-    array gives the single item ``'null'`` and an empty array none.
+    array gives the single item ``'null'`` and an empty array none.  With
+    ``drop_nulls`` null values, elements and arrays give no items.
     """
     dtype = df.schema[name].dataType
     col = F.col(name)
+    if drop_nulls:
+        values, elem = (col, dtype.elementType) if isinstance(dtype, T.ArrayType) else (F.array(col), dtype)
+        labels = F.transform(F.filter(values, lambda x: x.isNotNull()), lambda x: label(x, elem))
+        return F.coalesce(labels, F.array().cast("array<string>"))
     if isinstance(dtype, T.ArrayType):
         elem = dtype.elementType
         return F.when(col.isNull(), F.array(F.lit(NULL_LABEL))).otherwise(
@@ -71,12 +76,15 @@ def item_array(df: DataFrame, name: str) -> Column:
     return F.array(label(col, dtype))
 
 
-def row_items(df: DataFrame, key: str, items: Sequence[str]) -> DataFrame:
+def row_items(df: DataFrame, key: str, items: Sequence[str], drop_nulls: bool = False) -> DataFrame:
     """``(key, item)`` pairs: the key's label and every item of the item columns.
 
     Items do not record their column, so equal text from two columns is one item.
-    Repeats are kept; deduplication is the basket builder's job.
+    Repeats are kept; deduplication is the basket builder's job.  ``drop_nulls``
+    leaves out null keys and null items instead of labelling them ``'null'``.
     """
-    arrays = [item_array(df, c) for c in items]
+    if drop_nulls:
+        df = df.where(F.col(key).isNotNull())
+    arrays = [item_array(df, c, drop_nulls) for c in items]
     all_items = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
     return df.select(column_label(df, key).alias("key"), F.explode(all_items).alias("item"))

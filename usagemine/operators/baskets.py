@@ -61,17 +61,23 @@ def baskets_from_items(pairs: DataFrame, fold_case: bool = False) -> DataFrame:
     return gathered.select("key", fold_case_distinct(F.col("_sorted")).alias("items"))
 
 
-def build_baskets(df: DataFrame, key: str, items: Sequence[str], fold_case: bool = False) -> DataFrame:
+def build_baskets(df: DataFrame, key: str, items: Sequence[str], fold_case: bool = False,
+                  drop_nulls: bool = False) -> DataFrame:
     """One basket per key label of ``df``, holding the labels of the item columns.
 
     A key of a non-string scalar type (numbers, dates) is grouped by its value and
     turned into its label at the end, which keeps the shuffle keys narrow; its
     only ``'null'`` label comes from null, so the groups are the same.
+
+    ``drop_nulls`` leaves out null keys and null items, which otherwise are labelled
+    ``'null'``; a key with null items alone then has no basket.
     """
+    if drop_nulls:
+        df = df.where(F.col(key).isNotNull())
     key_type = df.schema[key].dataType
     if isinstance(key_type, (T.StringType, T.ArrayType, T.StructType, T.MapType)):
-        return baskets_from_items(row_items(df, key, items), fold_case)
-    arrays = [item_array(df, c) for c in items]
+        return baskets_from_items(row_items(df, key, items, drop_nulls), fold_case)
+    arrays = [item_array(df, c, drop_nulls) for c in items]
     all_items = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
     pairs = df.select(F.col(key).alias("key"), F.explode(all_items).alias("item"))
     baskets = baskets_from_items(pairs, fold_case)
