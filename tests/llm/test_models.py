@@ -124,6 +124,19 @@ PAGE = """<!DOCTYPE html><html><head><title>Not this</title><style>p{}</style><s
 <div class="comments"><p>Nice piece, thanks for it.</p></div><footer>&copy; nobody</footer></body></html>"""
 
 
+@pytest.mark.parametrize("html, texts", [
+    ('<nav><svg class="i"/></nav><article>one</article>', ["one"]),
+    ("<svg><title/><style/><text>no</text></svg><p>one</p>", ["one"]),
+    ("<svg class=i><p>one</p><svg><text>no</text></svg><p>two</p>", ["one", "two"]),
+    ("<p>one <svg-icon></svg-icon></p><title-bar>two</title-bar><object-view>three</object-view>", ["one", "two", "three"]),
+    ("<object data='a'/><p>one</p><object><object>no</object>no</object><p>two</p>", ["one", "two"]),
+    ("<p>one<template><p>no</p><template>no</template>no</template> more</p>", ["one more"]),
+    ("<p>one</p><script src='a'/>no</p><p>no", ["one"]),
+])
+def test_elements_without_text_end_where_html_ends_them(html, texts):
+    assert [b.text for b in html_text.page_blocks(html)] == texts
+
+
 def test_main_text_of_pages(spark):
     net = html_text.train_labeller()
     maker = html_text.PageMaker(123)

@@ -16,11 +16,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Elements whose content is no text of the page.
-SILENT = "script|style|noscript|template|title|textarea|svg|iframe|object"
-#: A comment, a silent element (to its end or that of the page), a declaration or a tag.
-MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-                    r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+>|[^>]*>)""", re.I | re.S)
+TAG = r"""<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+>|[^>]*>)"""
+
+
+def _markup(silent: str, opened: str = "") -> re.Pattern:
+    """A comment, one of the ``silent`` elements (to its end or that of the page), a declaration or a tag."""
+    return re.compile(rf"<!--.*?(?:-->|\Z)|<({silent})(?=[\s/>])[^>]*{opened}>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)|<[!?][^>]*>|{TAG}", re.I | re.S)
+
+
+#: Outside drawings, elements without text of the page whose content is no markup; they have no self-closing form.
+MARKUP = _markup("script|style|noscript|title|textarea|iframe")
+#: Within drawings, any element can close itself.
+DRAWN = _markup("script|style", "(?<!/)")
+#: Elements without text of the page whose content is markup.
+UNSEEN = frozenset(("svg", "object", "template"))
+ANY_UNSEEN = re.compile(rf"<(?:{'|'.join(sorted(UNSEEN))})[\s/>]", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements within a block; all others end it.
 INLINE = frozenset("a abbr acronym b bdi bdo big br button cite code data del dfn em font i img input ins kbd label mark picture q "
@@ -40,8 +50,35 @@ class TextBlock:
     linked: float
 
 
+def without_unseen(html: str) -> str:
+    """``html`` without :data:`UNSEEN` elements; of one that is never closed only the tag goes, as the page may follow it."""
+    if not ANY_UNSEEN.search(html):
+        return html
+    opened: list[tuple[str, int]] = []
+    cuts: list[tuple[int, int]] = []
+    at = 0
+    while found := (DRAWN if opened and opened[-1][0] == "svg" else MARKUP).search(html, at):
+        start, at = found.span()
+        tag = (found[3] or "").lower()
+        if tag not in UNSEEN:
+            continue
+        if found[2]:
+            depth = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == tag), None)
+            if depth is not None:
+                start = opened[depth][1]
+                del opened[depth:]
+                while cuts and cuts[-1][0] >= start:
+                    cuts.pop()
+        elif tag != "svg" or not found[4].endswith("/>"):
+            opened.append((tag, start))
+        cuts.append((start, at))
+    ends = [0, *(end for _, end in cuts)]
+    return "".join(html[a:b] for a, b in zip(ends, [*(start for start, _ in cuts), len(html)]))
+
+
 def page_blocks(html: str) -> list[TextBlock]:
     """Blocks with text in page order; white space is one space, character references are decoded."""
+    html = without_unseen(html)
     blocks: list[TextBlock] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
