@@ -9,25 +9,34 @@ from usagemine.config import staged
 from usagemine.llm import exact_dedup, harmonic_packing, personal_data, queries, simhash, toxicity
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``rejected``."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each document whole as ``doc``, with a ``row`` number of its own; written, so that the numbers hold."""
+    return staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered_documents")
+
+
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose number is not in ``rejected``; ids may be null or repeated."""
+    return rows.join(rejected, "row", "left_anti").select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
-    scores = toxicity.toxicity_scores(docs, queries.training_labels(spark, data_dir))
-    return without(docs, scores.filter("score >= 0.5"))
+    """Drop documents that are more likely toxic than not, each by its own text."""
+    scored = toxicity.scored_rows(docs, queries.training_labels(spark, data_dir), docs.columns)
+    return scored.filter("score < 0.5").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return without(docs, exact_dedup.exact_duplicates(docs).filter("not kept"))
+    """Keep one document of each text, that with the largest id; one without an id only if no copy has one."""
+    rows = numbered(docs)
+    keyed = rows.select(F.struct("doc.doc_id", "row").alias("doc_id"), "doc.text")
+    return without(rows, exact_dedup.exact_duplicates(keyed).filter("not kept").select("doc_id.row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of linked fingerprints."""
-    return without(docs, simhash.near_duplicates(docs, shingle=3, radius=2).filter("doc_id != component_id"))
+    """Keep one document of each group of linked fingerprints, that with the smallest id; one without an id only if no other has one."""
+    rows = numbered(docs)
+    keyed = rows.select(F.struct(F.isnull("doc.doc_id").alias("unnamed"), "doc.doc_id", "row").alias("doc_id"), "doc.text")
+    return without(rows, simhash.near_duplicates(keyed, shingle=3, radius=2).filter("doc_id != component_id").select("doc_id.row"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

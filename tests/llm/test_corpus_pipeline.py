@@ -36,3 +36,23 @@ def test_stages_keep_clean_documents_and_their_columns(spark, tmp_path):
     assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in masked.values())
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").collect()} == set(masked)
+
+
+def test_null_and_repeated_ids_decide_for_their_own_row_only(spark, tmp_path):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abdeilmnorstu", k=rng.randint(2, 8))) for _ in range(900)]
+    texts = [" ".join(rng.choices(words, k=120)) for _ in range(304)]
+    bad = [t.replace(" ", " grobnak ", 3) for t in texts]
+    schema = "doc_id long, text string, lang string"
+    known = [(i, texts[i] if i % 3 else bad[i], "en") for i in range(300)]
+    spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    odd = [(None, bad[1], "odd"), (None, texts[300], "odd"), (900, bad[2], "odd"), (900, texts[301], "odd")]
+    left = corpus_pipeline.drop_toxic(spark, spark.createDataFrame(known + odd, schema), str(tmp_path))
+    assert {r.text for r in left.filter("lang = 'odd'").collect()} == {texts[300], texts[301]}
+
+    a, b, c, d = texts[300:]
+    rows = [(None, a, "x"), (None, a, "y"), (1, b, "x"), (1, b, "y"), (1, c, "x"), (2, c, "x"), (None, c, "x"), (1, d, "x")]
+    docs = spark.createDataFrame(rows, schema)
+    for stage, winner in ((corpus_pipeline.drop_exact_copies, 2), (corpus_pipeline.drop_near_copies, 1)):
+        kept = [(r.doc_id, r.text) for r in stage(spark, docs, str(tmp_path)).collect()]
+        assert len(kept) == 4 and set(kept) == {(None, a), (1, b), (winner, c), (1, d)}

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 #: Words of a window, and how far apart windows start.
 WINDOW, STRIDE = 32, 24
@@ -243,6 +244,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, longest: int)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 1000, sample_chars: int = 20_000) -> DataFrame:
+    """``doc_id`` and ``score`` of every row, as :func:`scored_rows` finds it."""
+    return scored_rows(docs, labels, ["doc_id"], sample_rows, sample_chars).select("row.doc_id", "score")
+
+
+def scored_rows(docs: DataFrame, labels: DataFrame, columns: list[str], sample_rows: int = 1000, sample_chars: int = 20_000) -> DataFrame:
     """Score every whole text for toxicity with a network trained on labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) of some documents.  Training takes
@@ -250,8 +256,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 1000,
     characters.  A text's
     score is the highest of its windows.
 
-    Returns ``doc_id`` and ``score`` from 0 to 1, one row per input row.  Null texts and
-    those without words score 0.  Repeated rows score alike.  Without labels of both
+    Returns ``row``, which holds the ``columns`` asked for, and ``score`` from 0 to 1, one
+    row per input row, whatever its id.  Null texts and those without words score 0.  Repeated rows score alike.  Without labels of both
     kinds every score is 0.  An empty table gives an empty result.
     """
     texts, toxic = labelled_sample(docs, labels, sample_rows, sample_chars)
@@ -268,14 +274,14 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 1000,
                 if weights:
                     if len(reader.numbers) > WORDS_KEPT:
                         reader, gates = WindowReader(), {way: g[:0] for way, g in gates.items()}
-                    doc, ids, inside, new = reader.read(part["text"].to_pylist())
+                    doc, ids, inside, new = reader.read([t or "" for t in part["text"].to_pylist()])
                     if new:
                         fresh = net.gates_of(input_parts(new))
                         gates = {way: np.concatenate([gates[way], fresh[way]]) for way in "fb"}
                     for a in range(0, len(ids), 1024):
                         np.maximum.at(best, doc[a:a + 1024], net.run(gates, ids[a:a + 1024], inside[a:a + 1024])[0])
                 score = np.where(np.isinf(best), 0.0, 1 / (1 + np.exp(-np.clip(best, -700, 700))))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(score)], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([part.select(columns).to_struct_array(), pa.array(score)], ["row", "score"])
 
-    asked = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return asked.mapInArrow(rows, f"doc_id {asked.schema['doc_id'].dataType.simpleString()}, score double")
+    asked = docs.select(*dict.fromkeys([*columns, "text"]))
+    return asked.mapInArrow(rows, StructType().add("row", asked.select(*columns).schema).add("score", DoubleType()))
