@@ -100,6 +100,27 @@ def test_log_probabilities_equal_plain_ones(odd_docs, no_docs, odd_texts):
     assert all(r.score == 0 for r in ngram_model.score_texts(odd_docs, F.lit(True)).collect())
 
 
+def test_texts_too_long_to_fit_count_whole_in_the_threshold(spark, monkeypatch):
+    # made-up texts; "grobnak" stands for a toxic word
+    texts = [f"plain words {i} here" + " grobnak" * (i % 2) for i in range(60)] + ["quiet words " * 100, "quiet words " * 100 + "grobnak"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int("grobnak" in t)) for i, t in enumerate(texts)], "doc_id long, toxic int")
+    fit, seen = toxicity.train, []
+
+    def watched(given, toxic, further):
+        assert max(map(len, given)) < 100
+        net = fit(given, toxic, steps=40)
+        scores, truth = further(net.weights)
+        seen.extend(truth)
+        strict = fit(given, toxic, steps=40, further=lambda weights: (np.full(50, 30.0), np.zeros(50)))
+        assert len(scores) == 2 and strict.weights["bias"] < net.weights["bias"]
+        return net
+
+    monkeypatch.setattr(toxicity, "train", watched)
+    assert toxicity.toxicity_scores(docs, labels, sample_chars=100).count() == len(texts)
+    assert sorted(seen) == [0, 1]
+
+
 def test_labeller_slopes():
     net, rng = html_text.BlockLabeller(1), np.random.default_rng(0)
     net.weights = {k: v.astype(np.float64) for k, v in net.weights.items()}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -176,14 +176,16 @@ class WindowReader:
         return doc, np.where(inside, flat[np.minimum(first[:, None] + np.arange(WINDOW), len(flat) - 1)], 0), inside, list(islice(self.numbers, known, None))
 
 
-def train(texts: list[str], toxic: list[int], steps: int = 330, batch: int = 256, seed: int = 0) -> ToxicityNet:
+def train(texts: list[str], toxic: list[int], steps: int = 330, batch: int = 256, seed: int = 0,
+          further: Callable[[dict], tuple[np.ndarray, np.ndarray]] | None = None) -> ToxicityNet:
     """Fit the network to labelled texts.
 
     A toxic text has at least one toxic window but nobody says which.  The first third of
     the steps takes every window to be like its text; later ones take, for each text, the window
     with the highest score and, of clean texts, another at random.  A fifth of the texts
     is held back from this; at the end the bias is set midway between the highest scores
-    of their clean texts and the lowest of their toxic ones.
+    of their clean texts and the lowest of their toxic ones.  ``further`` gives, for the
+    fitted weights, scores (as logits) and labels of more texts that count in this.
     """
     net, reader, rng = ToxicityNet(seed), WindowReader(), np.random.default_rng(seed)
     doc, ids, inside, words = reader.read(texts)
@@ -228,19 +230,21 @@ def train(texts: list[str], toxic: list[int], steps: int = 330, batch: int = 256
                 net.weights[name] -= (rate * mean[name] / (np.sqrt(spread[name]) + 1e-7)).astype(np.float32)
     if step:
         best, scores = best_windows()
-        clean, bad = (scores[held[best] & (truth[best] == value)] for value in (0, 1))
+        scores, labels = scores[held[best]], truth[best][held[best]]
+        if further:
+            scores, labels = (np.concatenate(pair) for pair in zip((scores, labels), further(net.weights)))
+        clean, bad = (scores[labels == value] for value in (0, 1))
         if len(clean) and len(bad):
             net.weights["bias"] -= np.float32((np.quantile(clean, 0.995) + np.quantile(bad, 0.005)) / 2)
     return net
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, longest: int) -> tuple[list[str], list[int]]:
-    """Texts and labels of up to ``rows`` toxic and three times as many clean documents, the first by hash, up to ``longest`` characters each."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """``doc_id, text, _toxic`` of up to ``rows`` toxic and three times as many clean documents, the first by hash."""
     known = labels.filter("toxic is not null").select("doc_id", F.col("toxic").alias("_toxic")).dropDuplicates(["doc_id"])
     chosen = [known.filter(F.col("_toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows * (3 - 2 * value)) for value in (1, 0)]
-    found = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).filter(F.char_length("text") <= longest)
-             .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").toPandas().sort_values(["doc_id", "text"]))
-    return found["text"].tolist(), found["_toxic"].tolist()
+    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+            .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id"))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 1000, sample_chars: int = 20_000) -> DataFrame:
@@ -252,17 +256,30 @@ def scored_rows(docs: DataFrame, labels: DataFrame, columns: list[str], sample_r
     """Score every whole text for toxicity with a network trained on labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) of some documents.  Training takes
-    up to ``sample_rows`` toxic and three times as many clean ones, of up to ``sample_chars``
-    characters.  A text's
-    score is the highest of its windows.
+    up to ``sample_rows`` toxic and three times as many clean ones.  Those over
+    ``sample_chars`` characters are not fitted to, but count whole in setting the
+    threshold, as a text's score is the highest of its windows and longer texts have more.
 
     Returns ``row``, which holds the ``columns`` asked for, and ``score`` from 0 to 1, one
     row per input row, whatever its id.  Null texts and those without words score 0.  Repeated rows score alike.  Without labels of both
     kinds every score is 0.  An empty table gives an empty result.
     """
-    texts, toxic = labelled_sample(docs, labels, sample_rows, sample_chars)
-    weights = train(texts, toxic).weights if len(set(toxic)) == 2 else None
+    sample = labelled_sample(docs, labels, sample_rows)
+    short = F.char_length("text") <= sample_chars
+    found = sample.filter(short).toPandas().sort_values(["doc_id", "text"])
 
+    def longer(weights: dict) -> tuple[np.ndarray, np.ndarray]:
+        scored = _scored(sample.filter(~short), weights, ["_toxic"]).select("score", "row._toxic").toPandas()
+        share = scored["score"].to_numpy(float).clip(1e-12, 1 - 1e-12)
+        return np.log(share / (1 - share)), scored["_toxic"].to_numpy(float)
+
+    toxic = found["_toxic"].tolist()
+    weights = train(found["text"].tolist(), toxic, further=longer).weights if len(set(toxic)) == 2 else None
+    return _scored(docs, weights, columns)
+
+
+def _scored(docs: DataFrame, weights: dict | None, columns: list[str]) -> DataFrame:
+    """``row`` with the ``columns`` of each row of ``docs``, and its ``score``; all 0 without weights."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net = ToxicityNet()
         net.weights = weights
