@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import random
 from hashlib import sha256
-from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
-from usagemine.llm import merkle, queries
+from usagemine.llm import merkle
 
 COLUMNS = "doc_id long, source string, lang string, n_chars long, text string, leaf string, tree long"
 
@@ -79,17 +78,8 @@ def test_small_tables(spark, rows):
     assert only.leaf == only.subroot == only.root == only.folded_root and only.siblings == []
 
 
-def test_copies_without_line_ends_are_found_out(spark, rows, tmp_path):
-    unique = [r for r in {r[0]: r for r in rows}.values() if r[0] is not None]
-    spark.createDataFrame(unique, COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
-    found = {r.doc_id: r for r in queries.verified_manifest(spark, str(tmp_path)).collect()}
-    expected = {r[0]: r for r in _expected(unique)}
-    assert len(found) == len(unique)
-    for row in unique:
-        r, (_, leaf, subroot, root, siblings) = found[row[0]], expected[row[0]]
-        text = row[4].replace("\n", "") if crc32(str(row[0]).encode()) % 2 == 0 else row[4]
-        node = _leaf((*row[:4], text))
-        for before, after in siblings:
-            node = _digest(before, node, after)
-        assert tuple(r) == (row[0], leaf, subroot, root, _digest(*(b + a for b, a in siblings)), node, node == root)
-    assert {r.verified for r in found.values()} == {True, False}
+def test_a_changed_copy_leads_to_another_root(spark, rows):
+    docs = spark.createDataFrame(rows, COLUMNS)
+    claimed = merkle.row_digest("doc_id", F.when(F.col("doc_id") % 2 == 0, F.lit("changed")).otherwise(F.col("text")))
+    for r in merkle.manifest(docs, merkle.row_digest("doc_id", "text"), claimed).collect():
+        assert (r.folded_root == r.root) == (r.doc_id is None or r.doc_id % 2 == 1)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagemine.llm import (best_fit, byte_bpe, exact_dedup, harmonic_packing, html_text, merkle, ngram_model, personal_data,
-                           quality, simhash, toxicity)
+from usagemine.llm import (best_fit, byte_bpe, exact_dedup, harmonic_packing, html_text, ngram_model, personal_data, quality,
+                           simhash, toxicity)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,17 +89,3 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of all pages."""
     found = html_text.main_texts(spark.read.parquet(f"{data_dir}/pages.parquet"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
-
-
-def verified_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prove all documents against one root, and find out copies that lost their line ends.
-
-    Half of the documents, chosen by a checksum of their id, are checked by such a copy.
-    """
-    row = lambda text: merkle.row_digest("doc_id", "source", "lang", "n_chars", text)
-    tampered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
-    claimed = row(F.when(tampered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text")))
-    proofs = merkle.manifest(documents(spark, data_dir), row("text"), claimed)
-    siblings = F.array_join(F.transform("siblings", lambda s: F.concat(s["before"], s["after"])), "")
-    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
-                         (F.col("folded_root") == F.col("root")).alias("verified"))
