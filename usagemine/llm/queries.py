@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagemine.llm import (best_fit, byte_bpe, exact_dedup, harmonic_packing, html_text, ngram_model, personal_data, quality,
-                           simhash, toxicity)
+                           simhash, small_world, toxicity)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +89,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of all pages."""
     found = html_text.main_texts(spark.read.parquet(f"{data_dir}/pages.parquet"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth vector, among all others."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return small_world.nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"))
