@@ -12,6 +12,7 @@ from usagemine.plans import job_jobs as J
 from usagemine.plans import log_file_jobs as G
 from usagemine.plans import launch_jobs as L
 from usagemine.plans import order_jobs as O
+from usagemine.plans import queue_jobs as Q
 
 TABLES = ("launches", "lineitem", "part", "orders", "events", "job_envelopes", "launch_lines", "dump_lines")
 
@@ -56,6 +57,11 @@ CASES = {
     "exec_log_rules_job": (G.exec_log_rules_job, G.EXEC_LOG_RULES_SQL, False),
     "user_executable_rules": (L.user_executable_rules, L.USER_EXECUTABLE_RULES_SQL, False),
     "field_executable_rules": (L.field_executable_rules, L.FIELD_EXECUTABLE_RULES_SQL, False),
+    "user_executable_suggestions": (L.user_executable_suggestions, L.USER_EXECUTABLE_SUGGESTIONS_SQL, False),
+    "library_dependents": (L.library_dependents, L.LIBRARY_DEPENDENTS_SQL, False),
+    "job_table_merge": (Q.job_table_merge, Q.CURRENT_JOBS_SQL, False),
+    "hourly_core_usage": (Q.hourly_core_usage, Q.HOURLY_CORE_USAGE_SQL, False),
+    "queue_wait_report": (Q.queue_wait_report, Q.QUEUE_WAITS_SQL, False),
     "usage_by_keys": (J.usage_by_keys, J.GROUP_QUEUE_USAGE_SQL, False),
     "job_hosts": (J.job_hosts, J.JOB_HOSTS_SQL, False),
     "job_usage_report": (J.job_usage_report, J.HOST_GROUP_QUEUE_USAGE_SQL, False),

@@ -14,11 +14,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagemine.config import work_dir
+from usagemine.config import staged, work_dir
 from usagemine.functions.labels import category_labels as label_columns
 from usagemine.functions.labels import row_items as item_pairs
 from usagemine.operators import baskets as B
-from usagemine.operators import filters, profile, rules, sequences, usage
+from usagemine.operators import filters, profile, rules, sequences, suggestions, usage
 from usagemine.plans.pattern_sql import patterns_by_earliest_end_sql, patterns_up_to_three_sql
 from usagemine.plans.rule_sql import itemsets_sql, rules_sql
 from usagemine.sinks import files as sinks
@@ -261,6 +261,31 @@ def user_executable_rules(spark: SparkSession, data_dir: str, min_support: float
     return rules.mine_rules(baskets, min_support, min_confidence).rules
 
 
+def user_executable_suggestions(spark: SparkSession, data_dir: str, min_support: float = 0.01,
+                                min_confidence: float = 0.2) -> DataFrame:
+    """Executables that people with the same programs also run, for each user who does not run them yet.
+
+    Executables count in lower case.  ``confidence`` is that of the best rule that fits the user.
+    """
+    baskets = staged(B.build_baskets(known_launches(spark, data_dir), "user", ["exec_path"], fold_case=True), "user_executables")
+    mined = rules.mine_rules(baskets, min_support, min_confidence)
+    found = suggestions.suggest_items(baskets, mined.itemsets, suggestions.undominated_rules(mined.rules))
+    return found.select(F.col("key").alias("user"), F.col("item").alias("executable"), "confidence")
+
+
+def library_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shared library's users, the executables by which they link it, and their last launch of one.
+
+    Private builds count too.  Launches are reduced to distinct executables before they are
+    gathered, so a list is no longer than a user's programs.
+    """
+    links = (launches(spark, data_dir).select("user", "exec_path", "date", F.explode(F.array_distinct("linkA.path")).alias("library"))
+             .where(F.col("library").isNotNull()))
+    by_executable = links.groupBy("library", "user", "exec_path").agg(F.max("date").alias("last_used"))
+    return by_executable.groupBy("library", "user").agg(F.array_sort(F.collect_list("exec_path")).alias("executables"),
+                                                        F.max("last_used").alias("last_used"))
+
+
 def library_usage_rules(spark: SparkSession, data_dir: str, more_than: int = 2, min_support: float = 0.05,
                         min_confidence: float = 0.2) -> DataFrame:
     """Shared libraries that travel together: rules over the libraries each known executable links.
@@ -448,6 +473,17 @@ CO_EXECUTION_CONFIDENCE_SQL = rules_sql(CO_EXECUTION_PAIRS_SQL, 1, CO_EXECUTION_
 USER_EXECUTABLE_RULES_SQL = rules_sql(f"""
 SELECT "user" AS b, exec_path AS item FROM launches WHERE {_KNOWN}
 UNION ALL SELECT "user", coalesce(field_of_science, 'null') FROM launches WHERE {_KNOWN}""", 0, 0.01, 0.2)
+_USER_EXECUTABLES = f"""SELECT "user" AS b, lower(exec_path) AS item FROM launches WHERE {_KNOWN}"""
+USER_EXECUTABLE_SUGGESTIONS_SQL = f"""
+WITH r AS (SELECT * FROM ({rules_sql(_USER_EXECUTABLES, 0, 0.01, 0.2)})),
+     u AS (SELECT b, list(DISTINCT item) AS items FROM ({_USER_EXECUTABLES}) GROUP BY b)
+SELECT u.b AS "user", r.consequent[1] AS executable, max(r.confidence) AS confidence
+FROM u JOIN r ON list_has_all(u.items, r.antecedent) AND NOT list_contains(u.items, r.consequent[1]) GROUP BY 1, 2
+"""
+LIBRARY_DEPENDENTS_SQL = """
+SELECT library, "user", coalesce(list_sort(list(DISTINCT exec_path) FILTER (exec_path IS NOT NULL)), []) AS executables, max(date) AS last_used
+FROM (SELECT "user", exec_path, date, unnest(linkA).path AS library FROM launches) WHERE library IS NOT NULL GROUP BY library, "user"
+"""
 FIELD_EXECUTABLE_RULES_SQL = rules_sql(f"""
 SELECT coalesce(field_of_science, 'null') AS b, exec_path AS item FROM launches WHERE {_KNOWN}
 UNION ALL SELECT coalesce(field_of_science, 'null'), coalesce(field_of_science, 'null') FROM launches WHERE {_KNOWN}""",
