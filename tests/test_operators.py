@@ -33,6 +33,7 @@ from usagemine.operators import (
     usage_by_array_element,
     usage_by_keys,
 )
+from usagemine.operators import sequences
 from usagemine.plans import launch_jobs
 
 
@@ -257,14 +258,16 @@ def test_ordered_events_split_hot_key_exactly(spark):
     assert [x[0] for x in seqs["k0"]] == [x for k, _, x in _python_collapse(rows) if k == "k0"]
 
 
-def test_mined_patterns_equal_brute_force_with_a_hot_key(spark):
+@pytest.mark.parametrize("range_bits", [16, 2])
+def test_mined_patterns_equal_brute_force_with_a_hot_key(spark, range_bits, monkeypatch):
+    monkeypatch.setattr(sequences, "RANGE_BITS", range_bits)  # short ranges give busy keys several
     rnd = random.Random(21)
     seqs = {f"u{i}": [rnd.choice("abcdA") for _ in range(rnd.randint(1, 9))] for i in range(40)}
     seqs["hot"] = [rnd.choice("abcd") for _ in range(400)]
     rows = [(k, t, x) for k, s in seqs.items() for t, x in enumerate(s)]
     df = spark.createDataFrame(rows, "user string, t int, item string")
     got = {tuple(x[0] for x in r["sequence"]): r["freq"]
-           for r in mine_sequences(df, "user", ["t"], "item", 0.2, 3).collect()}
+           for r in mine_sequences(df, "user", ["t"], "item", 0.2, 4).collect()}
     collapsed = {}
     for k, s in seqs.items():
         out = []
@@ -274,7 +277,7 @@ def test_mined_patterns_equal_brute_force_with_a_hot_key(spark):
         collapsed[k] = out
     need = math.ceil(0.2 * len(collapsed))
     want = {}
-    for k in range(1, 4):
+    for k in range(1, 5):
         for pat in itertools.product("abcdA", repeat=k):
             c = sum(1 for s in collapsed.values() if _contains(s, pat))
             if c >= need:

@@ -102,12 +102,13 @@ def basket_size_histogram(baskets: DataFrame, cap: int = OUTLIER_CAP, unknown: s
     """Number of baskets per item count, outliers left out, plus a total row.
 
     The total row has ``n_items`` null and counts every basket, outliers
-    included.  Both come from one pass over the baskets.
+    included.  Both come from one aggregation of the baskets.
     """
-    sizes = baskets.select(F.size("items").cast("int").alias("n"), _outlier(cap, unknown).alias("outlier"))
-    per_size = sizes.where(~F.col("outlier")).groupBy(F.col("n").alias("n_items")).agg(F.count(F.lit(1)).alias("baskets"))
-    total = sizes.agg(F.count(F.lit(1)).alias("baskets")).select(F.lit(None).cast("int").alias("n_items"), "baskets")
-    return per_size.unionByName(total)
+    size = F.when(~_outlier(cap, unknown), F.size("items"))
+    counts = baskets.groupBy(size.alias("n_items")).agg(F.count(F.lit(1)).alias("baskets"))
+    listed = F.filter(F.collect_list(F.struct("n_items", "baskets")), lambda c: c["n_items"].isNotNull())
+    total = F.struct(F.lit(None).cast("int").alias("n_items"), F.coalesce(F.sum("baskets"), F.lit(0).cast("long")).alias("baskets"))
+    return counts.agg(F.array_append(listed, total).alias("rows")).select(F.inline("rows"))
 
 
 def sample_baskets(baskets: DataFrame, rate: float = SAMPLE_RATE, seed: int = 0) -> DataFrame:

@@ -34,6 +34,17 @@ class MiningResult:
     min_confidence: float
 
 
+def _grown_itemsets(baskets: DataFrame, n_baskets: int, min_support: float, num_partitions: int | None) -> DataFrame:
+    """Itemsets of persisted baskets, checkpointed so that the baskets can be released."""
+    parts = num_partitions
+    if parts is None:
+        least = math.ceil(min_support * n_baskets)
+        frequent = baskets.select(F.explode("items").alias("item")).groupBy("item").count().where(F.col("count") >= least)
+        parts = max(1, min(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), frequent.count()))
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0, numPartitions=parts).fit(baskets)
+    return materialize(model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq")))
+
+
 def frequent_itemsets(baskets: DataFrame, min_support: float, num_partitions: int | None = None) -> DataFrame:
     """``(items, freq)`` for every itemset in at least ``ceil(min_support * N)`` baskets.
 
@@ -41,16 +52,14 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, num_partitions: in
     itemset are sorted by code point.  Subsets of a returned itemset are returned
     too.  ``num_partitions`` sets the width of FP-growth's conditional-tree stage,
     which splits its work by frequent item; it defaults to the session's shuffle
-    partitions, but no more than there are frequent items.
+    partitions, but no more than there are frequent items.  The baskets are built once
+    and stay persisted while they are mined.
     """
-    parts = num_partitions
-    if parts is None:
-        least = math.ceil(min_support * baskets.count())
-        frequent = baskets.select(F.explode("items").alias("item")).groupBy("item").count().where(F.col("count") >= least)
-        parts = max(1, min(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), frequent.count()))
-    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0, numPartitions=parts)
-    model = fp.fit(baskets.select("items"))
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
+    cached = baskets.select("items").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _grown_itemsets(cached, cached.count(), min_support, num_partitions)
+    finally:
+        cached.unpersist()
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float, n_baskets: int) -> DataFrame:
@@ -86,7 +95,7 @@ def mine_rules(baskets: DataFrame, min_support: float, min_confidence: float,
     cached = baskets.select("items").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = cached.count()
-        itemsets = materialize(frequent_itemsets(cached, min_support, num_partitions))
+        itemsets = _grown_itemsets(cached, n, min_support, num_partitions)
     finally:
         cached.unpersist()
     rules = materialize(association_rules(itemsets, min_confidence, n))

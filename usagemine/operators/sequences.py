@@ -18,17 +18,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from usagemine.config import materialize
+from usagemine.config import materialize, staged
 
 # Bits of an event position that hold the row number within a partition segment.
 POSITION_BITS = 40
+# Low bits of a position that count within one range of a key's events, and so bound its length.
+RANGE_BITS = 16
 
 
 def drop_incomplete_events(df: DataFrame, key: str, order: Sequence[str], item: str) -> DataFrame:
@@ -144,6 +147,13 @@ def sequential_patterns(sequences: DataFrame, min_support: float, max_len: int,
 # never gather a key's events into one row, so a key holding a large share of
 # all events (one very active user, say) is spread over many tasks.
 
+def _next_position(positions: Column, end: Column) -> Column:
+    """The first of the ascending ``positions`` after ``end``, by binary search; null if there is none."""
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(RANGE_BITS + 1))])
+    passed = F.aggregate(steps, F.lit(0), lambda i, step: F.when(F.get(positions, i + step - 1) <= end, i + step).otherwise(i))
+    return F.get(positions, passed)
+
+
 def frequent_event_patterns(events: DataFrame, min_support: float, max_len: int) -> DataFrame:
     """``(sequence, freq)`` of every pattern of 1 to ``max_len`` items in enough keys' events.
 
@@ -155,63 +165,57 @@ def frequent_event_patterns(events: DataFrame, min_support: float, max_len: int)
     pattern ``P + y`` is then contained exactly when ``y`` occurs after that
     position, and its own earliest end is the next occurrence of ``y``:
 
+    * the events are shuffled once, into the ascending positions of every key and
+      item, cut into ranges of bounded length;
     * candidates pair each kept ``(key, P, end)`` with the frequent items whose
-      last occurrence in the key lies after ``end`` (a join on the key; for
-      three or more items the pattern without its first item must be frequent);
-    * the next occurrence is a running ``last`` over one key's events of one
-      item in one range of positions, with the candidates merged in; where that
-      range has none left, it is the first in a later range, from a list with
-      one entry per range;
-    * each level's frequent patterns and kept ``(key, P, end)`` rows are
-      checkpointed to the shared folder.
+      last occurrence in the key lies after ``end`` (a join on the key), provided that
+      ``P + y`` without its first item is frequent too;
+    * the next occurrence is searched in the item's positions.  Where these have
+      several ranges, that of ``end`` is joined; if it has none left, the next is the
+      first of a later range, from a list with one entry per range;
+    * patterns go by numbers: a frequent pattern names the one it extends, the item
+      added and, as ``tail``, the pattern without its first item.
     """
-    ev = events.select("key", "pos", "item").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n = ev.select("key").distinct().count()
-        min_count = math.ceil(min_support * n)
-        ranges = (ev.groupBy("key", "item", F.shiftright("pos", POSITION_BITS).alias("_range"))
-                  .agg(F.min("pos").alias("first"), F.max("pos").alias("last")))
-        bounds = ranges.groupBy("key", "item").agg(F.min("first").alias("end"), F.max("last").alias("last"),
-                                                   F.collect_list("first").alias("firsts"))
-        items = bounds.groupBy("item").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
-        key_items = materialize(bounds.join(items.select("item"), "item"))
-        frequent_ev = ev.join(items.select("item"), "item").select("key", "item", "pos")
-        results = [materialize(items.select(F.array("item").alias("pattern"), "freq"))]
-        level = key_items.select("key", F.array("item").alias("pattern"), "end")
-        for k in range(2, max_len + 1):
-            probes = (level.join(key_items.select("key", F.col("item").alias("y"), "last", "firsts"), "key")
-                      .where(F.col("last") > F.col("end")))
-            if k >= 3:
-                prior = results[-1].select(F.col("pattern").alias("_suffix"))
-                suffix = F.concat(F.slice("pattern", 2, k - 2), F.array("y"))
-                probes = probes.join(prior, suffix == F.col("_suffix"), "left_semi")
-            later = F.array_min(F.filter("firsts", lambda p: F.shiftright(p, POSITION_BITS) > F.shiftright("end", POSITION_BITS)))
-            merged = (probes.select("key", F.col("y").alias("item"), F.col("end").alias("pos"), "pattern", later.alias("_later"),
-                                    F.lit(1).alias("_probe"))
-                      .unionByName(frequent_ev.select("key", "item", "pos", F.lit(0).alias("_probe")), allowMissingColumns=True)
-                      .withColumn("_range", F.shiftright("pos", POSITION_BITS)))
-            w = (Window.partitionBy("key", "item", "_range").orderBy(F.col("pos").desc(), F.col("_probe").desc())
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            event_pos = F.when(F.col("_probe") == 0, F.col("pos"))
-            extended = (merged.withColumn("_next", F.last(event_pos, ignorenulls=True).over(w)).where(F.col("_probe") == 1)
-                        .select("key", F.concat("pattern", F.array("item")).alias("pattern"),
-                                F.coalesce("_next", "_later").alias("end")))
-            extended = extended.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                freq = materialize(extended.groupBy("pattern").agg(F.count(F.lit(1)).alias("freq"))
-                                   .where(F.col("freq") >= min_count))
-                if freq.isEmpty():
-                    break
-                results.append(freq)
-                level = materialize(extended.join(freq.select("pattern"), "pattern", "left_semi"))
-            finally:
-                extended.unpersist()
-        out = results[0]
-        for r in results[1:]:
-            out = out.unionByName(r)
-        return out.select(F.transform("pattern", lambda x: F.array(x)).alias("sequence"), F.col("freq").cast("bigint").alias("freq"))
-    finally:
-        ev.unpersist()
+    spark = events.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    range_of = lambda pos: F.shiftright(pos, RANGE_BITS)
+    ranges = staged(events.groupBy("key", "item", range_of("pos").alias("range"))
+                    .agg(F.array_sort(F.collect_list("pos")).alias("positions")), "event_positions")
+    min_count = math.ceil(min_support * ranges.select("key").distinct().count())
+    numbered = lambda df: df.withColumn("id", F.monotonically_increasing_id())
+    items = staged(numbered(ranges.select("key", "item").distinct().groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
+                            .where(F.col("freq") >= min_count)).withColumn("pattern", F.array("item")), "frequent_items")
+    first, last = F.get("positions", F.lit(0)), F.element_at("positions", -1)
+    # spread over all tasks, however small the table: each row is joined with many patterns
+    key_items = staged(
+        ranges.groupBy("key", "item").agg(F.min(first).alias("first"), F.max(last).alias("last"), F.collect_list(first).alias("firsts"),
+                                          F.when(F.count(F.lit(1)) == 1, F.min("positions")).alias("positions"))
+        .join(items.select("item", F.col("id").alias("y")), "item").repartition(n, "key", "y"), "key_items")
+    several = (key_items.where(F.col("positions").isNull()).select("key", "item", "y").join(ranges, ["key", "item"])
+               .select("key", "y", "range", F.col("positions").alias("in_range")))
+    results = [items]
+    level = key_items.select("key", F.col("y").alias("id"), F.lit(None).cast("long").alias("tail"), F.col("first").alias("end"))
+    for k in range(2, max_len + 1):
+        probes = level.join(key_items.drop("item", "first"), "key").where(F.col("last") > F.col("end")).withColumnRenamed("id", "parent")
+        if k == 2:
+            probes = probes.withColumn("tail", F.col("y"))
+        else:
+            known = results[-1].select(F.col("parent").alias("tail"), "y", F.col("id").alias("next_tail"))
+            probes = probes.join(known, ["tail", "y"]).withColumn("tail", F.col("next_tail"))
+        if k < max_len:  # where a pattern ends matters only to the next level
+            later = F.array_min(F.filter("firsts", lambda p: range_of(p) > range_of("end")))
+            here = F.coalesce("positions", "in_range")
+            probes = staged(probes.withColumn("range", range_of("end")).join(several, ["key", "y", "range"], "left")
+                            .select("key", "parent", "y", "tail", F.coalesce(_next_position(here, F.col("end")), later).alias("end")), "longer_patterns")
+        counted = probes.groupBy("parent", "y", "tail").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
+        names = results[-1].select(F.col("id").alias("parent"), F.col("pattern").alias("head"))
+        results.append(staged(numbered(counted.join(names, "parent").join(items.select(F.col("id").alias("y"), "item"), "y")
+                                       .select("parent", "y", "tail", "freq", F.concat("head", F.array("item")).alias("pattern"))), "patterns"))
+        if k == max_len or results[-1].isEmpty():
+            break
+        level = probes.drop("tail").join(results[-1].select("parent", "y", "tail", "id"), ["parent", "y"]).select("key", "id", "tail", "end")
+    out = reduce(DataFrame.unionByName, [r.select("pattern", "freq") for r in results])
+    return out.select(F.transform("pattern", lambda x: F.array(x)).alias("sequence"), F.col("freq").cast("bigint").alias("freq"))
 
 
 def mine_sequences(df: DataFrame, key: str, order: Sequence[str], item: str, min_support: float, max_len: int,

@@ -11,11 +11,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagemine.config import work_dir
+from usagemine.config import staged, work_dir
 from usagemine.functions.jobtext import host_core_rows
 from usagemine.operators import baskets as B
 from usagemine.operators import filters, profile, rules, sequences, usage
@@ -48,12 +47,6 @@ def job_table(spark: SparkSession, data_dir: str, begin=None, end=None) -> DataF
     return filters.filter_range(jobs, "submit_date", begin, end)
 
 
-def report_rejects(unnested: DataFrame, out: str, mode: str = sinks.ERROR_IF_EXISTS) -> None:
-    """Write unparseable export files and badly decoded records under ``out``."""
-    env.envelope_rejects(None, unnested).write.mode(mode).parquet(f"{out}/rejected_files")
-    env.job_record_rejects(env.records_of(unnested)).write.mode(mode).parquet(f"{out}/rejected_records")
-
-
 # -------------------------------------------------------------- decoding ---
 
 def scan_job_envelopes(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -146,18 +139,22 @@ def job_usage_report(spark: SparkSession, data_dir: str, begin=None, end=None, o
                      mode: str = sinks.ERROR_IF_EXISTS) -> DataFrame:
     """Usage per host, group and queue over an optional submit-date range, saved as CSV and Parquet.
 
-    The exports are parsed once and kept persisted for the three outputs:
-    rejected files and records (written next to the report) and the report.
+    The exports are parsed once, into the columns that the three outputs need: rejected files
+    and rejected records (written next to the report) and the report itself.
     """
     base = out or work_dir(spark, "job_usage_report")
-    unnested = env.unnest_envelopes(envelopes(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report_rejects(unnested, base, mode)
-        jobs = filters.filter_range(env.decode_job_records(env.records_of(unnested)), "submit_date", begin, end)
-        result = usage.usage_by_array_element(jobs, ["hostlist_array", "groupname", "queue"])
-        return sinks.export_aggregate(result, f"{base}/usage", mode)
-    finally:
-        unnested.unpersist()
+    unnested = env.unnest_envelopes(envelopes(spark, data_dir))
+    problem = F.struct(*env.record_problem()).alias("problem")
+    decoded = env.decode_job_records(unnested, "bad_body", problem)
+    rows = staged(decoded.select("source_file", "rec_no", "bad_body", "problem", "submit_date", "hostlist_array", "groupname", "queue",
+                                 *usage.USAGE_MEASURES), "job_usage")
+    env.envelope_rejects(None, rows).write.mode(mode).parquet(f"{base}/rejected_files")
+    records = rows.where(F.col("rec_no").isNotNull())
+    (records.where(F.col("problem.first_bad_field").isNotNull()).select("source_file", F.col("rec_no").cast("int"), "problem.*")
+     .write.mode(mode).parquet(f"{base}/rejected_records"))
+    jobs = filters.filter_range(records, "submit_date", begin, end)
+    result = usage.usage_by_array_element(jobs, ["hostlist_array", "groupname", "queue"])
+    return sinks.export_aggregate(result, f"{base}/usage", mode)
 
 
 def job_table_export(spark: SparkSession, data_dir: str, begin=None, end=None, partition_by=(),

@@ -135,6 +135,13 @@ WITH e AS (SELECT "user" AS k, exec_path AS item, date, start_time FROM ({LOG_LA
 """, 0.01, 5)
 
 _KNOWN_LOG_ROWS = f"SELECT * FROM ({LOG_LAUNCH_ROWS_SQL}) WHERE exec_path IS NOT NULL AND length(exec_path) < 20"
-EXEC_LOG_RULES_SQL = rules_sql(
-    f"SELECT exec_path AS b, exec_path AS item FROM ({_KNOWN_LOG_ROWS}) "
-    f"UNION ALL SELECT exec_path, coalesce(field_of_science, 'null') FROM ({_KNOWN_LOG_ROWS})", 2, 1.0, 1.0)
+
+
+def exec_log_rules_sql(min_support: float, min_confidence: float) -> str:
+    """Rules of :func:`exec_log_rules_job` at other thresholds."""
+    return rules_sql(
+        f"SELECT exec_path AS b, exec_path AS item FROM ({_KNOWN_LOG_ROWS}) "
+        f"UNION ALL SELECT exec_path, coalesce(field_of_science, 'null') FROM ({_KNOWN_LOG_ROWS})", 2, min_support, min_confidence)
+
+
+EXEC_LOG_RULES_SQL = exec_log_rules_sql(1.0, 1.0)

@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from usagemine.operators.rules import MiningResult, rule_catalog
 from usagemine.operators.usage import matrix_lines
 from usagemine.sources.launch_logs import read_log_files
+from usagemine.sources.tables import FOLDER_PREFIX
 
 ERROR_IF_EXISTS = "errorifexists"
 
@@ -29,7 +30,10 @@ def export_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), m
     of the columns (``by_<name>``) and the files keep the originals;
     :func:`usagemine.sources.tables.scan_parquet` leaves the copies out.
     """
-    copies = {f"by_{c}": F.col(c) for c in partition_by}
+    prefix = FOLDER_PREFIX
+    while any(prefix + c in df.columns for c in partition_by):
+        prefix += FOLDER_PREFIX
+    copies = {prefix + c: F.col(c) for c in partition_by}
     writer = df.withColumns(copies).write.mode(mode) if copies else df.write.mode(mode)
     (writer.partitionBy(*copies) if copies else writer).parquet(path)
 

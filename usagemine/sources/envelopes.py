@@ -88,7 +88,7 @@ def _decoded_field(i: int, name: str, dtype: T.DataType) -> Column:
     return text.alias(name)
 
 
-def decode_job_records(records: DataFrame) -> DataFrame:
+def decode_job_records(records: DataFrame, *carried: Column | str) -> DataFrame:
     """Typed job table from ``(source_file, rec_no, fields)`` records.
 
     Fields by position: jobid, groupname, nproc, nodes, queue, submit_ts,
@@ -97,10 +97,11 @@ def decode_job_records(records: DataFrame) -> DataFrame:
     are null and extra ones are ignored.  Numbers are kept when the trimmed text
     is an optional minus sign and digits within range; the three dates are
     trimmed.  ``hostlist_array`` holds the host names of ``hostlist`` and
-    ``module_array`` the modules the ``script`` loads.
+    ``module_array`` the modules the ``script`` loads.  ``carried`` columns of the records
+    follow behind the record's number.
     """
     decoded = records.select(
-        "source_file", "rec_no",
+        "source_file", "rec_no", *carried,
         *[_decoded_field(i, name, dtype) for i, (name, dtype) in enumerate(JOB_FIELDS)],
     )
     return decoded.select(
@@ -110,14 +111,8 @@ def decode_job_records(records: DataFrame) -> DataFrame:
     )
 
 
-def job_record_rejects(records: DataFrame) -> DataFrame:
-    """Records that do not decode cleanly, with the first bad field of each.
-
-    Problems are: a missing position (short record), a numeric field whose text
-    is not a number in range (empty text is bad, surrounding white space is not),
-    and a null submit_date, end_date, hostlist or script.  ``first_bad_field`` is
-    the problem field with the lowest position; ``n_fields`` the record's length.
-    """
+def record_problem() -> list[Column]:
+    """``jobid``, ``first_bad_field`` (null if there is none) and ``n_fields`` of a record's ``fields``."""
     n = F.size("fields")
     checks = []
     for i, (name, dtype) in enumerate(JOB_FIELDS):
@@ -129,9 +124,18 @@ def job_record_rejects(records: DataFrame) -> DataFrame:
         elif name in JOB_REQUIRED_FIELDS:
             bad = bad | text.isNull()
         checks.append(F.when(bad, F.lit(name)))
-    return (records.select("source_file", "rec_no", _field_text(0).alias("jobid"),
-                           F.coalesce(*checks).alias("first_bad_field"), n.cast("int").alias("n_fields"))
-            .where(F.col("first_bad_field").isNotNull()))
+    return [_field_text(0).alias("jobid"), F.coalesce(*checks).alias("first_bad_field"), n.cast("int").alias("n_fields")]
+
+
+def job_record_rejects(records: DataFrame) -> DataFrame:
+    """Records that do not decode cleanly, with the first bad field of each.
+
+    Problems are: a missing position (short record), a numeric field whose text
+    is not a number in range (empty text is bad, surrounding white space is not),
+    and a null submit_date, end_date, hostlist or script.  ``first_bad_field`` is
+    the problem field with the lowest position; ``n_fields`` the record's length.
+    """
+    return records.select("source_file", "rec_no", *record_problem()).where(F.col("first_bad_field").isNotNull())
 
 
 def decode_envelopes(envelopes: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from usagemine.config import staged, work_dir
 from usagemine.functions.jobtext import WHITESPACE
 from usagemine.functions.strict_json import one_json_object
 from usagemine.sources.schemas import CORRUPT_COLUMN, LAUNCH_COLUMNS, LAUNCH_SCHEMA
@@ -115,16 +116,23 @@ def scan_json_logs(spark: SparkSession, path: str, infer_schema: bool = False,
                    view: str | None = LOGS_VIEW) -> DataFrame:
     """Read execution-log JSON files into a DataFrame and register it as a view.
 
-    With ``infer_schema`` Spark infers the columns from the data (alphabetical,
-    ``_corrupt_record`` first when any line is malformed); otherwise the fixed
-    launch schema is used and no inference pass runs.  Spark refuses queries on
-    raw JSON files that read only ``_corrupt_record``; select another column
-    too, or use :func:`parse_launch_lines` on lines already loaded.
+    Lines are parsed as strictly as those of :func:`parse_launch_lines`: one that is not
+    exactly one JSON object keeps its text in ``_corrupt_record``.  With ``infer_schema`` Spark
+    infers the columns from the lines that are, which are written to a work folder for that;
+    ``_corrupt_record`` comes first if any line is malformed, then the columns by name.
     """
-    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
     if not infer_schema:
-        reader = reader.schema(T.StructType([T.StructField(CORRUPT_COLUMN, T.StringType())] + LAUNCH_SCHEMA.fields))
-    df = reader.json(path)
+        df = parse_launch_lines(lines)
+    else:
+        whole = one_json_object(F.col("line"), T.StructType([T.StructField("_any", T.StringType())])).isNotNull()
+        judged = staged(lines.where(~is_blank(F.col("line"))).select("line", whole.alias("whole")), "log_lines")
+        valid = work_dir(spark, "valid_log_lines")
+        judged.where("whole").select("line").write.text(valid)
+        df = spark.read.json(valid)
+        bad = judged.where("not whole").select(F.col("line").alias(CORRUPT_COLUMN))
+        if not bad.isEmpty():
+            df = bad.unionByName(df, allowMissingColumns=True)
     if view:
         df.createOrReplaceTempView(view)
     return df
