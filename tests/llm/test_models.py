@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -153,11 +154,22 @@ PAGE = """<!DOCTYPE html><html><head><title>Not this</title><style>p{}</style><s
     ("<object data='a'/><p>one</p><object><object>no</object>no</object><p>two</p>", ["one", "two"]),
     ("<p>one<template><p>no</p><template>no</template>no</template> more</p>", ["one more"]),
     ("<p>one</p><script src='a'/>no</p><p>no", ["one"]),
+    ("<p>AT&<b>amp;</b>T &amp; more</p>", ["AT&amp;T & more"]),
+    ("<p title='a > b'>one</p> i<n <!-- > no", ["one", "i", "no"]),
+    ("<p>one i<n <!-- no", ["one i<n"]),
 ])
 def test_elements_without_text_end_where_html_ends_them(html, texts):
     assert [b.text for b in html_text.page_blocks(html)] == texts
 
 
+@pytest.mark.parametrize("piece, blocks", [("if i<n then ", 1), ("<a \"'> ", 0), ("</p><div>x", 100_000), ("<object></svg>", 0), ("<!-- x", 0),
+                                           ("<script></script ", 1)])
+def test_broken_pages_are_read_once(piece, blocks):
+    started = time.monotonic()
+    assert len(html_text.page_blocks(piece * 100_000)) == blocks
+    assert time.monotonic() - started < 60  # seconds where reading on from every tag takes an hour
+
+
 def test_main_text_of_pages(spark):
     net = html_text.train_labeller()
     maker = html_text.PageMaker(123)

@@ -6,7 +6,7 @@ import math
 import random
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from html import escape, unescape
 from itertools import chain
@@ -16,12 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TAG = r"""<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+>|[^>]*>)"""
+#: A tag up to the end that its quotes leave open, or else (group 7) to the next one.
+TAG = r"""<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+>|([^>]*>))"""
+SIMPLE_TAG = r"<(/?)([a-z][^\s/>]*)(([^>]*>))"
 
 
-def _markup(silent: str, opened: str = "") -> re.Pattern:
-    """A comment, one of the ``silent`` elements (to its end or that of the page), a declaration or a tag."""
-    return re.compile(rf"<!--.*?(?:-->|\Z)|<({silent})(?=[\s/>])[^>]*{opened}>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)|<[!?][^>]*>|{TAG}", re.I | re.S)
+def _markup(silent: str, opened: str = "") -> tuple[re.Pattern, re.Pattern]:
+    """A comment, one of the ``silent`` elements, a declaration or a tag, without and with regard to quotes.
+
+    Groups 1 and 3 take part if a comment or an element is never closed.
+    """
+    return tuple(re.compile(rf"<!--.*?(?:-->|(\Z))|<({silent})(?=[\s/>])[^>]*{opened}>.*?(?:</\2(?=[\s/>])[^>]*>|(\Z))|<[!?][^>]*>|{tag}", re.I | re.S)
+                 for tag in (SIMPLE_TAG, TAG))
 
 
 #: Outside drawings, elements without text of the page whose content is no markup; they have no self-closing form.
@@ -38,6 +44,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br button cite code data del df
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end an open one of their kind.
 REPEATED = frozenset("p li dt dd tr td th option".split())
+#: Elements open at once; those nested deeper count as part of the last.
+DEPTH = 100
 BUCKETS, WIDTH, HIDDEN = 1 << 12, 12, 12
 
 
@@ -50,26 +58,42 @@ class TextBlock:
     linked: float
 
 
+def _marks(html: str, drawn: Callable[[], bool] = lambda: False) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Start, end, tag, whether it is a closing one, and attributes of all markup; the tag is empty for what is none.
+
+    Each part of the page is read once.  Nothing is tried behind the last ``>`` but a comment
+    that never ends, and once a tag's quotes stay open to the end of the page, quotes no longer
+    count.
+    """
+    at, last, quotes = 0, html.rfind(">") + 1, True
+    while found := (DRAWN if drawn() else MARKUP)[quotes].search(html, at, last):
+        start, at = found.span()
+        if found[1] is not None or found[3] is not None:
+            yield start, len(html), "", False, ""
+            return
+        quotes = quotes and found[7] is None
+        yield start, at, (found[5] or "").lower(), bool(found[4]), found[6] or ""
+    if (start := html.find("<!--", max(at, last))) >= 0:
+        yield start, len(html), "", False, ""
+
+
 def without_unseen(html: str) -> str:
     """``html`` without :data:`UNSEEN` elements; of one that is never closed only the tag goes, as the page may follow it."""
     if not ANY_UNSEEN.search(html):
         return html
     opened: list[tuple[str, int]] = []
     cuts: list[tuple[int, int]] = []
-    at = 0
-    while found := (DRAWN if opened and opened[-1][0] == "svg" else MARKUP).search(html, at):
-        start, at = found.span()
-        tag = (found[3] or "").lower()
+    for start, at, tag, closing, attributes in _marks(html, lambda: bool(opened) and opened[-1][0] == "svg"):
         if tag not in UNSEEN:
             continue
-        if found[2]:
+        if closing:
             depth = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == tag), None)
             if depth is not None:
                 start = opened[depth][1]
                 del opened[depth:]
                 while cuts and cuts[-1][0] >= start:
                     cuts.pop()
-        elif tag != "svg" or not found[4].endswith("/>"):
+        elif (tag != "svg" or not attributes.endswith("/>")) and len(opened) < DEPTH:
             opened.append((tag, start))
         cuts.append((start, at))
     ends = [0, *(end for _, end in cuts)]
@@ -77,7 +101,7 @@ def without_unseen(html: str) -> str:
 
 
 def page_blocks(html: str) -> list[TextBlock]:
-    """Blocks with text in page order; white space is one space, character references are decoded."""
+    """Blocks with text in page order; white space is one space, character references are decoded in each run of text."""
     html = without_unseen(html)
     blocks: list[TextBlock] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
@@ -86,22 +110,21 @@ def page_blocks(html: str) -> list[TextBlock]:
 
     def close() -> None:
         nonlocal linked
-        if parts and (text := " ".join(unescape("".join(parts)).split())):
+        if parts and (text := " ".join("".join(parts).split())):
             blocks.append(TextBlock(text, tuple(n for _, names in stack for n in names), min(linked / len(text), 1.0)))
         parts.clear()
         linked = 0
 
     def add(raw: str) -> None:
         nonlocal linked
-        parts.append(raw)
+        parts.append(unescape(raw))
         linked += len(raw.strip()) * (in_link > 0)
 
-    at = 0
-    for found in MARKUP.finditer(html):
-        if found.start() > at:
-            add(html[at:found.start()])
-        at = found.end()
-        tag = (found[3] or "").lower()
+    end = 0
+    for start, at, tag, closing, attributes in _marks(html):
+        if start > end:
+            add(html[end:start])
+        end = at
         if not tag:
             continue
         if tag == "br":
@@ -110,8 +133,8 @@ def page_blocks(html: str) -> list[TextBlock]:
             close()
             in_link = 0
         elif tag == "a":
-            in_link = int(not found[2])
-        if found[2]:
+            in_link = int(not closing)
+        if closing:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if depth is not None:
                 del stack[depth:]
@@ -120,10 +143,11 @@ def page_blocks(html: str) -> list[TextBlock]:
                 depth = next((i for i in range(len(stack) - 1, max(len(stack) - 3, -1), -1) if stack[i][0] == tag), None)
                 if depth is not None:
                     del stack[depth:]
-            own = " ".join(x for m in NAMES.findall(found[4]) for x in m).lower()
-            stack.append((tag, (tag, *(f".{n}" for n in re.split(r"[^a-z]+", own) if n))))
-    if at < len(html):
-        add(html[at:])
+            if len(stack) < DEPTH:
+                own = " ".join(x for m in NAMES.findall(attributes) for x in m).lower()
+                stack.append((tag, (tag, *(f".{n}" for n in re.split(r"[^a-z]+", own) if n))))
+    if end < len(html):
+        add(html[end:])
     close()
     return blocks
 
