@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -106,6 +107,19 @@ def test_base_spans_equal_python_matches_and_others_are_added(spark, odd_docs, n
     assert personal_data_spans(no_docs).count() == 0
 
 
+def test_long_texts_full_of_matches_take_seconds(spark):
+    rng = random.Random(6)
+    numbers = " , ".join(str(rng.randrange(10 ** rng.randint(2, 18))) for _ in range(80_000))
+    private = " host 10.0.0.1 ssn 123-45-6789" * 15_000
+    docs = spark.createDataFrame([(0, numbers), (1, private)], "doc_id long, text string")
+    started = time.monotonic()
+    rows = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data_spans(docs).collect()}
+    assert time.monotonic() - started < 120  # seconds where copying earlier matches takes many minutes
+    for i, text in enumerate((numbers, private)):
+        assert [s for s in rows[i] if s[0] in PATTERNS] == _plain_spans(text)
+    assert len(rows[1]) == 30_000
+
+
 def test_masked_text_keeps_everything_else(spark):
     docs = spark.createDataFrame([(0, "mail é@a ann@example.org now, 10.0.0.1"), (1, "nothing"), (2, "+4111111111111111 x")], "doc_id long, text string")
     masked = docs.join(personal_data_spans(docs), "doc_id").select("doc_id", mask_spans(docs["text"], "spans"))

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,24 +57,11 @@ CONTEXT = {
     "national_id": "ssn|social|security|identity", "secret": "password|passwd|secret|token|key",
 }
 AGAINST = r"(?i)\b(?:version|isbn|order|invoice|page|release|part|item)\b[^A-Za-z]*$"
+#: Matches whose places are counted together.
+BLOCK = 64
 LABELERS = ["pattern", "gazetteer", "context"]
 
 
-def _spans(found: Column, gaps: Column) -> Column:
-    """Matches with their code-point positions and the 30 characters before them, from matches and what lies between."""
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,stop:int,value:string,before:string>>)").alias("spans"))
-
-    def add(seen: Column, pair: Column) -> Column:
-        begin = seen["at"] + F.char_length(pair["gap"])
-        stop = begin + F.char_length(pair["value"])
-        span = F.struct(begin.alias("start"), stop.alias("stop"), pair["value"].alias("value"),
-                        F.right(pair["gap"], F.lit(30)).alias("before"))
-        return F.struct(stop.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
-
-    pairs = F.arrays_zip(found.alias("value"), F.slice(gaps, 1, F.size(found)).alias("gap"))
-    return F.aggregate(pairs, start, add, lambda seen: seen["spans"])
-
-
 def _valid(kind: str, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     if kind == "ip":
@@ -84,6 +73,29 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _spans(kind: str, pairs: Column) -> Column:
+    """Checked matches with their code-point positions and the 30 characters before them.
+
+    ``pairs`` are all matches with what lies before each.  They are read in blocks, whose
+    places come first: a growing array is copied at every step, so none may be long.
+    """
+    length = lambda pair: F.char_length(pair["gap"]) + F.char_length(pair["value"])
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / BLOCK).cast("int")),
+                         lambda i: F.slice(pairs, i * BLOCK + 1, F.lit(BLOCK)))
+    places = F.aggregate(blocks, F.array(F.lit(0)), lambda seen, block: F.array_append(
+        seen, F.element_at(seen, -1) + F.aggregate(block, F.lit(0), lambda n, pair: n + length(pair))))
+
+    def add(seen: Column, pair: Column) -> Column:
+        begin, stop = seen["at"] + F.char_length(pair["gap"]), seen["at"] + length(pair)
+        span = F.struct(begin.alias("start"), stop.alias("stop"), pair["value"].alias("value"), F.right(pair["gap"], F.lit(30)).alias("before"))
+        return F.struct(stop.alias("at"), F.when(_valid(kind, pair["value"]), F.array_append(seen["spans"], span))
+                        .otherwise(seen["spans"]).alias("spans"))
+
+    none = F.expr("cast(array() as array<struct<start:int,stop:int,value:string,before:string>>)").alias("spans")
+    return F.flatten(F.zip_with(blocks, F.slice(places, 1, F.size(places) - 1), lambda block, at: F.aggregate(
+        block, F.struct(at.alias("at"), none), add, lambda seen: seen["spans"])))
+
+
 def _votes(kind: str, span: Column) -> Column:
     """One digit per labeler: 0 against, 1 no opinion, 2 for."""
     known = F.when(span["value"].rlike(GAZETTEER[kind]), "2").otherwise("0") if kind in GAZETTEER else F.lit("1")
@@ -99,12 +111,12 @@ def candidate_spans(docs: DataFrame, carry: Sequence[str]) -> DataFrame:
     matches = {kind: F.regexp_extract_all("text", F.lit(p), F.lit(0)) for kind, p in patterns.items()}
     found = texts.select("row", "text", *[
         (F.when(F.col("text").rlike(NEEDS[kind]), m) if kind in NEEDS else m).alias(kind) for kind, m in matches.items()])
-    placed = found.select("row", *[
-        F.when(F.size(kind) > 0, _spans(F.col(kind), F.split("text", patterns[kind], -1))).alias(kind) for kind in patterns])
+    paired = found.select("row", *[F.when(F.size(kind) > 0, F.arrays_zip(
+        F.col(kind).alias("value"), F.slice(F.split("text", patterns[kind], -1), 1, F.size(kind)).alias("gap"))).alias(kind) for kind in patterns])
+    placed = paired.select("row", *[F.when(F.size(kind) > 0, _spans(kind, F.col(kind))).alias(kind) for kind in patterns])
 
     def judged(kind: str) -> Column:
-        kept = F.filter(kind, lambda s: _valid(kind, s["value"]))
-        made = F.transform(kept, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"),
+        made = F.transform(kind, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"),
                                                     _votes(kind, s).alias("votes")))
         return F.coalesce(made, F.expr("cast(array() as array<struct<kind:string,start:int,stop:int,votes:string>>)"))
 
@@ -161,11 +173,18 @@ def _found_spans(docs: DataFrame, carry: Sequence[str]) -> DataFrame:
     weights = train_classifier(patterns, estimate_reliability(patterns)) if patterns else {}
     accepted = [f"{kind} {votes}" for kind, votes, _ in patterns
                 if kind in BASE or sum(weights[n] for n in features(kind, votes)) >= 0]
-    base = F.filter("spans", lambda s: s["kind"].isin(*BASE))
+    by_kind = found.withColumns({kind: F.filter("spans", lambda s: s["kind"] == kind) for kind in BASE})
     added = F.filter("spans", lambda s: ~s["kind"].isin(*BASE) & F.concat_ws(" ", s["kind"], s["votes"]).isin(accepted)
-                     & ~F.exists("base", lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"])))
-    return (found.withColumn("base", base)
-            .select("row", F.transform(F.concat("base", added), lambda s: s.dropFields("votes")).alias("spans")))
+                     & ~reduce(or_, [_meets(F.col(kind), s) for kind in BASE]))
+    return by_kind.select("row", F.transform(F.concat(*BASE, added), lambda s: s.dropFields("votes")).alias("spans"))
+
+
+def _meets(spans: Column, other: Column) -> Column:
+    """Whether ``other`` overlaps one of ``spans``, which do not overlap each other and come by start; by binary search."""
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(31))])
+    earlier = F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+        (step <= F.size(spans) - n) & (F.get(spans, n + step - 1)["start"] < other["stop"]), n + step).otherwise(n))
+    return F.coalesce(F.get(spans, earlier - 1)["stop"] > other["start"], F.lit(False))
 
 
 def personal_data_spans(docs: DataFrame) -> DataFrame:
