@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
 import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -68,12 +70,13 @@ def test_cut_lengths_fill_their_class():
         assert all(n * k <= 1024 and n >= (1 - 1 / 64) * (1024 // k) for n, k in cuts)
 
 
-def test_token_matrix_rows_restore_every_document(odd_docs, no_docs, odd_texts, tokenizer_dir):
+@pytest.mark.parametrize("capacity, whole", [(512, "<u2"), (70_000, "<u4")])
+def test_token_matrix_rows_restore_every_document(odd_docs, no_docs, odd_texts, tokenizer_dir, capacity, whole):
     path = f"{tokenizer_dir}/word_bpe_49k.json"
     pieces = []
-    for r in pack_best_fit(odd_docs, path, capacity=512, block_tokens=20_000).collect():
-        ids, positions = np.frombuffer(r.ids, "<u2"), np.frombuffer(r.positions, "<u2")
-        assert len(ids) == len(positions) == 512
+    for r in pack_best_fit(odd_docs, path, capacity=capacity, block_tokens=20_000).collect():
+        ids, positions = np.frombuffer(r.ids, whole), np.frombuffer(r.positions, whole)
+        assert len(ids) == len(positions) == capacity
         assert not ids[r.segment_ends[-1]:].any()
         for doc, start, a, b in zip(r.doc_ids, r.doc_starts, r.segment_ends, r.segment_ends[1:]):
             assert positions[a:b].tolist() == list(range(b - a))
@@ -82,6 +85,12 @@ def test_token_matrix_rows_restore_every_document(odd_docs, no_docs, odd_texts,
     assert pack_best_fit(no_docs, path).count() == 0
 
 
+def test_documents_may_be_named_by_dates(spark, tokenizer_dir):
+    docs = spark.createDataFrame([(date(2025, 1, 2), "a b"), (None, "c")], "doc_id date, text string")
+    packed = pack_best_fit(docs, f"{tokenizer_dir}/word_bpe_49k.json", capacity=8).collect()
+    assert {d for r in packed for d in r.doc_ids} == {date(2025, 1, 2), None}
+
+
 def test_best_fit_takes_the_tightest_room():
     rng = random.Random(3)
     lengths = np.array([rng.randint(1, 100) for _ in range(400)])

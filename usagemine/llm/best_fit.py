@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from usagemine.llm.word_tokens import WordEncoder
 
@@ -76,18 +77,16 @@ def pack_best_fit(docs: DataFrame, tokenizer_file: str | Path, capacity: int = 4
 
     Returns one row per sequence: ``sequence_id``; ``ids``, the padded row, and
     ``positions``, which restart at 0 with each segment, both as little-endian unsigned
-    16-bit integers; ``segment_ends``, the cumulative segment lengths from 0 on; and for
+    integers of 16 bits, or of 32 where the vocabulary or ``capacity`` is over 65,536; ``segment_ends``, the cumulative segment lengths from 0 on; and for
     each segment ``doc_ids`` and ``doc_starts`` (ids of the document before it).  Padding
     follows the last segment.  A null text counts as empty and yields its end token.
-    Repeated rows are packed each.  An empty table gives an empty result.  Vocabularies
-    and capacities over 65,536 are refused.
+    Repeated rows are packed each.  An empty table gives an empty result.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    if max(WordEncoder(definition).tokenizer.get_vocab_size(), capacity, pad, end or 0) > 1 << 16:
-        raise ValueError("ids and positions must fit 16 bits")
+    whole = "<u4" if max(WordEncoder(definition).tokenizer.get_vocab_size(), capacity, pad + 1, (end or 0) + 1) > 1 << 16 else "<u2"
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = WordEncoder(definition, "<u2"), TaskContext.get().partitionId() << 33
+        encoder, number = WordEncoder(definition, whole), TaskContext.get().partitionId() << 33
         pieces, held = [], 0
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
@@ -105,7 +104,7 @@ def pack_best_fit(docs: DataFrame, tokenizer_file: str | Path, capacity: int = 4
         sequences = best_fit_decreasing(np.array([len(p[2]) for p in pieces], np.int64), capacity)
         for at in range(0, len(sequences), 1024):
             part = [[pieces[i] for i in s] for s in sequences[at:at + 1024]]
-            ids, positions = np.full((len(part), capacity), pad, "<u2"), np.zeros((len(part), capacity), "<u2")
+            ids, positions = np.full((len(part), capacity), pad, whole), np.zeros((len(part), capacity), whole)
             ends = []
             for row, segments in enumerate(part):
                 ends.append(np.cumsum([0] + [len(s[2]) for s in segments]).tolist())
@@ -121,6 +120,6 @@ def pack_best_fit(docs: DataFrame, tokenizer_file: str | Path, capacity: int = 4
     names = ["sequence_id", "ids", "positions", "segment_ends", "doc_ids", "doc_starts"]
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    id_type = {"int": pa.int32(), "string": pa.string()}.get(kind, pa.int64())
+    id_type = to_arrow_type(texts.schema["doc_id"].dataType)
     return texts.mapInArrow(rows, f"sequence_id long, ids binary, positions binary, segment_ends array<int>, "
                                   f"doc_ids array<{kind}>, doc_starts array<long>")
