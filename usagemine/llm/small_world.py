@@ -203,7 +203,7 @@ def _answers(graph: pa.Table, asked: pa.Table, k: int, width: int) -> pa.Table:
     return pa.table(columns, ["query_id", "id", "score"])
 
 
-def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 20, width: int = 128, key: str = "vec_id",
+def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 20, width: int = 256, key: str = "vec_id",
                     vector: str = "embedding") -> DataFrame:
     """The ``k`` rows of largest inner product with each query, as far as the graphs find them.
 
