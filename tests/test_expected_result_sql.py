@@ -62,6 +62,11 @@ CASES = {
     "job_table_merge": (Q.job_table_merge, Q.CURRENT_JOBS_SQL, False),
     "hourly_core_usage": (Q.hourly_core_usage, Q.HOURLY_CORE_USAGE_SQL, False),
     "queue_wait_report": (Q.queue_wait_report, Q.QUEUE_WAITS_SQL, False),
+    "idle_core_report": (Q.idle_core_report, Q.IDLE_CORES_SQL, False),
+    "failing_hosts": (Q.failing_hosts, Q.FAILING_HOSTS_SQL, False),
+    "module_adoption": (Q.module_adoption, Q.MODULE_ADOPTION_SQL, False),
+    "private_build_matches": (L.private_build_matches, L.PRIVATE_BUILD_MATCHES_SQL, False),
+    "co_use_changes": (L.co_use_changes, L.CO_USE_CHANGES_SQL, False),
     "usage_by_keys": (J.usage_by_keys, J.GROUP_QUEUE_USAGE_SQL, False),
     "job_hosts": (J.job_hosts, J.JOB_HOSTS_SQL, False),
     "job_usage_report": (J.job_usage_report, J.HOST_GROUP_QUEUE_USAGE_SQL, False),

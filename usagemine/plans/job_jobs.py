@@ -263,11 +263,11 @@ def group_application_sequences(spark: SparkSession, data_dir: str, min_support:
 # -------------------------------------------- expected-result SQL (DuckDB) ---
 # The exports decoded in plain SQL, and the usage reports stated over them.
 
-_WS = "chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+WHITESPACE_SQL = "chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
 
 
 def _number(field: str, sql_type: str) -> str:
-    text = f"trim({field}, {_WS})"
+    text = f"trim({field}, {WHITESPACE_SQL})"
     return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS {sql_type}) END"
 
 
@@ -329,7 +329,7 @@ def _decoded_column(name: str, position: int) -> str:
     if name in ("submit_ts", "start_ts", "end_ts", "cput", "walltime", "mem_kb", "vmem_kb"):
         return f"{_number(field, 'BIGINT')} AS {name}"
     if name in ("submit_date", "start_date", "end_date"):
-        return f"trim({field}, {_WS}) AS {name}"
+        return f"trim({field}, {WHITESPACE_SQL}) AS {name}"
     return f"{field} AS {name}"
 
 

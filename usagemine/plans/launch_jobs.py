@@ -14,11 +14,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagemine.config import staged, work_dir
+from usagemine.config import KNOWN_EXEC_MAX_LEN, staged, work_dir
 from usagemine.functions.labels import category_labels as label_columns
 from usagemine.functions.labels import row_items as item_pairs
 from usagemine.operators import baskets as B
-from usagemine.operators import filters, profile, rules, sequences, suggestions, usage
+from usagemine.operators import filters, profile, rules, sequences, set_matching, suggestions, usage
 from usagemine.plans.pattern_sql import patterns_by_earliest_end_sql, patterns_up_to_three_sql
 from usagemine.plans.rule_sql import itemsets_sql, rules_sql
 from usagemine.sinks import files as sinks
@@ -286,6 +286,41 @@ def library_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
                                                         F.max("last_used").alias("last_used"))
 
 
+def private_build_matches(spark: SparkSession, data_dir: str, min_similarity: float = 0.5) -> DataFrame:
+    """The known executable behind each private build, recognised by the libraries that launches of both link.
+
+    Builds without a known executable of at least ``min_similarity`` have nulls.
+    """
+    linked = F.coalesce(F.array_compact(F.array_distinct("linkA.path")), F.array().cast("array<string>"))
+    started = launches(spark, data_dir).where(F.col("exec_path").isNotNull()).select("exec_path", linked.alias("items"))
+    known = filters.filter_known_executables(started).select(F.lower("exec_path").alias("name"), "items")
+    builds = started.where(F.length("exec_path") >= KNOWN_EXEC_MAX_LEN).select(F.col("exec_path").alias("key"), "items")
+    matches = set_matching.best_set_matches(builds, known, min_similarity)
+    return (builds.select("key").distinct().join(matches, "key", "left")
+            .select(F.col("key").alias("exec_path"), F.col("name").alias("executable"), "similarity"))
+
+
+def co_use_changes(spark: SparkSession, data_dir: str, split_date: str = "2025-07-01",
+                   min_support: float = CO_EXECUTION_SUPPORT) -> DataFrame:
+    """Executables run together in jobs before ``split_date`` and since, where a combination is frequent in either period.
+
+    Each period is mined by itself.  Combinations frequent in one are then counted in the other,
+    so both shares are exact.
+    """
+    later = F.col("date") >= split_date
+    real = known_launches(spark, data_dir).where(F.lower("job_id") != B.UNKNOWN_KEY)
+    pairs = real.select(F.struct(later.alias("later"), "job_id").alias("key"), F.col("exec_path").alias("item"))
+    saved = staged(B.filter_baskets_by_size(B.baskets_from_items(pairs, fold_case=True), 1).select("key.later", "items"), "period_baskets")
+    periods = {"support_before": saved.where(~F.col("later")), "support_after": saved.where("later")}
+    mined = {name: rules.frequent_itemsets(baskets, min_support).where(F.size("items") > 1) for name, baskets in periods.items()}
+    changes = mined["support_before"].select("items").union(mined["support_after"].select("items")).distinct()
+    for name, baskets in periods.items():
+        unmined = changes.select("items").join(mined[name], "items", "left_anti")
+        counts = mined[name].unionByName(set_matching.count_itemsets(baskets, unmined))
+        changes = changes.join(counts, "items").withColumn(name, F.col("freq") / F.lit(float(max(baskets.count(), 1)))).drop("freq")
+    return changes
+
+
 def library_usage_rules(spark: SparkSession, data_dir: str, more_than: int = 2, min_support: float = 0.05,
                         min_confidence: float = 0.2) -> DataFrame:
     """Shared libraries that travel together: rules over the libraries each known executable links.
@@ -484,6 +519,32 @@ LIBRARY_DEPENDENTS_SQL = """
 SELECT library, "user", coalesce(list_sort(list(DISTINCT exec_path) FILTER (exec_path IS NOT NULL)), []) AS executables, max(date) AS last_used
 FROM (SELECT "user", exec_path, date, unnest(linkA).path AS library FROM launches) WHERE library IS NOT NULL GROUP BY library, "user"
 """
+PRIVATE_BUILD_MATCHES_SQL = """
+WITH s AS (SELECT DISTINCT exec_path, coalesce(list_sort(list_distinct([l.path FOR l IN linkA])), []) AS libraries FROM launches WHERE exec_path IS NOT NULL),
+     k AS (SELECT lower(exec_path) AS executable, libraries FROM s WHERE length(exec_path) < 20),
+     p AS (SELECT s.exec_path, k.executable, len(list_intersect(s.libraries, k.libraries)) AS shared, len(s.libraries) + len(k.libraries) AS total
+           FROM s JOIN k ON length(s.exec_path) >= 20 AND list_has_any(s.libraries, k.libraries)),
+     best AS (SELECT exec_path, executable, shared / (total - shared) AS similarity FROM p WHERE shared / (total - shared) >= 0.5
+              QUALIFY row_number() OVER (PARTITION BY exec_path ORDER BY shared / (total - shared) DESC, executable) = 1)
+SELECT exec_path, executable, similarity FROM (SELECT DISTINCT exec_path FROM s WHERE length(exec_path) >= 20) LEFT JOIN best USING (exec_path)
+"""
+
+
+def _period_sql(condition: str) -> tuple[str, str]:
+    """Itemsets of one period's jobs with their counts, and the jobs' baskets."""
+    pairs = f"SELECT job_id AS b, lower(exec_path) AS item FROM launches WHERE {_KNOWN} AND lower(job_id) <> 'unknown' AND {condition}"
+    baskets = f"SELECT list(DISTINCT item) AS basket FROM ({pairs}) GROUP BY b HAVING count(DISTINCT item) > 1"
+    return itemsets_sql(pairs, 1, CO_EXECUTION_SUPPORT), baskets
+
+
+_BEFORE, _AFTER = _period_sql("date < '2025-07-01'"), _period_sql("date >= '2025-07-01'")
+CO_USE_CHANGES_SQL = f"""
+WITH f AS (SELECT items FROM ({_BEFORE[0]}) WHERE len(items) > 1 UNION SELECT items FROM ({_AFTER[0]}) WHERE len(items) > 1),
+     b AS ({_BEFORE[1]}), a AS ({_AFTER[1]})
+SELECT items, (SELECT coalesce(avg(CAST(list_has_all(basket, items) AS INT)), 0) FROM b) AS support_before,
+       (SELECT coalesce(avg(CAST(list_has_all(basket, items) AS INT)), 0) FROM a) AS support_after
+FROM f
+"""
 FIELD_EXECUTABLE_RULES_SQL = rules_sql(f"""
 SELECT coalesce(field_of_science, 'null') AS b, exec_path AS item FROM launches WHERE {_KNOWN}
 UNION ALL SELECT coalesce(field_of_science, 'null'), coalesce(field_of_science, 'null') FROM launches WHERE {_KNOWN}""",
