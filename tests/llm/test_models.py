@@ -79,28 +79,52 @@ def test_toxicity_of_held_out_texts(spark, odd_docs, no_docs, odd_texts):
     assert toxicity.toxicity_scores(no_docs, labels).count() == 0
 
 
-def test_log_probabilities_equal_plain_ones(odd_docs, no_docs, odd_texts):
+@pytest.mark.parametrize("priors", [(), (5.0,), (5.0, 2.0), (5.0, 2.0, 0.5)])
+def test_log_probabilities_equal_plain_ones(odd_docs, no_docs, odd_texts, priors):
     held_out = F.col("doc_id") % 4 == 1
     texts = [(t or "").encode().lower().split() + [b""] for t in odd_texts]
+    grams = lambda t: [([b""] + t)[max(i - n, 0):i + 2] for i in range(len(t)) for n in range(min(i, len(priors) - 1) + 1)]
     known = [t for i, t in enumerate(texts) if i % 4 != 1]
-    count, pairs = Counter(w for t in known for w in t), Counter(p for t in known for p in zip([b""] + t, t))
-    total, distinct, prior = sum(count.values()), len(count), 5.0
-    chance = lambda w: (count[w] + 1) / (total + distinct + 1)
-    after = lambda u, w: (pairs[u, w] + prior * chance(w)) / (count[u] + prior)
-    assert sum(after(b"river", w) for w in count) + prior * chance(b"?") / (count[b"river"] + prior) == pytest.approx(1)
-    for size in (20_000_000, 20_000):  # one block, and many
-        rows = ngram_model.score_texts(odd_docs, held_out, prior, block_bytes=size).collect()
+    count = Counter((w,) for t in known for w in t) + Counter(tuple(g) for t in known for g in grams(t) if priors)
+    total, distinct = sum(len(t) for t in known), len({w for t in known for w in t})
+
+    def chance(word, before):
+        if not before:
+            return (count[word,] + 1) / (total + distinct + 1)
+        prior = priors[len(before) - 1]
+        return (count[*before, word] + prior * chance(word, before[1:])) / (count[before] + prior)
+
+    def log_chance(t):
+        behind = [b""] + t
+        return sum(math.log10(chance(w, tuple(behind[max(i + 1 - len(priors), 0):i + 1]))) for i, w in enumerate(t))
+
+    words = {w for t in known for w in t} | {b"never seen"}
+    for before in [(b"river",), (b"river", b"stone")][:len(priors)]:
+        assert sum(chance(w, before) for w in words) == pytest.approx(1)
+    # one block; many that meet at once; many that meet in groups
+    for size, fanout in ((20_000_000, 9), (20_000, 1000), (8_000, 3)):
+        rows = ngram_model.score_texts(odd_docs, held_out, priors, block_bytes=size, fanout=fanout).collect()
         assert len(rows) == len(texts)
         for r in rows:
             t = texts[r.doc_id]
             assert (r.held_out, r.n_tokens, r.train_tokens) == (r.doc_id % 4 == 1, len(t), total)
-            assert r.n_known == sum(count[w] > 0 for w in t)
-            assert r.base_score == pytest.approx(sum(math.log10(chance(w)) for w in t))
-            assert r.score == pytest.approx(sum(math.log10(after(u, w)) for u, w in zip([b""] + t, t)))
-    assert ngram_model.score_texts(no_docs, held_out).count() == 0
+            assert r.n_known == sum(count[w,] > 0 for w in t)
+            assert r.base_score == pytest.approx(sum(math.log10(chance(w, ())) for w in t))
+            assert r.score == pytest.approx(log_chance(t))
+
+
+def test_log_probabilities_without_texts_or_training(odd_docs, no_docs):
+    assert ngram_model.score_texts(no_docs, F.lit(False)).count() == 0
     assert all(r.score == 0 for r in ngram_model.score_texts(odd_docs, F.lit(True)).collect())
 
 
+def test_rows_sent_between_blocks_stay_in_proportion():
+    for blocks in (1, 2, 9, 10, 11, 99, 1000, 1001, 12_500_000):
+        exchange = ngram_model.Exchange.among(blocks, 10, 0)
+        steps = next(n for n in range(1, 30) if exchange.width**n >= blocks)
+        assert exchange.width <= 10 and exchange.width ** steps < 3 * blocks * 2**steps
+
+
 def test_texts_too_long_to_fit_count_whole_in_the_threshold(spark, monkeypatch):
     # made-up texts; "grobnak" stands for a toxic word
     texts = [f"plain words {i} here" + " grobnak" * (i % 2) for i in range(60)] + ["quiet words " * 100, "quiet words " * 100 + "grobnak"]

@@ -65,7 +65,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all documents with a word-pair model learnt from six sevenths of them."""
+    """Score all documents with a model of up to three words in a row, learnt from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return ngram_model.score_texts(documents(spark, data_dir), held_out)
 
