@@ -75,12 +75,16 @@ class Block:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Numbers byte by byte, highest first, which compresses well."""
-    return values.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers byte by byte, highest first, which compresses well; bytes that are zero in all are left out."""
+    width = max(1, (int(values.max()).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - width:].T.tobytes()
 
 
 def _numbers(planes: bytes) -> np.ndarray:
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(">u8").ravel().astype(np.uint64)
+    used = np.frombuffer(planes, np.uint8, offset=1).reshape(planes[0], -1)
+    wide = np.zeros((used.shape[1], 8), np.uint8)
+    wide[:, 8 - len(used):] = used.T
+    return wide.view(">u8").ravel().astype(np.uint64)
 
 
 def _pack(keys: np.ndarray, spare: int) -> bytes:
