@@ -31,6 +31,13 @@ def test_best_matches_equal_a_comparison_of_all_sets(spark, least):
     assert {r.key: (-r.similarity, r.name) for r in found.collect()} == expected and expected
 
 
+def test_sets_meet_without_being_sent_whole_to_every_task(spark):
+    sets = spark.createDataFrame([("k1", ["a", "b"]), ("k2", ["b", "c"])], "key string, items array<string>")
+    found = set_matching.best_set_matches(sets, sets.withColumnRenamed("key", "name"), 0.5)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_similarity_of_nothing_is_refused(spark):
     none = spark.createDataFrame([], "key string, name string, items array<string>")
     with pytest.raises(ValueError):

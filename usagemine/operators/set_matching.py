@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagemine.config import staged
+from usagemine.operators.rules import dense_ids
 
 
 def best_set_matches(sets: DataFrame, known: DataFrame, min_similarity: float) -> DataFrame:
@@ -16,33 +17,35 @@ def best_set_matches(sets: DataFrame, known: DataFrame, min_similarity: float) -
     all items of two sets; of equally similar names the smallest is returned.  Keys without a
     match of at least ``min_similarity`` have no row.
 
-    Equal sets are compared once.  Two sets that are similar enough share one of their rarest
-    items: of ``n`` items all but ``ceil(min_similarity * n) - 1`` need a look.  So sets meet only
-    by these, and an item that most sets hold seldom counts among them.
+    Equal sets are compared once, with items as numbers, rarest first.  Two sets that are similar
+    enough share one of their rarest items: of ``n`` items all but ``ceil(min_similarity * n) - 1``
+    need a look.  So sets meet only by these, and an item that most sets hold seldom counts among them.
+
+    Sets take far less room in files than in memory, so a join may not judge them by their files
+    and send them whole to every task; they meet through a shuffle.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
-    ordered = lambda df, column: df.where(F.size("items") > 0).select(F.col(column).alias("owner"), F.array_sort("items").alias("items"))
-    owners = staged(ordered(sets, "key").distinct().withColumn("known", F.lit(False)).unionByName(
-        ordered(known, "name").groupBy("items").agg(F.min("owner").alias("owner")).withColumn("known", F.lit(True))), "owned_sets")
-    distinct = owners.groupBy("items").agg(F.bool_or("known").alias("known"), F.bool_or(~F.col("known")).alias("asked"))
-    held = distinct.select("*", F.explode("items").alias("item"))
-    spread = held.groupBy("item").agg(F.count(F.lit(1)).alias("sets"))
+    ordered = lambda df, column: df.where(F.size("items") > 0).select(F.col(column).alias("owner"), F.array_sort("items").alias("items")).distinct()
+    owners = staged(ordered(sets, "key").withColumn("known", F.lit(False)).unionByName(ordered(known, "name").withColumn("known", F.lit(True))), "owned_sets")
+    distinct = staged(owners.groupBy("items").agg(F.min(F.when(F.col("known"), F.col("owner"))).alias("name"), F.bool_or("known").alias("known"),
+                                                  F.bool_or(~F.col("known")).alias("asked")).withColumn("id", F.monotonically_increasing_id()), "distinct_sets")
+    held = distinct.select("id", "name", "known", "asked", F.explode("items").alias("item"))
+    numbers = dense_ids(held.groupBy("item").agg(F.count(F.lit(1)).alias("sets")), [F.col("sets"), F.col("item")], "number").select("item", "number")
+    numbered = staged(held.join(numbers, "item").groupBy("id", "name", "known", "asked").agg(F.array_sort(F.collect_list("number")).alias("items")), "numbered_sets")
     # a little is taken off so that rounding never shortens the list of rarest items
     looked_at = F.size("items") - F.ceil(F.size("items") * F.lit(min_similarity) - 1e-9).cast("int") + 1
-    rarest = staged(held.join(spread, "item").groupBy("items", "known", "asked")
-                    .agg(F.array_sort(F.collect_list(F.struct("sets", "item"))).alias("by_rarity"))
-                    .select("items", "known", "asked", F.explode(F.slice("by_rarity", F.lit(1), looked_at)["item"]).alias("item")), "rarest_items")
+    rarest = numbered.select("*", F.explode(F.slice("items", F.lit(1), looked_at)).alias("item"))
     shared = F.size(F.array_intersect("items", "other"))
     similarity = shared / (F.size("items") + F.size("other") - shared)
-    similar = (rarest.where("asked").select("item", "items").join(rarest.where("known").select("item", F.col("items").alias("other")), "item")
+    similar = (rarest.where("asked").select("item", "id", "items")
+               .join(rarest.where("known").select("item", "name", F.col("items").alias("other")).hint("merge"), "item")
                .where((F.size("items") >= F.size("other") * min_similarity - 1e-9) & (F.size("other") >= F.size("items") * min_similarity - 1e-9))
-               .select("items", "other", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity))
-    names = owners.where("known").select(F.col("items").alias("other"), F.col("owner").alias("name"))
+               .select("id", "name", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity))
     best = lambda df, by: (df.groupBy(by).agg(F.min(F.struct((-F.col("similarity")).alias("far"), "name")).alias("best"))
                            .select(by, "best.name", (-F.col("best.far")).alias("similarity")))
-    by_set = best(similar.join(names, "other"), "items")
-    return best(owners.where(~F.col("known")).select(F.col("owner").alias("key"), "items").join(by_set, "items"), "key")
+    by_set = distinct.select("id", "items").join(best(similar, "id").hint("merge"), "id").drop("id")
+    return best(owners.where(~F.col("known")).select(F.col("owner").alias("key"), "items").join(by_set.hint("merge"), "items"), "key")
 
 
 def count_itemsets(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
