@@ -133,3 +133,15 @@ def test_preview_row_matches_python(spark, small_dir):
             assert float(cell["value"]) == value
         elif isinstance(value, int) or isinstance(value, str):
             assert cell["value"] == str(value)
+
+
+def test_library_dependents_join_repeated_launches_before_listing_libraries(spark, tmp_path):
+    link = lambda *paths: [(None, p) for p in paths]
+    rows = [("u1", "a.x", "2025-01-02", link("/l/b", "/l/a", "/l/b")), ("u1", "a.x", "2025-03-01", link("/l/b", "/l/a", "/l/b")),
+            ("u1", "c.x", "2025-02-01", link("/l/a", None)), ("u1", None, "2025-04-01", link("/l/c")), ("u2", "a.x", "2025-01-01", None)]
+    spark.createDataFrame(rows, "user string, exec_path string, date string, linkA array<struct<module string, path string>>").write.parquet(f"{tmp_path}/launches.parquet")
+    found = launch_jobs.library_dependents(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("/l/a", "u1", ["a.x", "c.x"], "2025-03-01"), ("/l/b", "u1", ["a.x"], "2025-03-01"), ("/l/c", "u1", [], "2025-04-01")]
+    below = found._jdf.queryExecution().optimizedPlan().toString().partition("Generate")[2]
+    assert "Aggregate" in below

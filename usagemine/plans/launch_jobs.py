@@ -276,14 +276,15 @@ def user_executable_suggestions(spark: SparkSession, data_dir: str, min_support:
 def library_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shared library's users, the executables by which they link it, and their last launch of one.
 
-    Private builds count too.  Launches are reduced to distinct executables before they are
-    gathered, so a list is no longer than a user's programs.
+    Private builds count too.  Launches of one user that run the same executable with the same
+    libraries become one before their libraries are listed, so repeated runs add nothing to the rest.
     """
-    links = (launches(spark, data_dir).select("user", "exec_path", "date", F.explode(F.array_distinct("linkA.path")).alias("library"))
-             .where(F.col("library").isNotNull()))
-    by_executable = links.groupBy("library", "user", "exec_path").agg(F.max("date").alias("last_used"))
-    return by_executable.groupBy("library", "user").agg(F.array_sort(F.collect_list("exec_path")).alias("executables"),
-                                                        F.max("last_used").alias("last_used"))
+    repeated = (launches(spark, data_dir).select("user", "exec_path", "date", F.array_distinct("linkA.path").alias("libraries"))
+                .groupBy("user", "exec_path", "libraries").agg(F.max("date").alias("last_used")))
+    links = repeated.select("user", "exec_path", "last_used", F.explode("libraries").alias("library")).where(F.col("library").isNotNull())
+    # sorted by user first: users differ early in their text, library paths late
+    return (links.groupBy("user", "library").agg(F.array_sort(F.collect_set("exec_path")).alias("executables"), F.max("last_used").alias("last_used"))
+            .select("library", "user", "executables", "last_used"))
 
 
 def private_build_matches(spark: SparkSession, data_dir: str, min_similarity: float = 0.5) -> DataFrame:
