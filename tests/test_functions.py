@@ -129,3 +129,15 @@ def test_host_list_cases(spark):
     for (_, hosts, cores), r in zip(HOST_CASES, got):
         assert r["hosts"] == hosts
         assert [(c["host"], c["core"]) for c in r["cores"]] == cores
+
+
+def test_row_items_label_single_values(spark):
+    schema = "k string, l array<struct<m string, p string>>, e string, n array<int>"
+    rows = [("a", [("m", None), None], None, []), (None, None, "x", [1, None]), ("b", [], "null", None)]
+    df = spark.createDataFrame(rows, schema)
+    got = row_items(df, "k", ["l", "e", "n"])
+    assert [tuple(r) for r in got.collect()] == [
+        ("a", "[m,null]"), ("a", "null"), ("a", "null"), ("null", "null"), ("null", "x"), ("null", "1"), ("null", "null"), ("b", "null"), ("b", "null")]
+    assert [tuple(r) for r in row_items(df, "k", ["l", "e", "n"], drop_nulls=True).collect()] == [("a", "[m,null]"), ("b", "null")]
+    assert row_items(df, "k", ["n"]).collect() == [("null", "1"), ("null", "null"), ("b", "null")]
+    assert "lambda" not in got._jdf.queryExecution().optimizedPlan().toString()
