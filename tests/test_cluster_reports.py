@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from usagemine.operators import job_reports, set_matching
+from usagemine.operators import job_reports, rules, set_matching
 
 
 def _share(a, b):
@@ -80,3 +80,12 @@ def test_busy_jobs_do_not_offset_idle_ones(spark):
     table = spark.createDataFrame(jobs, "groupname string, sw_app string, nproc int, walltime long, cput long")
     assert {tuple(r) for r in job_reports.idle_cores(table).collect()} == {
         ("g", None, 3, 40, 15, 0.5, 1.5), ("g", "a", 1, 20, 0, 1.0, 1.0), (None, "a", 1, 1, 0, 1.0, 1.0)}
+
+
+def test_equal_baskets_are_mined_once(spark, monkeypatch):
+    sets = [(["a", "b", "c"], 40), (["a", "b"], 30), (["b", "d"], 29), (["e"], 1)]
+    baskets = spark.createDataFrame([(items,) for items, n in sets for _ in range(n)], "items array<string>")
+    monkeypatch.setattr(rules, "FPGrowth", None)
+    found = rules.frequent_itemsets(baskets, 0.3)
+    assert sorted((r["items"], r.freq) for r in found.collect()) == [
+        (["a"], 70), (["a", "b"], 70), (["a", "b", "c"], 40), (["a", "c"], 40), (["b"], 99), (["b", "c"], 40), (["c"], 40)]
