@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from usagemine.operators import job_reports, rules, set_matching
+from usagemine.operators import job_reports, rules, set_matching, suggestions
 
 
 def _share(a, b):
@@ -89,3 +89,11 @@ def test_equal_baskets_are_mined_once(spark, monkeypatch):
     found = rules.frequent_itemsets(baskets, 0.3)
     assert sorted((r["items"], r.freq) for r in found.collect()) == [
         (["a"], 70), (["a", "b"], 70), (["a", "b", "c"], 40), (["a", "c"], 40), (["b"], 99), (["b", "c"], 40), (["c"], 40)]
+
+
+def test_suggestions_deal_baskets_to_all_tasks(spark):
+    baskets = spark.createDataFrame([(f"u{n}", ["a", "b"] if n % 4 else ["a"]) for n in range(80)], "key string, items array<string>")
+    mined = rules.mine_rules(baskets, 0.1, 0.2)
+    found = suggestions.suggest_items(baskets, mined.itemsets, mined.rules)
+    assert sorted(tuple(r) for r in found.collect()) == sorted((f"u{n}", "b", 0.75) for n in range(0, 80, 4))
+    assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") >= 2
