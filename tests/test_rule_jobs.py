@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from usagemine.operators import rules
 from usagemine.plans import job_jobs, launch_jobs
 from usagemine.plans.job_jobs import JOB_TABLE_COLUMNS
 
@@ -198,3 +199,10 @@ def test_field_executable_rules_match_python(spark, data_root, scale):
             per_field.setdefault(field, []).extend([r["exec_path"], field])
     baskets = [_fold(v) for v in per_field.values()]
     _assert_same(_spark_rules(launch_jobs.field_executable_rules(spark, data_dir)), _rules(baskets, 0.1, 0.2))
+
+
+def test_field_rules_take_no_disk_before_they_are_read(spark, small_dir, monkeypatch):
+    stored, store = [], rules.materialize
+    monkeypatch.setattr(rules, "materialize", lambda df: stored.append(df.columns) or store(df))
+    assert launch_jobs.field_executable_rules(spark, small_dir).count()
+    assert stored and not any("antecedent" in columns for columns in stored)
