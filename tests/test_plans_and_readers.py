@@ -145,3 +145,16 @@ def test_library_dependents_join_repeated_launches_before_listing_libraries(spar
         ("/l/a", "u1", ["a.x", "c.x"], "2025-03-01"), ("/l/b", "u1", ["a.x"], "2025-03-01"), ("/l/c", "u1", [], "2025-04-01")]
     below = found._jdf.queryExecution().optimizedPlan().toString().partition("Generate")[2]
     assert "Aggregate" in below
+
+
+def test_library_dependents_compare_dates_as_text_without_sorting_launches(spark, tmp_path):
+    # Made-up dates: plain ones, and others that are no time or whose order as times differs from that of their texts.
+    dates = {"plain": ["2025-01-02 00:00:09", "2025-01-10 00:00:00", None], "fraction": ["2025-01-02 00:00:00.5", "2025-01-02 00:00:00.50", "2025-01-02 00:00:00"],
+             "day": ["2025-01-02", "2025-01-01 23:59:59"], "far": ["+12025-01-01 00:00:00", "2025-01-01 00:00:00"], "past": ["-0044-03-15 00:00:00", "-0043-03-15 00:00:00"],
+             "word": ["unknown", "2025-01-01 00:00:00", ""], "zone": ["2025-01-01 00:00:00Z", "2025-01-01T00:00:00", "2025-01-01 00:00:00"], "none": [None, None]}
+    rows = [(user, "a.x", date, [(None, "/l/a")]) for user, texts in dates.items() for date in texts]
+    spark.createDataFrame(rows, "user string, exec_path string, date string, linkA array<struct<module string, path string>>").write.parquet(f"{tmp_path}/launches.parquet")
+    found = launch_jobs.library_dependents(spark, str(tmp_path))
+    assert {r["user"]: r["last_used"] for r in found.collect()} == {user: max((d for d in texts if d is not None), default=None) for user, texts in dates.items()}
+    below = _plan(found).partition("Generate")[2]
+    assert "HashAggregate" in below and "SortAggregate" not in below

library_dependents: merge repeated launches in a hash table instead of sorting them

Symptom: tasks that read about a million launches or more spill to disk.
Evidence: the latest date was kept as text, which Spark can only aggregate after sorting every launch together with its list of libraries. 8 million launches (0.33 GB, a million a task, 6 tasks at a time in a 5.4 GB heap) spilled 359 MB, and a task held up to 688 MB.
Fix: dates written as plain times are compared as times, so launches merge in a hash table as they are read. Any other date text is kept apart and still compared as text; logs with only such dates merge just launches of equal date.
Effect: at 1 GB of input CPU 797 -> 718 s, shuffle 4.88 -> 4.81 GB, spill 0.87 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 906 -> 470 MB; at 6 GB of input CPU 3446 -> 3106 s, shuffle 30.26 -> 29.91 GB, spill 6.61 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 39 -> 44 s, peak JVM execution memory of a task 1577 -> 738 MB; with hot keys, at 1 GB of input CPU 815 -> 740 s, shuffle 5.45 -> 5.37 GB, spill 1.07 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 906 -> 537 MB.

@@ -279,9 +279,17 @@ def library_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
     Private builds count too.  Launches of one user that run the same executable with the same
     libraries become one before their libraries are listed, so repeated runs add nothing to the rest.
     """
-    repeated = (launches(spark, data_dir).select("user", "exec_path", "date", F.array_distinct("linkA.path").alias("libraries"))
-                .groupBy("user", "exec_path", "libraries").agg(F.max("date").alias("last_used")))
-    links = repeated.select("user", "exec_path", "last_used", F.explode("libraries").alias("library")).where(F.col("library").isNotNull())
+    # The latest of times can be kept in a hash table, the latest of texts only after sorting every launch with its libraries.
+    # So dates like 2025-01-31 08:00:00 are compared as times, in the same order; launches with any other text join only if it is equal.
+    time = F.col("date").try_cast("timestamp_ntz")
+    as_time = F.coalesce((time.cast("string") == F.col("date")) & (F.col("date") >= "0"), F.lit(False))
+    repeated = (launches(spark, data_dir)
+                .select("user", "exec_path", F.array_distinct("linkA.path").alias("libraries"),
+                        F.when(as_time, time).alias("time"), F.when(~as_time, F.col("date")).alias("other_date"))
+                .groupBy("user", "exec_path", "libraries", "other_date").agg(F.max("time").alias("time")))
+    links = (repeated.select("user", "exec_path", F.coalesce("other_date", F.col("time").cast("string")).alias("last_used"),
+                             F.explode("libraries").alias("library"))
+             .where(F.col("library").isNotNull()))
     # sorted by user first: users differ early in their text, library paths late
     return (links.groupBy("user", "library").agg(F.array_sort(F.collect_set("exec_path")).alias("executables"), F.max("last_used").alias("last_used"))
             .select("library", "user", "executables", "last_used"))
