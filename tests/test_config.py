@@ -14,6 +14,12 @@ def test_scale_settings_size_partitions_from_input():
     assert small["spark.sql.shuffle.partitions"] == str(3 * 64)
 
 
+def test_scale_settings_compress_shuffles_more_when_partitions_are_written_one_by_one():
+    assert scale_settings(100 * 1024**4, 8000)["spark.io.compression.codec"] == "zstd"
+    assert scale_settings(201 * 256 * 1024**2, 8)["spark.io.compression.codec"] == "zstd"
+    assert "spark.io.compression.codec" not in scale_settings(200 * 256 * 1024**2, 8)
+
+
 def test_work_dirs_are_fresh_and_under_the_checkpoint_folder(spark):
     base = checkpoint_base(spark)
     first, second = work_dir(spark, "job"), work_dir(spark, "job")
